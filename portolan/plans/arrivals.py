@@ -20,6 +20,9 @@ from portolan.sources.tables import read_raw
 DISTINCT_RSD = 0.005
 # Rank accuracy of quantile sketches: a returned value's rank is within n / 10000 of the exact one.
 QUANTILE_ACCURACY = 10000
+# Below this many estimated distinct values a group is counted exactly: there one collision in
+# the sketch would already move the estimate by more than 2%.
+EXACT_BELOW = 2000
 
 
 def _count(alias: str = "arrivals"):
@@ -187,11 +190,27 @@ def arrivals_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_admissions_by_port_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per admission port: exact rows and a HyperLogLog++ estimate of distinct admission numbers,
-    with fixed memory per port however many travellers it sees."""
-    return cleaned_arrivals(spark, data_dir).groupBy("i94port").agg(
+    """Per admission port: exact rows and the number of distinct admission numbers, estimated
+    with HyperLogLog++ (fixed memory per port however many travellers it sees).
+
+    For a port with few travellers a single hash collision is already a large relative error, so
+    ports whose estimate is under ``EXACT_BELOW`` are counted exactly; that second pass only
+    reads rows of small ports, which are small by definition.
+    """
+    cleaned = cleaned_arrivals(spark, data_dir).select("i94port", "admnum")
+    approx = cleaned.groupBy("i94port").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("admnum", DISTINCT_RSD).alias("admissions"),
+        F.approx_count_distinct("admnum", DISTINCT_RSD).alias("__estimate"),
+    )
+    small = approx.where(F.col("__estimate") < EXACT_BELOW).select(F.col("i94port").alias("__port"))
+    exact = (
+        cleaned.join(small, cleaned["i94port"].eqNullSafe(small["__port"]), "left_semi")
+        .groupBy(F.col("i94port").alias("__port"))
+        .agg(F.count_distinct("admnum").alias("__exact"))
+    )
+    joined = approx.join(exact, approx["i94port"].eqNullSafe(exact["__port"]), "left")
+    return joined.select(
+        "i94port", "rows", F.coalesce("__exact", "__estimate").alias("admissions")
     )
 
 

@@ -27,12 +27,15 @@ def read_csv(
 
     Empty unquoted fields become NULL; the text ``NA`` and quoted empty text stay text.
     ``validate_header`` makes every file's header name the schema's columns, in order.
-    ``multi_line`` allows quoted values spanning lines, at the cost of one task per file.
+    ``multi_line`` allows quoted values spanning lines, at the cost of one task per file. Quotes
+    inside quoted values are doubled, as in RFC 4180.
     """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("sep", sep)
+        .option("quote", '"')
+        .option("escape", '"')
         .option("enforceSchema", not validate_header)
         .option("encoding", "UTF-8")
         .option("multiLine", multi_line)
@@ -45,11 +48,14 @@ def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
 
     Leading and trailing blanks are kept (Spark trims them on write by default); NULL is written
     as an empty field and empty text as ``""``, so both survive a read with :func:`read_csv`.
+    Quotes inside values are doubled, as in RFC 4180.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("sep", sep)
+        .option("quote", '"')
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")

@@ -1,55 +1,14 @@
-"""Shared fixtures: a local Spark session and DuckDB views over the same Parquet tables.
-
-The folder holding the scale folders (sf0.001, sf0.01, sf0.1) and the ``odd`` folder comes from
-the TEST_DATA_DIR environment variable.
-"""
+"""Session-wide Spark fixture for the test suite."""
 
 from __future__ import annotations
 
-import os
-import tempfile
-
-import duckdb
 import pytest
-from pyspark.sql import SparkSession
-
-RAW_TABLES = ("arrivals", "city_temperatures", "city_demographics", "airport_codes", "residence_codes")
-
 
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.fail("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01, sf0.1 and odd")
-    return root
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
+from helpers import local_spark
 
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = (
-        SparkSession.builder.master("local[*]")
-        .appName("portolan-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.driver.memory", "4g")
-    )
-    session = builder.getOrCreate()
-    # Tests run on one machine: give jobs a scratch shared folder when none is configured.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="portolan-tests-"))
-    session.sparkContext.setLogLevel("ERROR")
+    session = local_spark()
     yield session
     session.stop()
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per raw table of ``folder``."""
-    con = duckdb.connect()
-    for t in RAW_TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -10,7 +10,7 @@ import os
 import pytest
 
 from compare import assert_same_rows
-from conftest import data_dir, duck
+from helpers import data_dir, duck
 
 PLANS = os.path.join(os.path.dirname(__file__), "..", "portolan", "plans")
 MODULES = ["model", "climate", "arrivals", "places", "cleaning", "profiles", "warehouse"]
