@@ -4,9 +4,16 @@
 third of all rows, sends that whole set to one task. The helpers here number rows the way a
 sort-based rank would, but spread the work: rows are range-partitioned on (group, order), each
 partition is sorted locally, and every row learns its position from a small table of per-partition
-counts. That table has one row per (partition, group) touched, so it stays tiny when groups are
-few -- the case these helpers are for (dense dimension keys, per-column or per-class quantiles).
-For millions of small groups an ordinary ``Window.partitionBy`` is the better tool.
+counts, broadcast to the tasks.
+
+The partitioned, position-tagged rows are checkpointed (written to the shared checkpoint folder)
+before the counts are taken: the range partitioner picks its bounds from a sample, so two separate
+evaluations could partition differently and positions would no longer agree with the counts.
+
+The count table has at most (partitions + groups - 1) rows, because each partition holds a
+contiguous run of the (group, order) sequence. These helpers are therefore for few groups: dense
+dimension keys (no group at all) or a handful of classes. For millions of small groups an ordinary
+``Window.partitionBy`` is the better tool.
 """
 
 from __future__ import annotations
@@ -47,16 +54,16 @@ def rank_within(
     group_keys = [F.col(g).asc_nulls_first() for g in group_cols]
     keys = group_keys + list(order_cols)
 
-    # 1. Range-partition on (group, order) and sort each partition: a large group spans many
-    #    consecutive partitions instead of landing in one task.
+    # 1. Range-partition on (group, order), sort each partition and tag every row with its
+    #    partition and its index inside it; a large group spans many consecutive partitions.
     pid = F.spark_partition_id()
     tagged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn(_PID, pid)
-        # monotonically_increasing_id() is (partition << 33) + row index, so this is the row's
-        # index inside its sorted partition.
+        # monotonically_increasing_id() is (partition << 33) + row index.
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
+        .checkpoint(eager=True)
     )
 
     # 2. Per (partition, group) counts: where each group starts inside a partition, and how many
@@ -66,17 +73,15 @@ def rank_within(
     in_part = Window.partitionBy(_PID).orderBy(*group_keys).rowsBetween(before, -1)
     in_group = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(before, -1)
     offset_cols = [
-        F.col(_PID),
+        F.col(_PID).alias("__rw_opid"),
         *[F.col(g).alias(f"__rw_g{i}") for i, g in enumerate(group_cols)],
         F.coalesce(F.sum(_CNT).over(in_part), F.lit(0)).alias(_START),
         F.coalesce(F.sum(_CNT).over(in_group), F.lit(0)).alias(_BEFORE),
     ]
     if size_col:
         offset_cols.append(F.sum(_CNT).over(Window.partitionBy(*group_cols)).alias(_SIZE))
-    offsets = counts.select(*offset_cols).withColumnRenamed(_PID, "__rw_opid")
-    if not group_cols:
-        # One row per partition: bounded by the partition count, so always safe to broadcast.
-        offsets = F.broadcast(offsets)
+    # At most partitions + groups - 1 rows (see the module notes).
+    offsets = F.broadcast(counts.select(*offset_cols))
 
     cond = tagged[_PID] == offsets["__rw_opid"]
     for i, g in enumerate(group_cols):
