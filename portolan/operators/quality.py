@@ -7,7 +7,7 @@ one action collects the whole report. Strict callers can turn a report into an e
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -56,9 +56,27 @@ def cleaning_audit(steps: Iterable[tuple[str, DataFrame, DataFrame]]) -> DataFra
     return reduce(DataFrame.unionByName, rows)
 
 
+def fact_link_counts(fact: DataFrame, links: Sequence[str]) -> DataFrame:
+    """Rows of ``fact`` per value of each link column, all links in one pass: a grouping-sets
+    aggregate whose rows carry the link columns, ``__n`` and one ``__g<i>`` flag per link (0 on
+    the rows grouped by link i). Partial aggregation keeps hot values to one row per task."""
+    links = list(links)
+    flags = [F.grouping(c).alias(f"__g{i}") for i, c in enumerate(links)]
+    return fact.groupingSets([[c] for c in links], *links).agg(
+        F.count(F.lit(1)).alias("__n"), *flags
+    )
+
+
+def link_values(counts: DataFrame, links: Sequence[str], link: str) -> DataFrame:
+    """The (``__link``, ``__n``) rows of one link from :func:`fact_link_counts`."""
+    i = list(links).index(link)
+    return counts.where(F.col(f"__g{i}") == 0).select(F.col(link).alias("__link"), "__n")
+
+
 def check_keys(
     fact: DataFrame,
     links: Iterable[tuple[str, DataFrame, str, str]],
+    link_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Key checks between a fact table and its dimensions.
 
@@ -67,9 +85,13 @@ def check_keys(
     (distinct non-NULL keys on more than one row), ``orphan_fact_rows`` (fact rows whose non-NULL
     link equals no key) and ``null_fact_links`` (fact rows with a NULL link).
 
-    The fact is first reduced to one row per link value, so the anti-join that finds orphans runs
-    on a table the size of the dimension's domain, not of the fact.
+    The fact is reduced once to one row per link value (``link_counts``, from
+    :func:`fact_link_counts`, may be passed in when already computed), so the anti-joins that
+    find orphans run on tables the size of each dimension's domain, not of the fact.
     """
+    links = list(links)
+    link_cols = [link for _, _, _, link in links]
+    counts = link_counts if link_counts is not None else fact_link_counts(fact, link_cols)
     rows = []
     for name, dim, key, link in links:
         per_key = dim.groupBy(F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("__n"))
@@ -79,7 +101,7 @@ def check_keys(
             ),
             F.count_if(F.col("__key").isNotNull() & (F.col("__n") > 1)).alias("duplicate_keys"),
         )
-        per_link = fact.groupBy(F.col(link).alias("__link")).agg(F.count(F.lit(1)).alias("__n"))
+        per_link = link_values(counts, link_cols, link)
         keys = per_key.where(F.col("__key").isNotNull()).select("__key")
         orphans = (
             per_link.where(F.col("__link").isNotNull())

@@ -226,3 +226,21 @@ def country_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = cleaned_arrivals(spark, data_dir).groupBy("i94res").agg(_count())
     joined = conflicts.join(counts, F.col("code").cast("double") == F.col("i94res"), "left")
     return joined.select("code", "names", F.coalesce("arrivals", F.lit(0)).alias("arrivals"))
+
+
+def overstays_by_visa_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per admission class: arrivals, arrivals with a permitted-stay date (``dtaddto`` written
+    MMDDYYYY; ``D/S``, duration of status, has none), those that departed after that date, and
+    those with a permitted date but no recorded departure yet, plus the late share."""
+    permitted = F.try_to_date(F.col("dtaddto"), "MMddyyyy")
+    departed = sas_date("depdate")
+    limited = permitted.isNotNull()
+    per_class = cleaned_arrivals(spark, data_dir).groupBy("visatype").agg(
+        F.count(F.lit(1)).alias("arrivals"),
+        F.count_if(limited).alias("with_limit"),
+        F.count_if(limited & departed.isNotNull() & (departed > permitted)).alias("departed_late"),
+        F.count_if(limited & departed.isNull()).alias("no_departure"),
+    )
+    return per_class.withColumn(
+        "late_share", F.try_divide(F.col("departed_late"), F.col("with_limit"))
+    )

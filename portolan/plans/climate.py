@@ -170,3 +170,30 @@ def city_temperature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("__valid") == 0).alias("missing"),
         F.count_if(F.col("__rows") > 1).alias("repeated"),
     )
+
+
+# Arrivals per climate band and visa category, written as Spark SQL over the cleaned arrivals and
+# the per-code temperatures, which are bound to the query as DataFrame parameters (no session-wide
+# view names, so concurrent jobs cannot collide).
+CLIMATE_BAND_BY_VISA_CATEGORY = """
+SELECT CASE WHEN t.temperature IS NULL THEN 'unknown'
+            WHEN t.temperature < 10 THEN 'cold'
+            WHEN t.temperature < 20 THEN 'temperate'
+            ELSE 'warm' END AS band,
+       a.i94visa,
+       CAST(sum(a.arrivals) AS BIGINT) AS arrivals
+FROM (SELECT i94res, i94visa, count(*) AS arrivals FROM {arrivals} GROUP BY i94res, i94visa) a
+LEFT JOIN {temperatures} t ON a.i94res = t.__code
+GROUP BY 1, 2
+"""
+
+
+def climate_band_by_visa_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do business, pleasure and student travellers come from different climates? Arrivals per
+    climate band of the residence country and visa category."""
+    temps = code_temperatures(
+        read_raw(spark, data_dir, "residence_codes"), cleaned_readings(spark, data_dir)
+    )
+    return spark.sql(
+        CLIMATE_BAND_BY_VISA_CATEGORY, arrivals=cleaned_arrivals(spark, data_dir), temperatures=temps
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from portolan.operators import cleaning as ops
 from portolan.operators import profiling, quality
+from portolan.functions.ids import ordered_id
 from portolan.plans import model
 from portolan.sources.tables import read_all_raw, read_raw
 
@@ -102,14 +103,33 @@ def check_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """NULL keys, repeated keys and unmatched fact rows between the fact and four dimensions."""
+    """NULL keys, repeated keys and unmatched fact rows between the fact and four dimensions.
+
+    The fact is scanned once: a grouping-sets aggregate gives the rows per value of each link,
+    and the calendar, country and visa-type dimensions are built from those distinct values
+    (the same keys their builders would find in the fact).
+    """
     fact = model.fact_arrivals(spark, data_dir)
+    link_cols = ["arrdate", "country_residence_code", "visatype", "state_code"]
+    counts = quality.fact_link_counts(fact, link_cols).checkpoint()
+
+    def values(link: str) -> DataFrame:
+        return quality.link_values(counts, link_cols, link)
+
+    calendar = model.build_calendar(values("arrdate").withColumnRenamed("__link", "arrdate"))
+    seen = values("country_residence_code").withColumnRenamed("__link", "country_code")
+    country = model.build_country(
+        seen, read_raw(spark, data_dir, "residence_codes"), model.cleaned_readings(spark, data_dir)
+    )
+    visa = values("visatype").select(F.col("__link").alias("visatype"), F.col("__n").alias("arrivals"))
+    visa = ordered_id(visa, [F.col("visatype").asc_nulls_last()])
     return quality.check_keys(
         fact,
         [
-            ("calendar", model.build_calendar(fact), "arrdate", "arrdate"),
-            ("country", model.dim_country(spark, data_dir), "country_code", "country_residence_code"),
-            ("visa_type", model.dim_visa_type(spark, data_dir), "visatype", "visatype"),
+            ("calendar", calendar, "arrdate", "arrdate"),
+            ("country", country, "country_code", "country_residence_code"),
+            ("visa_type", visa, "visatype", "visatype"),
             ("demographics", model.dim_demographics(spark, data_dir), "state_code", "state_code"),
         ],
+        link_counts=counts,
     )

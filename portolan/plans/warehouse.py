@@ -153,6 +153,14 @@ def reload_month(
     return stored
 
 
+def register_star_views(spark: SparkSession, output_dir: str) -> list[str]:
+    """Expose the written star tables as temporary views named after them, for analysts who
+    query the warehouse in Spark SQL. Returns the view names."""
+    for table in TABLE_FOLDERS:
+        read_star_table(spark, output_dir, table).createOrReplaceTempView(table)
+    return list(TABLE_FOLDERS)
+
+
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a CSV folder with a header and return the export read back under the same
     schema (NULLs, blanks and the text ``NA`` survive the round trip)."""
