@@ -25,7 +25,8 @@ def read_csv(
 ) -> DataFrame:
     """Read delimited text with a header line under ``schema``.
 
-    Empty unquoted fields become NULL; the text ``NA`` and quoted empty text stay text.
+    Empty fields become NULL, and so does quoted empty text (Spark's CSV reader cannot tell the
+    two apart while empty fields mean NULL); the text ``NA`` stays text.
     ``validate_header`` makes every file's header name the schema's columns, in order.
     ``multi_line`` allows quoted values spanning lines, at the cost of one task per file. Quotes
     inside quoted values are doubled, as in RFC 4180.
@@ -46,8 +47,8 @@ def read_csv(
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     """Replace ``path`` with a CSV folder, one header line per file.
 
-    Leading and trailing blanks are kept (Spark trims them on write by default); NULL is written
-    as an empty field and empty text as ``""``, so both survive a read with :func:`read_csv`.
+    Leading and trailing blanks are kept (Spark trims them on write by default). NULL is written
+    as an empty field and empty text as ``""``; :func:`read_csv` reads both back as NULL.
     Quotes inside values are doubled, as in RFC 4180.
     """
     (
