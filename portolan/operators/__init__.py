@@ -14,6 +14,7 @@ from portolan.operators.cleaning import (
 )
 from portolan.operators.dedup import first_rows, keep_first
 from portolan.operators.profiling import (
+    drop_sparse_columns,
     missingness_by_bucket,
     profile_categorical,
     profile_nulls,
@@ -47,6 +48,7 @@ __all__ = [
     "profile_nulls",
     "profile_numeric",
     "profile_numeric_approx",
+    "drop_sparse_columns",
     "require_passed",
     "sparse_columns",
 ]

@@ -169,3 +169,11 @@ def sparse_columns(df: DataFrame, threshold: float = 0.8) -> DataFrame:
     return long.select("column", share.alias("missing_share")).where(
         F.col("missing_share") >= threshold
     )
+
+
+def drop_sparse_columns(df: DataFrame, threshold: float = 0.8, keep: Sequence[str] = ()) -> DataFrame:
+    """``df`` without the columns whose missing share is at least ``threshold`` (columns in
+    ``keep`` always stay). One aggregate pass finds them; only the column names, bounded by the
+    schema's width, come back to the driver."""
+    sparse = [r["column"] for r in sparse_columns(df, threshold).collect()]
+    return df.drop(*[c for c in sparse if c not in keep])

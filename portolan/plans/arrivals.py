@@ -15,14 +15,12 @@ from portolan.operators.stats import exact_quantiles
 from portolan.plans.model import cleaned_arrivals
 from portolan.sources.tables import read_raw
 
-# Relative standard deviation of the distinct-count sketch: 0.5% keeps every group's estimate
-# well inside a 2% error bound while using about 48 KB of state per group.
-DISTINCT_RSD = 0.005
+# Size of the distinct-count sketch: 2^16 registers give a relative standard error of about 0.4%,
+# so every group's estimate stays well inside 2%; below about 2^14 distinct values the sketch
+# keeps the hashes themselves and is exact up to hash collisions.
+SKETCH_LG_K = 16
 # Rank accuracy of quantile sketches: a returned value's rank is within n / 10000 of the exact one.
 QUANTILE_ACCURACY = 10000
-# Below this many estimated distinct values a group is counted exactly: there one collision in
-# the sketch would already move the estimate by more than 2%.
-EXACT_BELOW = 2000
 
 
 def _count(alias: str = "arrivals"):
@@ -189,28 +187,24 @@ def arrivals_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned_arrivals(spark, data_dir).groupBy(band.alias("age_band"), "gender").agg(_count())
 
 
-def distinct_admissions_by_port_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per admission port: exact rows and the number of distinct admission numbers, estimated
-    with HyperLogLog++ (fixed memory per port however many travellers it sees).
-
-    For a port with few travellers a single hash collision is already a large relative error, so
-    ports whose estimate is under ``EXACT_BELOW`` are counted exactly; that second pass only
-    reads rows of small ports, which are small by definition.
-    """
-    cleaned = cleaned_arrivals(spark, data_dir).select("i94port", "admnum")
-    approx = cleaned.groupBy("i94port").agg(
+def admission_sketches(cleaned: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``: exact rows and a mergeable HyperLogLog sketch (``__sketch``, binary) of the
+    distinct admission numbers. Sketches of disjoint batches (say, one per monthly file) can be
+    stored and later combined with ``hll_union_agg`` instead of rescanning the records."""
+    return cleaned.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("admnum", DISTINCT_RSD).alias("__estimate"),
+        F.hll_sketch_agg(F.col("admnum").cast("string"), SKETCH_LG_K).alias("__sketch"),
     )
-    small = approx.where(F.col("__estimate") < EXACT_BELOW).select(F.col("i94port").alias("__port"))
-    exact = (
-        cleaned.join(small, cleaned["i94port"].eqNullSafe(small["__port"]), "left_semi")
-        .groupBy(F.col("i94port").alias("__port"))
-        .agg(F.count_distinct("admnum").alias("__exact"))
-    )
-    joined = approx.join(exact, approx["i94port"].eqNullSafe(exact["__port"]), "left")
-    return joined.select(
-        "i94port", "rows", F.coalesce("__exact", "__estimate").alias("admissions")
+
+
+def distinct_admissions_by_port_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per admission port: exact rows and the number of distinct admission numbers, estimated
+    from a HyperLogLog sketch. Memory per port is bounded (small ports keep a short exact list of
+    hashes, large ones a fixed register array), so a port holding a tenth of all records costs
+    no more state than any other."""
+    sketches = admission_sketches(cleaned_arrivals(spark, data_dir), ["i94port"])
+    return sketches.select(
+        "i94port", "rows", F.hll_sketch_estimate("__sketch").alias("admissions")
     )
 
 
