@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,16 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it once: an eager checkpoint
+    otherwise evaluates its input twice (once to count, once to write)."""
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def rank_within(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -57,14 +68,14 @@ def rank_within(
     # 1. Range-partition on (group, order), sort each partition and tag every row with its
     #    partition and its index inside it; a large group spans many consecutive partitions.
     pid = F.spark_partition_id()
-    tagged = (
+    computed = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn(_PID, pid)
         # monotonically_increasing_id() is (partition << 33) + row index.
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
-        .checkpoint(eager=True)
     )
+    tagged = _materialize(computed)
 
     # 2. Per (partition, group) counts: where each group starts inside a partition, and how many
     #    of its rows sit in earlier partitions.
