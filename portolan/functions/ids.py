@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 _PID = "__rw_pid"
 _POS = "__rw_pos"
@@ -48,6 +49,23 @@ def _materialize(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
+def _running_weight(weight_col: str):
+    """Per partition (already sorted), the sum of ``weight_col`` over the rows before each row.
+    Runs inside each task on Arrow batches; the total carries over from batch to batch."""
+
+    def run(batches):
+        before = 0
+        for pdf in batches:
+            w = pdf[weight_col].astype("int64")
+            cum = w.cumsum()
+            pdf[_POS] = before + cum - w
+            if len(w):
+                before += int(cum.iloc[-1])
+            yield pdf
+
+    return run
+
+
 def rank_within(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -55,31 +73,41 @@ def rank_within(
     rank_col: str = "rank",
     size_col: str | None = None,
     num_partitions: int | None = None,
+    weight_col: str | None = None,
 ) -> DataFrame:
     """Add ``rank_col``: the 0-based position of each row inside its group (NULL group values
     equal) when the group is sorted by ``order_cols`` (sort expressions such as
     ``F.col("x").asc_nulls_last()``). Rows that tie on the order receive distinct consecutive
     positions. ``size_col``, if given, receives the group's row count.
+
+    With ``weight_col`` (a non-negative integer column) each row stands for that many rows: its
+    rank is the total weight of the rows before it in its group, and the size is the group's
+    total weight. This ranks (value, multiplicity) pairs, so a value repeated a billion times is
+    one row and cannot pile up in one partition.
     """
     n = _partitions(df, num_partitions)
     group_keys = [F.col(g).asc_nulls_first() for g in group_cols]
     keys = group_keys + list(order_cols)
 
     # 1. Range-partition on (group, order), sort each partition and tag every row with its
-    #    partition and its index inside it; a large group spans many consecutive partitions.
+    #    partition and its position inside it; a large group spans many consecutive partitions.
     pid = F.spark_partition_id()
-    computed = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_PID, pid)
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn(_PID, pid)
+    if weight_col is None:
         # monotonically_increasing_id() is (partition << 33) + row index.
-        .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
-    )
+        computed = ranged.withColumn(
+            _POS, F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
+        )
+        weight = F.lit(1)
+    else:
+        schema = StructType(ranged.schema.fields + [StructField(_POS, LongType(), False)])
+        computed = ranged.mapInPandas(_running_weight(weight_col), schema)
+        weight = F.col(weight_col)
     tagged = _materialize(computed)
 
-    # 2. Per (partition, group) counts: where each group starts inside a partition, and how many
-    #    of its rows sit in earlier partitions.
-    counts = tagged.groupBy(_PID, *group_cols).agg(F.count(F.lit(1)).alias(_CNT))
+    # 2. Per (partition, group) totals: where each group starts inside a partition, and how much
+    #    of it sits in earlier partitions.
+    counts = tagged.groupBy(_PID, *group_cols).agg(F.sum(weight).cast("long").alias(_CNT))
     before = Window.unboundedPreceding
     in_part = Window.partitionBy(_PID).orderBy(*group_keys).rowsBetween(before, -1)
     in_group = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(before, -1)

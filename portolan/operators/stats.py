@@ -5,14 +5,12 @@ and a ``Window.partitionBy(group).orderBy(value)`` sends a whole group to one ta
 group holding a third of the rows. :func:`exact_quantiles` never does either:
 
 1. values are first counted per (group, value), so a value repeated a billion times is one row
-   after partial aggregation;
-2. each group's distinct values are cut into buckets at split points from a quantile sketch, so a
-   large group spreads over many window partitions of similar size;
-3. per-bucket totals (groups x buckets rows, broadcast) give every bucket its starting rank, and a
-   running sum inside the bucket gives each distinct value its rank interval;
-4. only the values whose interval holds a needed order statistic are kept and interpolated.
-
-Every step is a deterministic function of the data, so re-running a failed task reproduces it.
+   after partial aggregation, and the remaining (group, value) keys are unique;
+2. those pairs are ranked by :func:`portolan.functions.ids.rank_within` with their counts as
+   weights: a range-partitioned sort, so a large group spreads evenly over many tasks, with ranks
+   completed from a broadcast table of per-partition totals;
+3. only the values whose rank interval holds a needed order statistic are kept and interpolated.
+
 ``percentile_approx`` remains the cheaper choice when a bounded rank error is acceptable.
 """
 
@@ -21,11 +19,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rank accuracy of the sketch that places bucket split points; it only affects bucket balance.
-_SPLIT_ACCURACY = 1000
+from portolan.functions.ids import rank_within
 
 
 def exact_quantiles(
@@ -33,65 +30,31 @@ def exact_quantiles(
     group_cols: Sequence[str],
     value_col: str,
     probs: Mapping[str, float],
-    buckets: int | None = None,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Per group (NULL group values equal): for each ``name -> p`` in ``probs``, the percentile
     by linear interpolation between order statistics at position p * (n - 1), over the group's
     non-NULL, non-NaN values. Groups without values do not appear.
-
-    ``buckets`` (default: twice ``spark.sql.shuffle.partitions``) is how many ranges each group's
-    distinct values are cut into; the per-bucket table, groups x buckets rows, is broadcast.
     """
     group_cols = list(group_cols)
-    spark = df.sparkSession
-    nb = buckets or max(2, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     v = F.col(value_col)
     values = df.where(v.isNotNull() & ~F.isnan(v)).select(*group_cols, v.cast("double").alias("__v"))
 
     # 1. One row per distinct (group, value) with its multiplicity.
     counted = values.groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__c"))
 
-    # 2. Bucket each distinct value by sketch split points of its group's distinct values.
-    fractions = [i / nb for i in range(1, nb)]
-    split_points = F.percentile_approx("__v", fractions, _SPLIT_ACCURACY)
-    bucket = F.size(F.filter(F.col("__splits"), lambda s: s <= F.col("__v")))
-    if group_cols:
-        splits = counted.groupBy(*group_cols).agg(split_points.alias("__splits"))
-        splits = splits.select(*[F.col(g).alias(f"__s_{g}") for g in group_cols], "__splits")
-        cond = reduce(
-            lambda a, b: a & b,
-            [counted[g].eqNullSafe(splits[f"__s_{g}"]) for g in group_cols],
-        )
-        # One row per group, and the groups are few by this function's contract.
-        with_splits = counted.join(F.broadcast(splits), cond, "inner")
-    else:
-        with_splits = counted.withColumn("__splits", counted.agg(split_points).scalar())
-    bucketed = with_splits.withColumn("__b", bucket).select(*group_cols, "__v", "__c", "__b")
-
-    # 3. Starting rank of every bucket and the group size, from groups x buckets totals.
-    totals = bucketed.groupBy(*group_cols, "__b").agg(F.sum("__c").alias("__bc"))
-    by_bucket = Window.partitionBy(*group_cols).orderBy("__b")
-    offsets = totals.select(
-        *[F.col(g).alias(f"__o_{g}") for g in group_cols],
-        F.col("__b").alias("__ob"),
-        (F.sum("__bc").over(by_bucket.rowsBetween(Window.unboundedPreceding, 0)) - F.col("__bc")).alias(
-            "__before"
-        ),
-        F.sum("__bc").over(Window.partitionBy(*group_cols)).alias("__n"),
-    )
-    cond = bucketed["__b"] == offsets["__ob"]
-    for g in group_cols:
-        cond = cond & bucketed[g].eqNullSafe(offsets[f"__o_{g}"])
-    ranked = bucketed.join(F.broadcast(offsets), cond, "inner")
-
-    # Rank interval [start, end] (0-based) of each distinct value inside its group.
-    in_bucket = Window.partitionBy(*group_cols, "__b").orderBy("__v").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    start = F.col("__before") + F.sum("__c").over(in_bucket) - F.col("__c")
-    ranked = ranked.withColumn("__start", start).withColumn("__end", F.col("__start") + F.col("__c") - 1)
-
-    # 4. Keep the values holding a needed order statistic and interpolate.
+    # 2. Rank interval [start, end] (0-based) of each distinct value inside its group.
+    ranked = rank_within(
+        counted,
+        group_cols,
+        [F.col("__v").asc()],
+        rank_col="__start",
+        size_col="__n",
+        num_partitions=num_partitions,
+        weight_col="__c",
+    ).withColumn("__end", F.col("__start") + F.col("__c") - 1)
+
+    # 3. Keep the values holding a needed order statistic and interpolate.
     def holds(rank: Column) -> Column:
         return (F.col("__start") <= rank) & (rank <= F.col("__end"))
 

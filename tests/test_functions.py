@@ -102,3 +102,21 @@ def test_rank_within_matches_brute_force_with_hot_and_null_groups(spark):
     assert len(got) == len(rows)
     for i, r, n in zip(got["i"], got["r"], got["n"]):
         assert want[i] == (r, n)
+
+
+def test_weighted_rank_within_counts_multiplicities(spark):
+    rnd = random.Random(13)
+    rows = [(rnd.choice([None, "hot", "hot", "x"]), float(v), rnd.randint(1, 1000)) for v in range(2500)]
+    df = spark.createDataFrame(rows, "g string, v double, w long")
+    got = rank_within(
+        df, ["g"], [F.col("v").asc()], rank_col="r", size_col="n", num_partitions=4, weight_col="w"
+    ).collect()
+    pdf = pd.DataFrame(rows, columns=["g", "v", "w"])
+    pdf["gk"] = pdf["g"].fillna("<null>")
+    pdf = pdf.sort_values(["gk", "v"])
+    pdf["r"] = pdf.groupby("gk")["w"].cumsum() - pdf["w"]
+    pdf["n"] = pdf.groupby("gk")["w"].transform("sum")
+    want = {(g, v): (r, n) for g, v, r, n in zip(pdf["gk"], pdf["v"], pdf["r"], pdf["n"])}
+    assert len(got) == len(rows)
+    for row in got:
+        assert want[(row["g"] if row["g"] is not None else "<null>", row["v"])] == (row["r"], row["n"])

@@ -144,7 +144,7 @@ def test_exact_quantiles_match_numpy_with_hot_groups_ties_and_nan(spark):
     rows.append(("single", 42.0))
     df = spark.createDataFrame(rows, "g string, v double")
     probs = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p99": 0.99}
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, buckets=6).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, num_partitions=6).collect()}
     pdf = pd.DataFrame(rows, columns=["g", "v"]).dropna(subset=["v"])
     pdf["gk"] = pdf["g"].fillna("<null>")
     for gk, part in pdf.groupby("gk"):
