@@ -93,9 +93,16 @@ def climate_correlation_table(
         F.count(F.lit(1)).alias("countries"),
         pearson("temperature", F.col("arrivals").cast("double")).alias("correlation"),
     ]
-    if by_state:
-        return per_code.groupBy(F.col("i94addr").alias("state_code")).agg(*stats)
-    return per_code.agg(*stats)
+    if not by_state:
+        return per_code.agg(*stats)
+    # Every destination state gets a row, also one whose arrivals all come from codes without a
+    # temperature (no countries, no correlation).
+    per_state = per_code.groupBy(F.col("i94addr").alias("__state")).agg(*stats)
+    states = cleaned.where(F.col("i94addr").isNotNull()).select(F.col("i94addr").alias("state_code")).distinct()
+    joined = states.join(per_state, F.col("state_code") == F.col("__state"), "left")
+    return joined.select(
+        "state_code", F.coalesce("countries", F.lit(0)).alias("countries"), "correlation"
+    )
 
 
 # ---------------------------------------------------------------------------------------------

@@ -28,8 +28,13 @@ per_code AS (
     FROM cleaned c JOIN code_temps t ON c.i94res = t.code
     WHERE c.i94res IS NOT NULL AND c.i94addr IS NOT NULL AND t.temperature IS NOT NULL
     GROUP BY c.i94addr, c.i94res
+),
+per_state AS (
+    SELECT i94addr, CAST(count(*) AS BIGINT) AS countries,
+           CASE WHEN count(*) < 2 OR stddev_samp(temperature) = 0 OR stddev_samp(arrivals) = 0 THEN NULL
+                ELSE corr(temperature, arrivals) END AS correlation
+    FROM per_code GROUP BY i94addr
 )
-SELECT i94addr AS state_code, CAST(count(*) AS BIGINT) AS countries,
-       CASE WHEN count(*) < 2 OR stddev_samp(temperature) = 0 OR stddev_samp(arrivals) = 0 THEN NULL
-            ELSE corr(temperature, arrivals) END AS correlation
-FROM per_code GROUP BY i94addr
+SELECT s.i94addr AS state_code, CAST(coalesce(p.countries, 0) AS BIGINT) AS countries, p.correlation
+FROM (SELECT DISTINCT i94addr FROM cleaned WHERE i94addr IS NOT NULL) s
+LEFT JOIN per_state p ON s.i94addr = p.i94addr

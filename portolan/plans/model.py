@@ -125,40 +125,40 @@ def country_dimension(spark: SparkSession, data_dir: str, normalize: bool = Fals
 
 
 # ---------------------------------------------------------------------------------------------
-# Jobs: each reads the raw tables in ``data_dir`` and returns its table.
+# Star tables built (not written) from the raw tables in ``data_dir``. The jobs that write them
+# live in :mod:`portolan.plans.warehouse`.
 
 
-def fact_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arrivals fact table."""
     return build_fact(cleaned_arrivals(spark, data_dir))
 
 
-def dim_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arrival calendar dimension."""
-    return build_calendar(fact_arrivals(spark, data_dir))
+    return build_calendar(fact_table(spark, data_dir))
 
 
-def dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The country dimension, names matched exactly."""
-    return country_dimension(spark, data_dir, normalize=False)
-
-
-def dim_country_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The country dimension, names matched after trimming and upper-casing both sides."""
-    return country_dimension(spark, data_dir, normalize=True)
-
-
-def dim_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+def demographics_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demographics dimension."""
     raw = read_raw(spark, data_dir, "city_demographics")
     return build_demographics(ops.clean_demographics(raw))
 
 
-def dim_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport dimension."""
     return build_airport(ops.clean_airports(read_raw(spark, data_dir, "airport_codes")))
 
 
+# ---------------------------------------------------------------------------------------------
+# Jobs
+
+
+def dim_country_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country dimension, names matched after trimming and upper-casing both sides."""
+    return country_dimension(spark, data_dir, normalize=True)
+
+
 def dim_visa_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visa-type dimension with arrivals per class."""
     return build_visa_type(cleaned_arrivals(spark, data_dir))

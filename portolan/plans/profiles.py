@@ -34,11 +34,11 @@ ARRIVAL_NUMERIC = (
 def star_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The five star tables built (not written) from the raw inputs, under their table names."""
     return {
-        "immigration_fact": model.fact_arrivals(spark, data_dir),
-        "immigration_calendar": model.dim_calendar(spark, data_dir),
-        "country": model.dim_country(spark, data_dir),
-        "demographics": model.dim_demographics(spark, data_dir),
-        "air_traffic": model.dim_airport(spark, data_dir),
+        "immigration_fact": model.fact_table(spark, data_dir),
+        "immigration_calendar": model.calendar_table(spark, data_dir),
+        "country": model.country_dimension(spark, data_dir),
+        "demographics": model.demographics_table(spark, data_dir),
+        "air_traffic": model.airport_table(spark, data_dir),
     }
 
 
@@ -109,7 +109,7 @@ def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     and the calendar, country and visa-type dimensions are built from those distinct values
     (the same keys their builders would find in the fact).
     """
-    fact = model.fact_arrivals(spark, data_dir)
+    fact = model.fact_table(spark, data_dir)
     link_cols = ["arrdate", "country_residence_code", "visatype", "state_code"]
     counts = quality.fact_link_counts(fact, link_cols).checkpoint()
 
@@ -129,7 +129,7 @@ def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
             ("calendar", calendar, "arrdate", "arrdate"),
             ("country", country, "country_code", "country_residence_code"),
             ("visa_type", visa, "visatype", "visatype"),
-            ("demographics", model.dim_demographics(spark, data_dir), "state_code", "state_code"),
+            ("demographics", model.demographics_table(spark, data_dir), "state_code", "state_code"),
         ],
         link_counts=counts,
     )

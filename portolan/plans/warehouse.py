@@ -205,3 +205,42 @@ def arrivals_csv_export(spark: SparkSession, data_dir: str, output_dir: str | No
     output_dir = output_dir or new_location(spark, "arrivals-csv")
     cleaned = ops.clean_arrivals(read_raw(spark, data_dir, "arrivals"))
     return export_csv(cleaned, output_dir)
+
+
+def _written(spark: SparkSession, df: DataFrame, output_dir: str | None, table: str, **layout) -> DataFrame:
+    output_dir = output_dir or new_location(spark, table)
+    write_parquet(df, table_location(output_dir, table), **layout)
+    return read_star_table(spark, output_dir, table)
+
+
+def fact_arrivals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the arrivals fact, write it as Parquet (replacing an earlier fact) and return it as
+    stored."""
+    return _written(spark, model.fact_table(spark, data_dir), output_dir, "immigration_fact")
+
+
+def dim_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the arrival calendar, write it laid out by year, month and ISO week (the NULL date
+    lands in the default partition) and return it as stored."""
+    return _written(
+        spark,
+        model.calendar_table(spark, data_dir),
+        output_dir,
+        "immigration_calendar",
+        partition_by=schemas.CALENDAR_PARTITIONS,
+    )
+
+
+def dim_country(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the country dimension (names matched exactly), write it and return it as stored."""
+    return _written(spark, model.country_dimension(spark, data_dir), output_dir, "country")
+
+
+def dim_demographics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the demographics dimension, write it and return it as stored."""
+    return _written(spark, model.demographics_table(spark, data_dir), output_dir, "demographics")
+
+
+def dim_airport(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the airport dimension, write it and return it as stored."""
+    return _written(spark, model.airport_table(spark, data_dir), output_dir, "air_traffic")

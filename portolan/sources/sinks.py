@@ -49,9 +49,10 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     """Read a written table back under its declared schema.
 
     The schema matters for partitioned tables: a partition column whose values are all NULL would
-    otherwise read back as ``void``, and an empty table could not be read at all.
+    otherwise read back as ``void``, and an empty table could not be read at all. Columns come back
+    in the schema's order (Spark would otherwise put partition columns last).
     """
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def with_int_partitions(df: DataFrame, columns: Sequence[str]) -> DataFrame:

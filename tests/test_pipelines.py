@@ -91,7 +91,7 @@ def _plan(df) -> str:
         arrivals.arrivals_by_port_month,
         arrivals.stay_length_by_visa_type,
         places.arrivals_by_state,
-        model.fact_arrivals,
+        model.fact_table,
         profiles.profile_numeric_arrivals,
     ],
 )
