@@ -12,7 +12,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -65,18 +65,33 @@ def _report(spark: SparkSession, output_dir: str, tables: list[str]) -> DataFram
 # Pipelines over DataFrames
 
 
+def write_fact(arrivals: DataFrame, path: str) -> tuple[int, int]:
+    """Clean raw arrivals, write them as the fact table at ``path`` and return (rows read, rows
+    kept). The two counts are observed while the write runs, so they cost no extra pass."""
+    read_rows, kept_rows = Observation("arrivals_read"), Observation("arrivals_kept")
+    counted = arrivals.observe(read_rows, F.count(F.lit(1)).alias("rows"))
+    fact = model.build_fact(ops.clean_arrivals(counted)).observe(
+        kept_rows, F.count(F.lit(1)).alias("rows")
+    )
+    write_parquet(fact, path)
+    return read_rows.get["rows"], kept_rows.get["rows"]
+
+
 def load_arrivals_star(
     spark: SparkSession,
     arrivals: DataFrame,
     readings: DataFrame,
     residence_codes: DataFrame,
     output_dir: str,
+    audit: list[tuple[str, int, int]] | None = None,
 ) -> DataFrame:
     """Clean arrivals once, write the fact, then build and write the calendar (laid out by year,
     month and ISO week) and the country dimension from the stored fact. Returns the non-empty
-    check of the three tables as read back."""
-    fact = model.build_fact(ops.clean_arrivals(arrivals))
-    write_parquet(fact, table_location(output_dir, "immigration_fact"))
+    check of the three tables as read back; ``audit``, if given, receives
+    ("clean_arrivals", rows read, rows kept)."""
+    read_rows, kept_rows = write_fact(arrivals, table_location(output_dir, "immigration_fact"))
+    if audit is not None:
+        audit.append(("clean_arrivals", read_rows, kept_rows))
     stored = read_star_table(spark, output_dir, "immigration_fact")
     write_dimensions_from_fact(spark, stored, readings, residence_codes, output_dir)
     return _report(spark, output_dir, ["immigration_fact", "immigration_calendar", "country"])

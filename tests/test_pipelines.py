@@ -113,3 +113,13 @@ def test_scans_are_pruned_and_filters_pushed(spark):
     assert "ReadSchema: struct<type:string,elevation_ft:double,iso_country:string,gps_code:string>" in plan
     temps = model.cleaned_readings(spark, data_dir("sf0.001"))
     assert "PushedFilters: [IsNotNull(AverageTemperature)" in _plan(temps)
+
+
+def test_fact_write_observes_cleaning_counts(spark):
+    raw = read_all_raw(spark, data_dir("odd"))
+    audit = []
+    out = _out("observed")
+    warehouse.load_arrivals_star(
+        spark, raw["arrivals"], raw["city_temperatures"], raw["residence_codes"], out, audit=audit
+    )
+    assert audit == [("clean_arrivals", raw["arrivals"].count(), clean_arrivals(raw["arrivals"]).count())]
