@@ -31,7 +31,8 @@ from portolan.sources.schemas import ARRIVALS
 def read_arrival_stream(
     spark: SparkSession, source: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Arrival files (Parquet) appearing under ``source`` (a folder or glob), oldest first."""
+    """Arrival files (Parquet) appearing under ``source`` (a folder or glob), oldest first.
+    ``max_files_per_trigger`` caps the files per micro-batch (default: all that are available)."""
     reader = spark.readStream.schema(ARRIVALS).option("latestFirst", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -47,7 +48,7 @@ def start_fact_stream(
     source: str,
     fact_path: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append each new file's cleaned records, as fact rows, to the Parquet fact at ``fact_path``."""
@@ -66,7 +67,7 @@ def start_daily_port_counts(
     source: str,
     result_path: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep a Parquet table of cleaned arrivals per (decoded arrival date, port), rewritten after
@@ -94,7 +95,7 @@ def start_distinct_arrivals(
     source: str,
     out_path: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append each arrival record the first time it is seen (all 28 columns equal, NULL equal to
