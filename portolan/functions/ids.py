@@ -6,9 +6,10 @@ sort-based rank would, but spread the work: rows are range-partitioned on (group
 partition is sorted locally, and every row learns its position from a small table of per-partition
 counts, broadcast to the tasks.
 
-The partitioned, position-tagged rows are checkpointed (written to the shared checkpoint folder)
-before the counts are taken: the range partitioner picks its bounds from a sample, so two separate
-evaluations could partition differently and positions would no longer agree with the counts.
+The partitioned, position-tagged rows are written once to the shared checkpoint folder and read
+back before the counts are taken: the range partitioner picks its bounds from a sample, so two
+separate evaluations could partition differently and positions would no longer agree with the
+counts.
 
 The count table has at most (partitions + groups - 1) rows, because each partition holds a
 contiguous run of the (group, order) sequence. These helpers are therefore for few groups: dense
@@ -20,11 +21,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from portolan.sources.sinks import stage_table
+
 _PID = "__rw_pid"
 _POS = "__rw_pos"
 _CNT = "__rw_cnt"
@@ -39,16 +41,6 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared checkpoint folder, computing it once: an eager checkpoint
-    otherwise evaluates its input twice (once to count, once to write)."""
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
-
-
 def _running_weight(weight_col: str):
     """Per partition (already sorted), the sum of ``weight_col`` over the rows before each row.
     Runs inside each task on Arrow batches; the total carries over from batch to batch."""
@@ -103,7 +95,7 @@ def rank_within(
         schema = StructType(ranged.schema.fields + [StructField(_POS, LongType(), False)])
         computed = ranged.mapInPandas(_running_weight(weight_col), schema)
         weight = F.col(weight_col)
-    tagged = _materialize(computed)
+    tagged = stage_table(computed, "ranked")
 
     # 2. Per (partition, group) totals: where each group starts inside a partition, and how much
     #    of it sits in earlier partitions.

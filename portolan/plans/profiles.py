@@ -11,6 +11,7 @@ from portolan.operators import cleaning as ops
 from portolan.operators import profiling, quality
 from portolan.functions.ids import ordered_id
 from portolan.plans import model
+from portolan.sources.sinks import stage_table
 from portolan.sources.tables import read_all_raw, read_raw
 
 # The double columns of the raw arrivals, in table order.
@@ -111,7 +112,7 @@ def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     fact = model.fact_table(spark, data_dir)
     link_cols = ["arrdate", "country_residence_code", "visatype", "state_code"]
-    counts = quality.fact_link_counts(fact, link_cols).checkpoint()
+    counts = stage_table(quality.fact_link_counts(fact, link_cols), "link-counts")
 
     def values(link: str) -> DataFrame:
         return quality.link_values(counts, link_cols, link)

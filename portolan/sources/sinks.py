@@ -55,6 +55,17 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def stage_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared checkpoint location and return it read
+    back. This cuts the lineage: later passes read the stored rows (only the columns they use)
+    instead of recomputing them, and a lost executor cannot make a recomputation differ."""
+    from portolan.sources.locations import new_location
+
+    path = new_location(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def with_int_partitions(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cast partition columns to int so folders read ``i94mon=4`` rather than ``i94mon=4.0``."""
     return df.withColumns({c: F.col(c).cast("int") for c in columns})
