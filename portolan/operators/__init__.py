@@ -22,7 +22,13 @@ from portolan.operators.profiling import (
     profile_numeric_approx,
     sparse_columns,
 )
-from portolan.operators.quality import check_keys, check_non_empty, cleaning_audit, require_passed
+from portolan.operators.quality import (
+    check_keys,
+    check_non_empty,
+    cleaning_audit,
+    require_passed,
+    require_unique,
+)
 from portolan.operators.stats import exact_quantiles, pearson
 
 __all__ = [
@@ -50,5 +56,6 @@ __all__ = [
     "profile_numeric_approx",
     "drop_sparse_columns",
     "require_passed",
+    "require_unique",
     "sparse_columns",
 ]

@@ -40,6 +40,13 @@ def require_passed(report: DataFrame) -> DataFrame:
     return report
 
 
+def require_unique(df: DataFrame, key: Sequence[str], name: str) -> None:
+    """Raise if two rows of ``df`` share ``key`` (NULLs equal). Stops at the first repeat found."""
+    repeated = df.groupBy(*key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
+    if repeated.limit(1).count():
+        raise ValueError(f"{name}: repeated key {', '.join(key)}")
+
+
 def cleaning_audit(steps: Iterable[tuple[str, DataFrame, DataFrame]]) -> DataFrame:
     """Per cleaning step (name, input, output): rows before, rows after and rows removed."""
     rows = []

@@ -238,3 +238,32 @@ def overstays_by_visa_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_class.withColumn(
         "late_share", F.try_divide(F.col("departed_late"), F.col("with_limit"))
     )
+
+
+def arrivals_by_airline_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals and distinct flight numbers per carrier (as stored, NULL a group) and monthly
+    batch."""
+    return cleaned_arrivals(spark, data_dir).groupBy("airline", "i94mon").agg(
+        _count(), F.count_distinct("fltno").alias("flights")
+    )
+
+
+def citizenship_residence_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per residence code: arrivals, those whose citizenship code differs from it, and the most
+    frequent such citizenship code (ties to the smaller code) with its arrivals."""
+    cleaned = cleaned_arrivals(spark, data_dir).where(F.col("i94res").isNotNull())
+    pairs = cleaned.groupBy("i94res", "i94cit").agg(_count())
+    other = F.col("i94cit").isNotNull() & (F.col("i94cit") != F.col("i94res"))
+    top = F.min(F.when(other, F.struct((-F.col("arrivals")).alias("neg"), F.col("i94cit").alias("cit"))))
+    per_code = pairs.groupBy("i94res").agg(
+        F.sum("arrivals").alias("arrivals"),
+        F.coalesce(F.sum(F.when(other, F.col("arrivals"))), F.lit(0)).alias("other_citizenship"),
+        top.alias("__top"),
+    )
+    return per_code.select(
+        "i94res",
+        "arrivals",
+        "other_citizenship",
+        F.col("__top.cit").alias("top_citizenship"),
+        (-F.col("__top.neg")).alias("top_citizenship_arrivals"),
+    )

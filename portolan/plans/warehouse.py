@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from portolan.operators import cleaning as ops
-from portolan.operators.quality import check_non_empty, require_passed
+from portolan.operators.quality import check_non_empty, require_passed, require_unique
 from portolan.plans import model
 from portolan.sources import schemas
 from portolan.sources.locations import new_location
@@ -129,15 +129,25 @@ def load_airports(spark: SparkSession, airports: DataFrame, output_dir: str) ->
     return _report(spark, output_dir, ["air_traffic"])
 
 
-def load_warehouse(spark: SparkSession, raw: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
+def load_warehouse(
+    spark: SparkSession, raw: Mapping[str, DataFrame], output_dir: str, strict: bool = False
+) -> DataFrame:
     """The whole load from the five raw inputs (keyed by table name): the arrivals star, then
-    demographics, then airports. Returns the five-row non-empty report of the written tables."""
+    demographics, then airports. Returns the five-row non-empty report of the written tables.
+
+    With ``strict`` the load raises instead of reporting: on an empty table, or on a country code
+    listed under two names (its arrivals would count twice in any per-country join).
+    """
     load_arrivals_star(
         spark, raw["arrivals"], raw["city_temperatures"], raw["residence_codes"], output_dir
     )
     load_demographics(spark, raw["city_demographics"], output_dir)
     load_airports(spark, raw["airport_codes"], output_dir)
-    return _report(spark, output_dir, list(TABLE_FOLDERS))
+    report = _report(spark, output_dir, list(TABLE_FOLDERS))
+    if strict:
+        require_passed(report)
+        require_unique(read_star_table(spark, output_dir, "country"), ["country_code"], "country")
+    return report
 
 
 def reload_month(

@@ -123,3 +123,14 @@ def test_fact_write_observes_cleaning_counts(spark):
         spark, raw["arrivals"], raw["city_temperatures"], raw["residence_codes"], out, audit=audit
     )
     assert audit == [("clean_arrivals", raw["arrivals"].count(), clean_arrivals(raw["arrivals"]).count())]
+
+
+def test_strict_load_rejects_a_code_with_two_names(spark):
+    raw = dict(read_all_raw(spark, data_dir("sf0.001")))
+    out = _out("strict")
+    # The given lookup lists some codes twice, with two spellings.
+    with pytest.raises(ValueError, match="country"):
+        warehouse.load_warehouse(spark, raw, out, strict=True)
+    raw["residence_codes"] = raw["residence_codes"].dropDuplicates(["code"])
+    report = _report(warehouse.load_warehouse(spark, raw, _out("strict-ok"), strict=True))
+    assert all(p for _, p in report.values())
