@@ -27,7 +27,9 @@ def _present(df: DataFrame, name: str) -> Column:
     return F.when(~F.isnan(c), c) if is_floating(df, name) else c
 
 
-def _long(wide: DataFrame, ids: Sequence[str], stats: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def _long(
+    wide: DataFrame, ids: Sequence[str], stats: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
     """Unpivot ``<stat>__<column>`` fields of a wide aggregate into one row per column."""
     per_column = [
         F.struct(F.lit(c).alias("column"), *[F.col(f"{s}__{c}").alias(s) for s in stats])

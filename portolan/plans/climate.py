@@ -69,8 +69,13 @@ def climate_bands(
         hit = F.col("band") == band
         arrivals = F.coalesce(F.sum(F.when(hit, F.col("arrivals"))), F.lit(0)).cast("bigint")
         countries = F.count_if(hit & F.col("i94res").isNotNull()).cast("bigint")
-        per_band.append(F.struct(F.lit(band).alias("band"), arrivals.alias("arrivals"), countries.alias("countries")))
-    return banded.agg(F.array(*per_band).alias("__b")).select(F.explode("__b").alias("__r")).select("__r.*")
+        per_band.append(
+            F.struct(
+                F.lit(band).alias("band"), arrivals.alias("arrivals"), countries.alias("countries")
+            )
+        )
+    wide = banded.agg(F.array(*per_band).alias("__b"))
+    return wide.select(F.explode("__b").alias("__r")).select("__r.*")
 
 
 def climate_correlation_table(
@@ -98,7 +103,11 @@ def climate_correlation_table(
     # Every destination state gets a row, also one whose arrivals all come from codes without a
     # temperature (no countries, no correlation).
     per_state = per_code.groupBy(F.col("i94addr").alias("__state")).agg(*stats)
-    states = cleaned.where(F.col("i94addr").isNotNull()).select(F.col("i94addr").alias("state_code")).distinct()
+    states = (
+        cleaned.where(F.col("i94addr").isNotNull())
+        .select(F.col("i94addr").alias("state_code"))
+        .distinct()
+    )
     joined = states.join(per_state, F.col("state_code") == F.col("__state"), "left")
     return joined.select(
         "state_code", F.coalesce("countries", F.lit(0)).alias("countries"), "correlation"

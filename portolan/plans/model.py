@@ -167,4 +167,6 @@ def dim_visa_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_dates_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw arrival row's record number, raw day offset and decoded date."""
     raw = read_raw(spark, data_dir, "arrivals")
-    return raw.select("cicid", F.col("arrdate").alias("arrdate_raw"), sas_date("arrdate").alias("arrdate"))
+    return raw.select(
+        "cicid", F.col("arrdate").alias("arrdate_raw"), sas_date("arrdate").alias("arrdate")
+    )

@@ -170,7 +170,8 @@ def reload_month(
     batch = model.build_fact(ops.clean_arrivals(arrivals)).where(
         (F.col("i94yr") == year) & (F.col("i94mon") == month)
     )
-    replace_partitions(with_int_partitions(batch, schemas.FACT_PARTITIONS), fact_path, schemas.FACT_PARTITIONS)
+    partitions = schemas.FACT_PARTITIONS
+    replace_partitions(with_int_partitions(batch, partitions), fact_path, partitions)
     stored = read_parquet(spark, fact_path, PARTITIONED_FACT)
     reloaded = stored.where((F.col("i94yr") == year) & (F.col("i94mon") == month))
     require_passed(check_non_empty({f"immigration_fact {year}-{month:02d}": reloaded}))
@@ -232,7 +233,9 @@ def arrivals_csv_export(spark: SparkSession, data_dir: str, output_dir: str | No
     return export_csv(cleaned, output_dir)
 
 
-def _written(spark: SparkSession, df: DataFrame, output_dir: str | None, table: str, **layout) -> DataFrame:
+def _written(
+    spark: SparkSession, df: DataFrame, output_dir: str | None, table: str, **layout
+) -> DataFrame:
     output_dir = output_dir or new_location(spark, table)
     write_parquet(df, table_location(output_dir, table), **layout)
     return read_star_table(spark, output_dir, table)

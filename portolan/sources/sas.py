@@ -44,7 +44,8 @@ def _decode_files(
                             if c in text:
                                 # SAS writes a missing text value as blanks.
                                 col = out[c].astype(object)
-                                out[c] = col.where(col.notna() & (col.astype(str).str.strip() != ""), None)
+                                blank = col.astype(str).str.strip() == ""
+                                out[c] = col.where(col.notna() & ~blank, None)
                             else:
                                 out[c] = pd.to_numeric(out[c], errors="coerce")
                         yield out
