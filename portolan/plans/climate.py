@@ -63,6 +63,11 @@ def climate_bands(
     banded = _with_temperature(_arrivals_per_code(cleaned), temps).withColumn(
         "band", climate_band(F.col("temperature"), bounds)
     )
+    return _per_band(banded)
+
+
+def _per_band(banded: DataFrame) -> DataFrame:
+    """(band, arrivals, countries) for all four bands from per-code rows carrying ``band``."""
     # One wide row of per-band totals, unpivoted: every band appears, even with zero arrivals.
     per_band = []
     for band in CLIMATE_BANDS:
@@ -78,6 +83,25 @@ def climate_bands(
     return wide.select(F.explode("__b").alias("__r")).select("__r.*")
 
 
+def climate_bands_from_star(
+    fact: DataFrame, country: DataFrame, bounds: Sequence[float] = DEFAULT_BOUNDS
+) -> DataFrame:
+    """The four climate bands from the written star tables: the same answer as
+    :func:`climate_bands`, but the fact contributes one column (``country_residence_code``),
+    which a Parquet scan reads alone, instead of the raw arrivals being cleaned again. A code's
+    temperature is the mean of the distinct temperatures of its country rows, as in the raw path."""
+    per_code = fact.groupBy(F.col("country_residence_code").alias("i94res")).agg(
+        F.count(F.lit(1)).alias("arrivals")
+    )
+    temps = country.groupBy(F.col("country_code").alias("__code")).agg(
+        F.expr("avg(DISTINCT average_temperature)").alias("temperature")
+    )
+    banded = _with_temperature(per_code, temps).withColumn(
+        "band", climate_band(F.col("temperature"), bounds)
+    )
+    return _per_band(banded)
+
+
 def climate_correlation_table(
     cleaned: DataFrame,
     residence_codes: DataFrame,

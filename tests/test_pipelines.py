@@ -134,3 +134,19 @@ def test_strict_load_rejects_a_code_with_two_names(spark):
     raw["residence_codes"] = raw["residence_codes"].dropDuplicates(["code"])
     report = _report(warehouse.load_warehouse(spark, raw, _out("strict-ok"), strict=True))
     assert all(p for _, p in report.values())
+
+
+def test_climate_bands_from_the_star_match_the_raw_path(spark):
+    folder = data_dir("odd")
+    raw = read_all_raw(spark, folder)
+    out = _out("star-climate")
+    warehouse.load_arrivals_star(
+        spark, raw["arrivals"], raw["city_temperatures"], raw["residence_codes"], out
+    )
+    fact = warehouse.read_star_table(spark, out, "immigration_fact")
+    from_star = climate.climate_bands_from_star(fact, warehouse.read_star_table(spark, out, "country"))
+    assert sorted(map(tuple, from_star.collect())) == sorted(
+        map(tuple, climate.arrivals_by_climate(spark, folder).collect())
+    )
+    scan = _plan(from_star)
+    assert "ReadSchema: struct<country_residence_code:double>" in scan
