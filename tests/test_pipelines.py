@@ -150,3 +150,18 @@ def test_climate_bands_from_the_star_match_the_raw_path(spark):
     )
     scan = _plan(from_star)
     assert "ReadSchema: struct<country_residence_code:double>" in scan
+
+
+def test_country_dimension_joins_are_broadcast(spark):
+    plan = _plan(model.country_dimension(spark, data_dir("sf0.001")))
+    assert plan.count("BroadcastHashJoin") >= 2
+
+
+def test_calendar_reads_prune_partitions(spark):
+    out = _out("calendar")
+    warehouse.dim_calendar(spark, data_dir("sf0.001"), output_dir=out)
+    cal = warehouse.read_star_table(spark, out, "immigration_calendar")
+    q = cal.where((F.col("arrival_year") == 2016) & (F.col("arrival_month") == 4))
+    plan = _plan(q)
+    assert "PartitionFilters: [isnotnull(arrival_year" in plan
+    assert q.count() == q.where(F.month("arrdate") == 4).count() > 0
