@@ -11,6 +11,11 @@ group holding a third of the rows. :func:`exact_quantiles` never does either:
    completed from a broadcast table of per-partition totals;
 3. only the values whose rank interval holds a needed order statistic are kept and interpolated.
 
+When the widest group has at most ``in_memory_limit`` distinct values (checked with one small
+aggregate over the counts), the counts instead go straight into Spark's exact ``percentile`` with
+the counts as frequencies: one aggregate whose buffer per group is bounded by that limit. Stay
+lengths, for example, take only a few thousand distinct values however many arrivals there are.
+
 ``percentile_approx`` remains the cheaper choice when a bounded rank error is acceptable.
 """
 
@@ -24,6 +29,10 @@ from pyspark.sql import functions as F
 
 from portolan.functions.ids import rank_within
 
+# Most distinct values per group that Spark's exact percentile aggregate may hold in one buffer
+# (about 64 MB); wider groups are ranked by the range-partitioned sort instead.
+IN_MEMORY_LIMIT = 1_000_000
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -31,6 +40,7 @@ def exact_quantiles(
     value_col: str,
     probs: Mapping[str, float],
     num_partitions: int | None = None,
+    in_memory_limit: int = IN_MEMORY_LIMIT,
 ) -> DataFrame:
     """Per group (NULL group values equal): for each ``name -> p`` in ``probs``, the percentile
     by linear interpolation between order statistics at position p * (n - 1), over the group's
@@ -43,6 +53,16 @@ def exact_quantiles(
     # 1. One row per distinct (group, value) with its multiplicity.
     counted = values.groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__c"))
 
+    widths = counted.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__d"))
+    widest = widths.agg(F.max("__d")).first()[0] or 0
+    if widest <= in_memory_limit:
+        names = list(probs)
+        exact = F.percentile("__v", [float(probs[n]) for n in names], F.col("__c"))
+        per_group = counted.groupBy(*group_cols).agg(exact.alias("__q"))
+        return per_group.select(
+            *group_cols, *[F.col("__q")[i].alias(n) for i, n in enumerate(names)]
+        )
+
     # 2. Rank interval [start, end] (0-based) of each distinct value inside its group.
     ranked = rank_within(
         counted,

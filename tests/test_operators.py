@@ -143,20 +143,24 @@ def test_exact_quantiles_match_numpy_with_hot_groups_ties_and_nan(spark):
     rows.append(("single", 42.0))
     df = spark.createDataFrame(rows, "g string, v double")
     probs = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p99": 0.99}
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, num_partitions=6).collect()}
     pdf = pd.DataFrame(rows, columns=["g", "v"]).dropna(subset=["v"])
     pdf["gk"] = pdf["g"].fillna("<null>")
-    for gk, part in pdf.groupby("gk"):
-        key = None if gk == "<null>" else gk
-        for name, p in probs.items():
-            want = float(np.percentile(part["v"].to_numpy(), p * 100, method="linear"))
-            assert math.isclose(got[key][name], want, rel_tol=1e-9, abs_tol=1e-9), (gk, name)
+    # Once through the in-memory aggregate, once forced through the range-partitioned ranking.
+    for limit in (10**6, 0):
+        got = exact_quantiles(df, ["g"], "v", probs, num_partitions=6, in_memory_limit=limit)
+        got = {r["g"]: r for r in got.collect()}
+        for gk, part in pdf.groupby("gk"):
+            key = None if gk == "<null>" else gk
+            for name, p in probs.items():
+                want = float(np.percentile(part["v"].to_numpy(), p * 100, method="linear"))
+                assert math.isclose(got[key][name], want, rel_tol=1e-9, abs_tol=1e-9), (gk, name, limit)
 
 
 def test_exact_quantiles_without_groups(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,), (NAN,)], "v double")
-    got = exact_quantiles(df, [], "v", {"q1": 0.25, "q2": 0.5, "q3": 0.75}).first()
-    assert (got["q1"], got["q2"], got["q3"]) == (1.75, 2.5, 4.75)
+    for limit in (10**6, 0):
+        got = exact_quantiles(df, [], "v", {"q1": 0.25, "q2": 0.5, "q3": 0.75}, in_memory_limit=limit).first()
+        assert (got["q1"], got["q2"], got["q3"]) == (1.75, 2.5, 4.75)
 
 
 def test_pearson_is_null_for_constant_or_single_rows(spark):
