@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portolan.functions.ids import rank_within
+from portolan.sources.sinks import stage_table
 
 # Most distinct values per group that Spark's exact percentile aggregate may hold in one buffer
 # (about 64 MB); wider groups are ranked by the range-partitioned sort instead.
@@ -50,8 +51,11 @@ def exact_quantiles(
     v = F.col(value_col)
     values = df.where(v.isNotNull() & ~F.isnan(v)).select(*group_cols, v.cast("double").alias("__v"))
 
-    # 1. One row per distinct (group, value) with its multiplicity.
-    counted = values.groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__c"))
+    # 1. One row per distinct (group, value) with its multiplicity, stored once: the size check
+    #    and whichever path follows both read it instead of rescanning the input.
+    counted = stage_table(
+        values.groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__c")), "value-counts"
+    )
 
     widths = counted.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__d"))
     widest = widths.agg(F.max("__d")).first()[0] or 0
