@@ -22,11 +22,15 @@ CLIMATE_BANDS = ("cold", "temperate", "warm", "unknown")
 DEFAULT_BOUNDS = (10.0, 20.0)
 
 
-def code_temperatures(residence_codes: DataFrame, clean_readings: DataFrame) -> DataFrame:
+def code_temperatures(
+    residence_codes: DataFrame, clean_readings: DataFrame, normalize: bool = False
+) -> DataFrame:
     """Per listed residence code (as double ``__code``): ``temperature``, the mean of the distinct
-    non-NULL mean temperatures of its names, each name matched to readings exactly; NULL if none."""
-    means = country_means(clean_readings)
-    named = residence_codes.join(means, residence_codes["Name"] == means["__match"], "left")
+    non-NULL mean temperatures of its names, each name matched to readings exactly (or, with
+    ``normalize``, after trimming and upper-casing both sides); NULL if none."""
+    means = country_means(clean_readings, normalize)
+    name = F.upper(F.trim(residence_codes["Name"])) if normalize else residence_codes["Name"]
+    named = residence_codes.join(means, name == means["__match"], "left")
     return named.groupBy(F.col("code").cast("double").alias("__code")).agg(
         F.expr("avg(DISTINCT average_temperature)").alias("temperature")
     )
@@ -55,11 +59,13 @@ def climate_bands(
     residence_codes: DataFrame,
     clean_readings: DataFrame,
     bounds: Sequence[float] = DEFAULT_BOUNDS,
+    normalize: bool = False,
 ) -> DataFrame:
     """Exactly four rows (band, arrivals, countries): cleaned arrival rows per climate band of
     their residence code and the distinct non-NULL codes in the band. Arrivals sum to the cleaned
-    row count; NULL, unlisted and unmatched codes are ``unknown``."""
-    temps = code_temperatures(residence_codes, clean_readings)
+    row count; NULL, unlisted and unmatched codes are ``unknown``. ``normalize`` matches country
+    names after trimming and upper-casing both sides."""
+    temps = code_temperatures(residence_codes, clean_readings, normalize)
     banded = _with_temperature(_arrivals_per_code(cleaned), temps).withColumn(
         "band", climate_band(F.col("temperature"), bounds)
     )
@@ -151,6 +157,17 @@ def arrivals_by_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def arrivals_by_climate_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The climate bands with country names matched after trimming and upper-casing, so names
+    spelled differently in the code list and in the readings still meet."""
+    return climate_bands(
+        cleaned_arrivals(spark, data_dir),
+        read_raw(spark, data_dir, "residence_codes"),
+        cleaned_readings(spark, data_dir),
+        normalize=True,
+    )
+
+
 def climate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation across residence countries between mean temperature and arrivals."""
     return climate_correlation_table(
