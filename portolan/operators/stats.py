@@ -11,9 +11,10 @@ group holding a third of the rows. :func:`exact_quantiles` never does either:
    completed from a broadcast table of per-partition totals;
 3. only the values whose rank interval holds a needed order statistic are kept and interpolated.
 
-When the widest group has at most ``in_memory_limit`` distinct values (checked with one small
-aggregate over the counts), the counts instead go straight into Spark's exact ``percentile`` with
-the counts as frequencies: one aggregate whose buffer per group is bounded by that limit. Stay
+Groups with at most ``in_memory_limit`` distinct values (checked with one small aggregate over the
+counts) skip the ranking: their counts go straight into Spark's exact ``percentile`` with the
+counts as frequencies, one aggregate whose buffer per group is bounded by that limit. Only wider
+groups are ranked, and the two results are unioned. Stay
 lengths, for example, take only a few thousand distinct values however many arrivals there are.
 
 ``percentile_approx`` remains the cheaper choice when a bounded rank error is acceptable.
@@ -57,16 +58,44 @@ def exact_quantiles(
         values.groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__c")), "value-counts"
     )
 
+    if not group_cols:
+        widest = counted.count()
+        if widest <= in_memory_limit:
+            return _in_memory(counted, group_cols, probs)
+        return _ranked(counted, group_cols, probs, num_partitions)
+
+    # Groups within the limit go through the in-memory aggregate; only wider ones are ranked.
     widths = counted.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__d"))
-    widest = widths.agg(F.max("__d")).first()[0] or 0
-    if widest <= in_memory_limit:
-        names = list(probs)
-        exact = F.percentile("__v", [float(probs[n]) for n in names], F.col("__c"))
-        per_group = counted.groupBy(*group_cols).agg(exact.alias("__q"))
-        return per_group.select(
-            *group_cols, *[F.col("__q")[i].alias(n) for i, n in enumerate(names)]
-        )
+    wide = widths.where(F.col("__d") > in_memory_limit).select(
+        *[F.col(g).alias(f"__w_{g}") for g in group_cols]
+    )
+    if wide.limit(1).count() == 0:
+        return _in_memory(counted, group_cols, probs)
+    on = reduce(lambda a, b: a & b, [counted[g].eqNullSafe(wide[f"__w_{g}"]) for g in group_cols])
+    narrow_part = counted.join(wide, on, "left_anti")
+    wide_part = counted.join(wide, on, "left_semi")
+    return _in_memory(narrow_part, group_cols, probs).unionByName(
+        _ranked(wide_part, group_cols, probs, num_partitions)
+    )
+
+
+def _in_memory(
+    counted: DataFrame, group_cols: Sequence[str], probs: Mapping[str, float]
+) -> DataFrame:
+    """Spark's exact percentile over (value, count) rows, the counts as frequencies."""
+    names = list(probs)
+    exact = F.percentile("__v", [float(probs[n]) for n in names], F.col("__c"))
+    per_group = counted.groupBy(*group_cols).agg(exact.alias("__q"))
+    return per_group.select(*group_cols, *[F.col("__q")[i].alias(n) for i, n in enumerate(names)])
+
 
+def _ranked(
+    counted: DataFrame,
+    group_cols: Sequence[str],
+    probs: Mapping[str, float],
+    num_partitions: int | None,
+) -> DataFrame:
+    """Percentiles from weighted ranks of (value, count) rows over a range-partitioned sort."""
     # 2. Rank interval [start, end] (0-based) of each distinct value inside its group.
     ranked = rank_within(
         counted,

@@ -145,8 +145,9 @@ def test_exact_quantiles_match_numpy_with_hot_groups_ties_and_nan(spark):
     probs = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p99": 0.99}
     pdf = pd.DataFrame(rows, columns=["g", "v"]).dropna(subset=["v"])
     pdf["gk"] = pdf["g"].fillna("<null>")
-    # Once through the in-memory aggregate, once forced through the range-partitioned ranking.
-    for limit in (10**6, 0):
+    # Through the in-memory aggregate, the range-partitioned ranking, and a mix of the two (the
+    # hot and NULL groups exceed 100 distinct values, the others do not).
+    for limit in (10**6, 0, 100):
         got = exact_quantiles(df, ["g"], "v", probs, num_partitions=6, in_memory_limit=limit)
         got = {r["g"]: r for r in got.collect()}
         for gk, part in pdf.groupby("gk"):
