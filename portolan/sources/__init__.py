@@ -5,6 +5,7 @@ from portolan.sources.locations import new_location, shared_root
 from portolan.sources.sinks import (
     read_parquet,
     replace_partitions,
+    stage_table,
     with_int_partitions,
     write_parquet,
 )
@@ -31,6 +32,7 @@ __all__ = [
     "replace_partitions",
     "schemas",
     "shared_root",
+    "stage_table",
     "table_path",
     "with_int_partitions",
     "write_csv",
