@@ -267,3 +267,16 @@ def citizenship_residence_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("__top.cit").alias("top_citizenship"),
         (-F.col("__top.neg")).alias("top_citizenship_arrivals"),
     )
+
+
+def stay_length_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per admission port (as stored, NULL a group): number of stays, mean, exact median and 90th
+    percentile of the stay in days. The busiest port holds a tenth of all stays; the exact
+    percentiles never gather it into one task."""
+    s = stays(cleaned_arrivals(spark, data_dir))
+    basic = s.groupBy("i94port").agg(
+        F.count(F.lit(1)).alias("stays"), F.avg("stay_days").alias("mean_days")
+    )
+    q = exact_quantiles(s, ["i94port"], "stay_days", {"median_days": 0.5, "p90_days": 0.9})
+    joined = basic.join(q, basic["i94port"].eqNullSafe(q["i94port"]), "left")
+    return joined.select(basic["i94port"], "stays", "mean_days", "median_days", "p90_days")
