@@ -10,6 +10,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from portolan.operators import (
@@ -212,3 +213,19 @@ def test_check_keys_counts(spark):
     dim = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "key string")
     got = check_keys(fact, [("d", dim, "key", "link")]).first()
     assert tuple(got) == ("d", 1, 1, 1, 1)
+
+
+def test_drop_sparse_columns_keeps_requested(spark):
+    from portolan.operators import drop_sparse_columns
+
+    df = spark.createDataFrame([(None, 1.0, None)] * 9 + [("x", 2.0, "y")], "a string, b double, c string")
+    assert drop_sparse_columns(df).columns == ["b"]
+    assert drop_sparse_columns(df, keep=["c"]).columns == ["b", "c"]
+
+
+def test_require_unique(spark):
+    from portolan.operators import require_unique
+
+    require_unique(spark.createDataFrame([(1, "a"), (2, "a"), (None, "b")], "k int, v string"), ["k"], "t")
+    with pytest.raises(ValueError, match="t: repeated key k"):
+        require_unique(spark.createDataFrame([(None, "a"), (None, "b")], "k int, v string"), ["k"], "t")

@@ -165,3 +165,16 @@ def test_calendar_reads_prune_partitions(spark):
     plan = _plan(q)
     assert "PartitionFilters: [isnotnull(arrival_year" in plan
     assert q.count() == q.where(F.month("arrdate") == 4).count() > 0
+
+
+def test_star_views_answer_spark_sql(spark):
+    raw = read_all_raw(spark, data_dir("sf0.001"))
+    out = _out("views")
+    warehouse.load_warehouse(spark, raw, out)
+    names = warehouse.register_star_views(spark, out)
+    assert set(names) == set(warehouse.TABLE_FOLDERS)
+    n = spark.sql(
+        "SELECT count(*) FROM immigration_fact f JOIN immigration_calendar c ON f.arrdate = c.arrdate"
+    ).first()[0]
+    dated = spark.sql("SELECT count(*) FROM immigration_fact WHERE arrdate IS NOT NULL").first()[0]
+    assert n == dated > 0
