@@ -178,3 +178,17 @@ def test_star_views_answer_spark_sql(spark):
     ).first()[0]
     dated = spark.sql("SELECT count(*) FROM immigration_fact WHERE arrdate IS NOT NULL").first()[0]
     assert n == dated > 0
+
+
+def test_dedup_pre_aggregates_before_its_shuffle(spark):
+    from portolan.operators import keep_first
+
+    rows = [("hot", float(i % 7), i) for i in range(3000)] + [(f"k{i}", 1.0, i) for i in range(1500)]
+    df = spark.createDataFrame(rows, "k string, v double, i int")
+    plan = _plan(keep_first(df, ["k"]))
+    partial = plan.index("partial_min")
+    shuffle = plan.index("Exchange hashpartitioning(k")
+    # The tree prints top-down, so the partial aggregate sits below (after) the exchange.
+    assert partial > shuffle
+    got = {r["k"]: (r["v"], r["i"]) for r in keep_first(df, ["k"]).collect()}
+    assert got["hot"] == (0.0, 0) and len(got) == 1501
