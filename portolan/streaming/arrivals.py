@@ -10,9 +10,10 @@ as streaming file sources must not infer one.
 * :func:`start_daily_port_counts` keeps a running count per (arrival date, port). Late filings
   count under their own date; no watermark is used because no record may be dropped, and the state
   is bounded by dates x ports rather than by records.
-* :func:`start_distinct_arrivals` drops records re-delivered in later files. Its state holds every
-  distinct record seen; on large inputs run it with the RocksDB state store
-  (``spark.sql.streaming.stateStore.providerClass``) so the state lives on local disk, not heap.
+* :func:`start_distinct_arrivals` drops records re-delivered in later files. Copies inside a batch
+  are dropped per task before the shuffle. Its state holds every distinct record seen; on large
+  inputs run it with the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``) so
+  the state lives on local disk, not heap.
 """
 
 from __future__ import annotations
@@ -90,6 +91,17 @@ def start_daily_port_counts(
     return _trigger(writer, available_now).start()
 
 
+def _drop_batch_copies(batches):
+    """Distinct rows of each Arrow record batch (an Arrow group-by on every column, so NULL and
+    NaN stay apart and nothing goes through per-row Python)."""
+    import pyarrow as pa
+
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        distinct = table.group_by(table.column_names, use_threads=False).aggregate([])
+        yield from distinct.select(table.column_names).to_batches()
+
+
 def start_distinct_arrivals(
     spark: SparkSession,
     source: str,
@@ -97,11 +109,19 @@ def start_distinct_arrivals(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    pre_deduplicate: bool = True,
 ) -> StreamingQuery:
     """Append each arrival record the first time it is seen (all 28 columns equal, NULL equal to
-    NULL); entirely empty records are dropped."""
+    NULL); entirely empty records are dropped.
+
+    The stateful deduplication shuffles on the whole record and, unlike an aggregate, does no
+    map-side reduction, so a record delivered many times would send every copy to one task.
+    ``pre_deduplicate`` first drops copies inside each Arrow batch of each task."""
     stream = read_arrival_stream(spark, source, max_files_per_trigger)
-    distinct = stream.where(any_present(stream.columns)).dropDuplicates(stream.columns)
+    present = stream.where(any_present(stream.columns))
+    if pre_deduplicate:
+        present = present.mapInArrow(_drop_batch_copies, present.schema)
+    distinct = present.dropDuplicates(stream.columns)
     writer = (
         distinct.writeStream.format("parquet")
         .outputMode("append")

@@ -79,3 +79,15 @@ def test_redelivered_records_are_dropped(spark):
     want = want.where(F.col("cicid").isNotNull() | F.col("i94mon").isNotNull())
     assert got.count() == 7
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_many_copies_of_one_record_are_dropped_before_the_shuffle(spark):
+    root = tempfile.mkdtemp(prefix="portolan-stream-")
+    source, out, cp = (os.path.join(root, p) for p in ("in", "out", "cp"))
+    copy = _rec(9.0, 1, _offset(dt.date(2016, 1, 9)), "QNX", depdate=float("nan"))
+    other = _rec(9.0, 1, _offset(dt.date(2016, 1, 9)), "QNX")  # NULL departure, not NaN
+    _publish(spark, source, "m01", [copy] * 3000 + [other] * 2 + JAN)
+    run_to_end(start_distinct_arrivals(spark, os.path.join(source, "*"), out, cp))
+    got = spark.read.schema(ARRIVALS).parquet(out)
+    assert got.count() == 5
+    assert got.where(F.isnan("depdate")).count() == 1 and got.where(F.col("cicid") == 9.0).count() == 2
