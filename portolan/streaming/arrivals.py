@@ -91,15 +91,20 @@ def start_daily_port_counts(
     return _trigger(writer, available_now).start()
 
 
-def _drop_batch_copies(batches):
-    """Distinct rows of each Arrow record batch (an Arrow group-by on every column, so NULL and
-    NaN stay apart and nothing goes through per-row Python)."""
-    import pyarrow as pa
+def _batch_copies_dropper():
+    """A function keeping the distinct rows of each Arrow record batch (an Arrow group-by on every
+    column, so NULL and NaN stay apart and nothing goes through per-row Python). Built as a
+    closure so it ships to the Python workers by value, without importing this package there."""
 
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        distinct = table.group_by(table.column_names, use_threads=False).aggregate([])
-        yield from distinct.select(table.column_names).to_batches()
+    def drop(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            distinct = table.group_by(table.column_names, use_threads=False).aggregate([])
+            yield from distinct.select(table.column_names).to_batches()
+
+    return drop
 
 
 def start_distinct_arrivals(
@@ -120,7 +125,7 @@ def start_distinct_arrivals(
     stream = read_arrival_stream(spark, source, max_files_per_trigger)
     present = stream.where(any_present(stream.columns))
     if pre_deduplicate:
-        present = present.mapInArrow(_drop_batch_copies, present.schema)
+        present = present.mapInArrow(_batch_copies_dropper(), present.schema)
     distinct = present.dropDuplicates(stream.columns)
     writer = (
         distinct.writeStream.format("parquet")
