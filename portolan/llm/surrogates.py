@@ -32,6 +32,10 @@ PHONE = r"(?<![\p{L}0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2
 CARD = r"(?<![\p{L}0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![\p{L}0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 PRIVATE = "|".join(f"(?:{p})" for p in (EMAIL, IP, CARD, SOCIAL, PHONE, NAME))
+#: What every text with a private value has: a digit, an at sign, or a title before a capital. It is
+#: found much faster.
+INITIALS = "".join(sorted({t[0] for t in f"{FEMALE}|{MALE}|{ANY}".split("|")}))
+HINT = rf"[0-9@]|(?=[{INITIALS}])(?<![\p{{L}}\p{{N}}]){TITLE}\.? \p{{Lu}}"
 
 #: Syllables and endings of invented names, by script: consonants, vowels, female, male and open ending.
 SCRIPTS = {
@@ -87,6 +91,10 @@ def _words(name: Column) -> Column:
     return F.transform(words, part)
 
 
+def has_private(text: Column) -> Column:
+    return F.when(text.rlike(HINT), text.rlike(PRIVATE)).otherwise(False)
+
+
 def atoms(text: Column) -> Column:
     """The private values in a text, each name word by itself."""
 
@@ -233,7 +241,7 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
     makes the stand-ins: another key gives others.
     """
     text = F.col("text").cast("string")
-    found = docs.where(text.rlike(PRIVATE)).select(F.xxhash64(text).alias("text_key"), F.explode(atoms(text)).alias("atom")).select("text_key", "atom.*")
+    found = docs.where(has_private(text)).select(F.xxhash64(text).alias("text_key"), F.explode(atoms(text)).alias("atom")).select("text_key", "atom.*")
     found = stage_table(found, "private-values")
     moved = settle(found.select("kind", "value").distinct(), key)
     pair = F.struct(F.concat_ws("|", "kind", "value").alias("key"), "attempt")
@@ -246,6 +254,6 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
     instead = F.transform(F.regexp_extract_all(text, F.lit(PRIVATE), F.lit(0)), lambda e: _replacement(e, F.col("moved"), key))
     gaps = F.split(text, PRIVATE, -1)
     joined = F.array_join(F.zip_with(gaps, instead, lambda g, s: F.concat(g, F.coalesce(s, F.lit("")))), "")
-    new = F.when(text.rlike(PRIVATE), joined).otherwise(text)
+    new = F.when(has_private(text), joined).otherwise(text)
     columns = [new.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]
     return whole.join(changes, "text_key", "left").select(*columns)
