@@ -67,22 +67,26 @@ class RankQueue:
         return found[0] if len(found) == 1 else np.concatenate(found)
 
 
+def list_pairs(tokens: list[bytes]) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """What ``PairRanks`` needs: how many tokens there are, every way to cut one into two others as a
+    sorted key with the rank of the whole, and the rank of each single byte."""
+    rank = {t: i for i, t in enumerate(tokens)}
+    found = {
+        rank[t[:k]] * len(tokens) + rank[t[k:]]: i
+        for i, t in enumerate(tokens)
+        for k in range(1, len(t))
+        if t[:k] in rank and t[k:] in rank
+    }
+    keys = np.array(sorted(found), np.int64)
+    ranks = np.array([found[k] for k in keys.tolist()], np.int32)
+    return len(tokens), keys, ranks, np.array([rank[bytes([b])] for b in range(256)], np.int32)
+
+
 class PairRanks:
-    """Looks up the rank of two joined tokens. Every way to cut a listed token into two listed
-    tokens is kept as one sorted key."""
-
-    def __init__(self, tokens: list[bytes]) -> None:
-        rank = {t: i for i, t in enumerate(tokens)}
-        found = {
-            rank[t[:k]] * len(tokens) + rank[t[k:]]: i
-            for i, t in enumerate(tokens)
-            for k in range(1, len(t))
-            if t[:k] in rank and t[k:] in rank
-        }
-        self.size = len(tokens)
-        self.keys = np.array(sorted(found), np.int64)
-        self.ranks = np.array([found[k] for k in self.keys.tolist()], np.int32)
-        self.single = np.array([rank[bytes([b])] for b in range(256)], np.int32)
+    """Looks up the rank of two joined tokens."""
+
+    def __init__(self, size: int, keys: np.ndarray, ranks: np.ndarray, single: np.ndarray) -> None:
+        self.size, self.keys, self.ranks, self.single = size, keys, ranks, single
 
     def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair, -1 if it can't merge."""
@@ -181,8 +185,8 @@ class Encoder:
     starts there, whatever stands around it. Equal stretches are encoded once.
     """
 
-    def __init__(self, tokens: list[bytes], remembered: int = 1_000_000) -> None:
-        self.pairs, self.remembered = PairRanks(tokens), remembered
+    def __init__(self, pairs: PairRanks, remembered: int = 1_000_000) -> None:
+        self.pairs, self.remembered = pairs, remembered
         self.known: dict[str, bytes] = {}
         self.split = regex.compile(PATTERN)
         self.cut = regex.compile(rf"(?V1)(?= [^{SPACE}])")
@@ -217,10 +221,13 @@ class Encoder:
 
     def _learn(self, new: list[str]) -> None:
         parts = [[s] if s.isalpha() or (s[0] == " " and s[1:].isalpha()) else self.split.findall(s) for s in new]
-        ids, counts = merge([p.encode() for p in chain.from_iterable(parts)], self.pairs)
-        ends = np.concatenate([[0], np.cumsum(counts)])[np.cumsum([0, *map(len, parts)])] * 4
-        whole = ids.astype(np.int32).tobytes()
-        cuts = ends.tolist()
+        number: dict[str, int] = {}
+        which = np.array([number.setdefault(p, len(number)) for p in chain.from_iterable(parts)], int)
+        ids, counts = merge([p.encode() for p in number], self.pairs)
+        starts, sizes = (np.cumsum(counts) - counts)[which], counts[which]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        whole = ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)].astype(np.int32).tobytes()
+        cuts = (4 * ends[np.cumsum([0, *map(len, parts)])]).tolist()
         self.known.update(zip(new, map(whole.__getitem__, map(slice, cuts, cuts[1:]))))
 
 
@@ -239,14 +246,10 @@ def read_ranks(spark: SparkSession, path: str) -> list[bytes]:
 def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
     """(doc_id, ids) for every row of ``docs`` (doc_id, text): the token ids of the whole text, with
     the strings of special tokens read as ordinary text. A NULL text counts as empty."""
-    joined = b"".join(tokens)
-    lengths = np.array([len(t) for t in tokens], np.int32)
-    shared = docs.sparkSession.sparkContext.broadcast((joined, lengths))
+    shared = docs.sparkSession.sparkContext.broadcast(list_pairs(tokens))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        joined, lengths = shared.value
-        ends = np.cumsum(lengths).tolist()
-        encoder = Encoder([joined[a:b] for a, b in zip([0, *ends], ends)])
+        encoder = Encoder(PairRanks(*shared.value))
         for batch in batches:
             ids = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
             offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
@@ -265,11 +268,13 @@ def decode(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(tokens)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.__getitem__
+        table = pa.array(shared.value, pa.large_binary())
         for batch in batches:
-            texts = [b"".join(map(token, ids or ())) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"]
-            )
+            ids = batch.column(1)
+            pieces = table.take(ids.flatten())
+            sizes = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            ends = np.frombuffer(pieces.buffers()[1], np.int64)[np.concatenate([[0], np.cumsum(sizes)])]
+            whole = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), pieces.buffers()[2]])
+            yield pa.RecordBatch.from_arrays([*batch.columns, whole.cast(pa.binary())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
