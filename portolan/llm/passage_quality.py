@@ -132,7 +132,7 @@ def encode_documents(docs: DataFrame, *keep: str) -> DataFrame:
     def run(texts: pa.Array) -> pa.Array:
         return pa.array([encode_passages(t.as_py() or b"").ravel() for t in texts], pa.list_(pa.float64()))
 
-    encode = F.arrow_udf(run, "array<double>", F.ArrowUDFType.SCALAR).asNondeterministic()
+    encode = F.arrow_udf(run, "array<double>").asNondeterministic()
     return docs.select(*keep, encode(F.col("text").cast("binary")).alias("passages"))
 
 

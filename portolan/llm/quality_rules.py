@@ -80,7 +80,7 @@ def add_statistics(docs: DataFrame, name: str) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], list(COUNTS))
 
     kind = ", ".join(f"{c}: bigint" for c in COUNTS)
-    count = F.arrow_udf(run, f"struct<{kind}>", F.ArrowUDFType.SCALAR).asNondeterministic()
+    count = F.arrow_udf(run, f"struct<{kind}>").asNondeterministic()
     return docs.withColumn(name, count(F.col("text").cast("string")))
 
 
@@ -116,7 +116,7 @@ def tree_score(counts: str, trees: Trees) -> Column:
     def run(counts: pa.Array) -> pa.Array:
         return pa.array(trees.score(features(np.column_stack([c.to_numpy(zero_copy_only=False) for c in counts.flatten()]))))
 
-    return F.arrow_udf(run, "double", F.ArrowUDFType.SCALAR).asNondeterministic()(F.col(counts))
+    return F.arrow_udf(run, "double").asNondeterministic()(F.col(counts))
 
 
 def judge(docs: DataFrame, trees: Trees, counts: str = "quality_counts", kept: str = "quality_kept") -> DataFrame:

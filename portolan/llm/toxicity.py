@@ -40,6 +40,8 @@ BEGINNINGS = (4, 5, 6, 7)
 #: Words and beginnings that the model may weigh, and the fewest fitted documents that must hold each.
 VOCABULARY = 2_000
 LEAST_DOCUMENTS = 5
+#: How many standard deviations a word's toxic documents must differ from what chance would give.
+LEAST_EVIDENCE = 3.0
 #: Penalties on a score's change under a swap of groups, and on large weights.
 FAIRNESS = 10.0
 DECAY = 2e-5
@@ -119,10 +121,11 @@ def fit_toxicity(
         return 0.0, {}
     expected = F.col("n") * (size.toxic / size.n)
     counts = sample.select("text", "label").mapInArrow(present, "word string, n long, toxic long")
+    evidence = F.abs(F.col("toxic") - expected) / F.sqrt(expected + 1)
     telling = (
         counts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-        .where(F.col("n") >= LEAST_DOCUMENTS)
-        .orderBy((F.abs(F.col("toxic") - expected) / F.sqrt(expected + 1)).desc(), "word")
+        .where((F.col("n") >= LEAST_DOCUMENTS) & (evidence >= LEAST_EVIDENCE))
+        .orderBy(evidence.desc(), "word")
         .limit(VOCABULARY).select("word").collect()
     )
     names = [w for g in IDENTITIES for w in g]
