@@ -4,7 +4,7 @@
 third of all rows, sends that whole set to one task. The helpers here number rows the way a
 sort-based rank would, but spread the work: rows are range-partitioned on (group, order), each
 partition is sorted locally, and every row learns its position from a small table of per-partition
-counts, broadcast to the tasks.
+counts.
 
 The partitioned, position-tagged rows are written once to the shared checkpoint folder and read
 back before the counts are taken: the range partitioner picks its bounds from a sample, so two
@@ -111,8 +111,9 @@ def rank_within(
     ]
     if size_col:
         offset_cols.append(F.sum(_CNT).over(Window.partitionBy(*group_cols)).alias(_SIZE))
-    # At most partitions + groups - 1 rows (see the module notes).
-    offsets = F.broadcast(counts.select(*offset_cols))
+    # At most partitions + groups - 1 rows (see the module notes). Stored, so that Spark knows its
+    # size and sends it to every task only if it is small.
+    offsets = stage_table(counts.select(*offset_cols), "rank-offsets")
 
     cond = tagged[_PID] == offsets["__rw_opid"]
     for i, g in enumerate(group_cols):

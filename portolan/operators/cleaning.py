@@ -51,6 +51,19 @@ def clean_arrivals(arrivals: DataFrame) -> DataFrame:
     return kept.where(any_present(kept.columns))
 
 
+def clean_arrival_columns(arrivals: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of the rows that :func:`clean_arrivals` keeps, without reading the others.
+
+    A row with a record number is never empty, so only ``cicid`` and ``columns`` are read for it. The
+    few rows without one are looked at in full by a second scan, whose filter lets Parquet skip every
+    row group that has no NULL in ``cicid``.
+    """
+    kept = arrivals.drop(*ARRIVAL_SPARSE_COLUMNS)
+    others = [c for c in kept.columns if c != "cicid"]
+    numbered = kept.where(kept["cicid"].isNotNull()).select(*columns)
+    return numbered.unionAll(kept.where(kept["cicid"].isNull() & any_present(others)).select(*columns))
+
+
 def clean_temperatures(readings: DataFrame) -> DataFrame:
     """Drop readings without a temperature, then keep one per (dt, City, Country): the lowest
     temperature, then lowest uncertainty, latitude and longitude text, NULLs last."""

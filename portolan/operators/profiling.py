@@ -103,7 +103,8 @@ def profile_categorical(df: DataFrame, columns: Sequence[str] | None = None) ->
     )
     values = _long(
         df.select(*[_present(df, c).alias(f"v__{c}") for c in columns]).select(
-            *[F.col(f"v__{c}").cast("string").alias(f"v__{c}") for c in columns]
+            # adding 0.0 turns -0.0 into the equal 0.0
+            *[(F.col(f"v__{c}") + 0.0 if df.schema[c].dataType.typeName() in ("double", "float") else F.col(f"v__{c}")).cast("string").alias(f"v__{c}") for c in columns]
         ),
         [],
         ["v"],

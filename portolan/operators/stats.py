@@ -8,15 +8,9 @@ group holding a third of the rows. :func:`exact_quantiles` never does either:
    after partial aggregation, and the remaining (group, value) keys are unique;
 2. those pairs are ranked by :func:`portolan.functions.ids.rank_within` with their counts as
    weights: a range-partitioned sort, so a large group spreads evenly over many tasks, with ranks
-   completed from a broadcast table of per-partition totals;
+   completed from a small table of per-partition totals;
 3. only the values whose rank interval holds a needed order statistic are kept and interpolated.
 
-Groups with at most ``in_memory_limit`` distinct values (checked with one small aggregate over the
-counts) skip the ranking: their counts go straight into Spark's exact ``percentile`` with the
-counts as frequencies, one aggregate whose buffer per group is bounded by that limit. Only wider
-groups are ranked, and the two results are unioned. Stay
-lengths, for example, take only a few thousand distinct values however many arrivals there are.
-
 ``percentile_approx`` remains the cheaper choice when a bounded rank error is acceptable.
 """
 
@@ -29,11 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portolan.functions.ids import rank_within
-from portolan.sources.sinks import stage_table
-
-# Most distinct values per group that Spark's exact percentile aggregate may hold in one buffer
-# (about 64 MB); wider groups are ranked by the range-partitioned sort instead.
-IN_MEMORY_LIMIT = 1_000_000
 
 
 def exact_quantiles(
@@ -42,7 +31,6 @@ def exact_quantiles(
     value_col: str,
     probs: Mapping[str, float],
     num_partitions: int | None = None,
-    in_memory_limit: int = IN_MEMORY_LIMIT,
 ) -> DataFrame:
     """Per group (NULL group values equal): for each ``name -> p`` in ``probs``, the percentile
     by linear interpolation between order statistics at position p * (n - 1), over the group's
@@ -52,50 +40,9 @@ def exact_quantiles(
     v = F.col(value_col)
     values = df.where(v.isNotNull() & ~F.isnan(v)).select(*group_cols, v.cast("double").alias("__v"))
 
-    # 1. One row per distinct (group, value) with its multiplicity, stored once: the size check
-    #    and whichever path follows both read it instead of rescanning the input.
-    counted = stage_table(
-        values.groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__c")), "value-counts"
-    )
-
-    if not group_cols:
-        widest = counted.count()
-        if widest <= in_memory_limit:
-            return _in_memory(counted, group_cols, probs)
-        return _ranked(counted, group_cols, probs, num_partitions)
-
-    # Groups within the limit go through the in-memory aggregate; only wider ones are ranked.
-    widths = counted.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__d"))
-    wide = widths.where(F.col("__d") > in_memory_limit).select(
-        *[F.col(g).alias(f"__w_{g}") for g in group_cols]
-    )
-    if wide.limit(1).count() == 0:
-        return _in_memory(counted, group_cols, probs)
-    on = reduce(lambda a, b: a & b, [counted[g].eqNullSafe(wide[f"__w_{g}"]) for g in group_cols])
-    narrow_part = counted.join(wide, on, "left_anti")
-    wide_part = counted.join(wide, on, "left_semi")
-    return _in_memory(narrow_part, group_cols, probs).unionByName(
-        _ranked(wide_part, group_cols, probs, num_partitions)
-    )
-
-
-def _in_memory(
-    counted: DataFrame, group_cols: Sequence[str], probs: Mapping[str, float]
-) -> DataFrame:
-    """Spark's exact percentile over (value, count) rows, the counts as frequencies."""
-    names = list(probs)
-    exact = F.percentile("__v", [float(probs[n]) for n in names], F.col("__c"))
-    per_group = counted.groupBy(*group_cols).agg(exact.alias("__q"))
-    return per_group.select(*group_cols, *[F.col("__q")[i].alias(n) for i, n in enumerate(names)])
-
+    # 1. One row per distinct (group, value) with its multiplicity.
+    counted = values.groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__c"))
 
-def _ranked(
-    counted: DataFrame,
-    group_cols: Sequence[str],
-    probs: Mapping[str, float],
-    num_partitions: int | None,
-) -> DataFrame:
-    """Percentiles from weighted ranks of (value, count) rows over a range-partitioned sort."""
     # 2. Rank interval [start, end] (0-based) of each distinct value inside its group.
     ranked = rank_within(
         counted,
@@ -126,7 +73,7 @@ def _ranked(
         x = (F.col("__n") - 1) * F.lit(float(p))
         lo, hi = F.col(f"__lo_{name}"), F.col(f"__hi_{name}")
         frac = x - F.floor(x)
-        out.append(F.when(frac == 0, lo).otherwise(lo + frac * (hi - lo)).alias(name))
+        out.append(F.when((frac == 0) | (lo == hi), lo).otherwise(lo + frac * (hi - lo)).alias(name))
     return picked.select(*out)
 
 

@@ -51,7 +51,7 @@ def stays(cleaned: DataFrame) -> DataFrame:
 def arrivals_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals per calendar year and month of the decoded arrival date (NULL date one group)."""
     d = sas_date("arrdate")
-    return cleaned_arrivals(spark, data_dir).groupBy(
+    return cleaned_arrivals(spark, data_dir, "arrdate").groupBy(
         F.year(d).alias("arrival_year"), F.month(d).alias("arrival_month")
     ).agg(_count())
 
@@ -59,7 +59,7 @@ def arrivals_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrivals_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals per calendar year and ISO week of the arrival date."""
     d = sas_date("arrdate")
-    return cleaned_arrivals(spark, data_dir).groupBy(
+    return cleaned_arrivals(spark, data_dir, "arrdate").groupBy(
         F.year(d).alias("arrival_year"), F.weekofyear(d).alias("arrival_week")
     ).agg(_count())
 
@@ -67,14 +67,14 @@ def arrivals_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrivals_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals per weekday of the arrival date, Sunday = 1 to Saturday = 7."""
     d = sas_date("arrdate")
-    return cleaned_arrivals(spark, data_dir).groupBy(F.dayofweek(d).alias("arrival_weekday")).agg(
+    return cleaned_arrivals(spark, data_dir, "arrdate").groupBy(F.dayofweek(d).alias("arrival_weekday")).agg(
         _count()
     )
 
 
 def arrivals_by_residence_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals per residence code with its listed name(s)."""
-    counts = cleaned_arrivals(spark, data_dir).groupBy("i94res").agg(_count())
+    counts = cleaned_arrivals(spark, data_dir, "i94res").groupBy("i94res").agg(_count())
     names = _names_per_code(read_raw(spark, data_dir, "residence_codes"))
     joined = counts.join(names, counts["i94res"] == names["__code"], "left")
     return joined.select("i94res", "names", "arrivals")
@@ -82,23 +82,22 @@ def arrivals_by_residence_country(spark: SparkSession, data_dir: str) -> DataFra
 
 def arrivals_by_port_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals and distinct admission numbers per admission port and monthly batch."""
-    return cleaned_arrivals(spark, data_dir).groupBy("i94port", "i94mon").agg(
+    return cleaned_arrivals(spark, data_dir, "i94port", "i94mon", "admnum").groupBy("i94port", "i94mon").agg(
         _count(), F.count_distinct("admnum").alias("travellers")
     )
 
 
 def arrivals_by_visa_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals and their share per visa category, admission class and travel mode."""
-    cleaned = cleaned_arrivals(spark, data_dir)
-    total = cleaned.agg(F.count(F.lit(1))).scalar()
+    cleaned = cleaned_arrivals(spark, data_dir, "i94visa", "visatype", "i94mode")
     counts = cleaned.groupBy("i94visa", "visatype", "i94mode").agg(_count())
-    return counts.withColumn("share", F.col("arrivals") / total)
+    return counts.withColumn("share", F.col("arrivals") / counts.agg(F.sum("arrivals")).scalar())
 
 
 def arrivals_country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned arrival with the listed name(s) of its residence code; a code with two names
     gives two rows, an unlisted or NULL code one row with a NULL name."""
-    cleaned = cleaned_arrivals(spark, data_dir).select("cicid", "i94res")
+    cleaned = cleaned_arrivals(spark, data_dir, "cicid", "i94res").select("cicid", "i94res")
     codes = read_raw(spark, data_dir, "residence_codes").select(
         F.col("code").cast("double").alias("__code"), F.col("Name").alias("country_name")
     )
@@ -112,7 +111,7 @@ def late_filed_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     d = sas_date("arrdate")
     arrived = F.year(d) * 12 + F.month(d)
     filed = F.col("i94yr") * 12 + F.col("i94mon")
-    return cleaned_arrivals(spark, data_dir).groupBy("i94yr", "i94mon").agg(
+    return cleaned_arrivals(spark, data_dir, "i94yr", "i94mon", "arrdate").groupBy("i94yr", "i94mon").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(d.isNotNull() & (arrived < filed)).alias("late"),
         F.count_if(d.isNotNull() & (arrived > filed)).alias("early"),
@@ -125,7 +124,7 @@ def date_consistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     arr, dep = F.col("arrdate"), F.col("depdate")
     missing = arr.isNull() | F.isnan(arr)
     out_of_range = ~missing & ((arr < MIN_DAY_OFFSET) | (arr > MAX_DAY_OFFSET))
-    return cleaned_arrivals(spark, data_dir).agg(
+    return cleaned_arrivals(spark, data_dir, "arrdate", "depdate").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(missing).alias("null_arrdate"),
         F.count_if(arr == 0).alias("zero_arrdate"),
@@ -140,7 +139,7 @@ def date_consistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_ports_per_country(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Each residence code's ``k`` busiest admission ports (ties to the smaller port text)."""
     counts = (
-        cleaned_arrivals(spark, data_dir)
+        cleaned_arrivals(spark, data_dir, "i94res", "i94port")
         .where(F.col("i94res").isNotNull() & F.col("i94port").isNotNull())
         .groupBy("i94res", "i94port")
         .agg(_count())
@@ -153,7 +152,7 @@ def top_ports_per_country(spark: SparkSession, data_dir: str, k: int = 3) -> Dat
 
 def stay_length_by_visa_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per admission class: number of stays, mean, exact median and longest stay in days."""
-    s = stays(cleaned_arrivals(spark, data_dir))
+    s = stays(cleaned_arrivals(spark, data_dir, "visatype", "arrdate", "depdate"))
     basic = s.groupBy("visatype").agg(
         F.count(F.lit(1)).alias("stays"),
         F.avg("stay_days").alias("mean_days"),
@@ -166,7 +165,7 @@ def stay_length_by_visa_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stay_length_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per residence code: exact number of stays and sketch-based 50/90/99% stay lengths."""
-    s = stays(cleaned_arrivals(spark, data_dir)).where(F.col("i94res").isNotNull())
+    s = stays(cleaned_arrivals(spark, data_dir, "i94res", "arrdate", "depdate")).where(F.col("i94res").isNotNull())
     q = F.percentile_approx("stay_days", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     per_code = s.groupBy("i94res").agg(F.count(F.lit(1)).alias("stays"), q.alias("__q"))
     return per_code.select(
@@ -184,7 +183,7 @@ def arrivals_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     band = F.when(
         age.isNotNull() & ~F.isnan(age) & (age >= 0), (F.floor(age / 10) * 10).cast("int")
     )
-    return cleaned_arrivals(spark, data_dir).groupBy(band.alias("age_band"), "gender").agg(_count())
+    return cleaned_arrivals(spark, data_dir, "i94bir", "gender").groupBy(band.alias("age_band"), "gender").agg(_count())
 
 
 def admission_sketches(cleaned: DataFrame, keys: list[str]) -> DataFrame:
@@ -202,7 +201,7 @@ def distinct_admissions_by_port_approx(spark: SparkSession, data_dir: str) -> Da
     from a HyperLogLog sketch. Memory per port is bounded (small ports keep a short exact list of
     hashes, large ones a fixed register array), so a port holding a tenth of all records costs
     no more state than any other."""
-    sketches = admission_sketches(cleaned_arrivals(spark, data_dir), ["i94port"])
+    sketches = admission_sketches(cleaned_arrivals(spark, data_dir, "i94port", "admnum"), ["i94port"])
     return sketches.select(
         "i94port", "rows", F.hll_sketch_estimate("__sketch").alias("admissions")
     )
@@ -217,7 +216,7 @@ def country_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count_distinct("Name").alias("names"))
         .where(F.col("names") >= 2)
     )
-    counts = cleaned_arrivals(spark, data_dir).groupBy("i94res").agg(_count())
+    counts = cleaned_arrivals(spark, data_dir, "i94res").groupBy("i94res").agg(_count())
     joined = conflicts.join(counts, F.col("code").cast("double") == F.col("i94res"), "left")
     return joined.select("code", "names", F.coalesce("arrivals", F.lit(0)).alias("arrivals"))
 
@@ -229,7 +228,7 @@ def overstays_by_visa_type(spark: SparkSession, data_dir: str) -> DataFrame:
     permitted = F.try_to_date(F.col("dtaddto"), "MMddyyyy")
     departed = sas_date("depdate")
     limited = permitted.isNotNull()
-    per_class = cleaned_arrivals(spark, data_dir).groupBy("visatype").agg(
+    per_class = cleaned_arrivals(spark, data_dir, "visatype", "dtaddto", "depdate").groupBy("visatype").agg(
         F.count(F.lit(1)).alias("arrivals"),
         F.count_if(limited).alias("with_limit"),
         F.count_if(limited & departed.isNotNull() & (departed > permitted)).alias("departed_late"),
@@ -243,7 +242,7 @@ def overstays_by_visa_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrivals_by_airline_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals and distinct flight numbers per carrier (as stored, NULL a group) and monthly
     batch."""
-    return cleaned_arrivals(spark, data_dir).groupBy("airline", "i94mon").agg(
+    return cleaned_arrivals(spark, data_dir, "airline", "i94mon", "fltno").groupBy("airline", "i94mon").agg(
         _count(), F.count_distinct("fltno").alias("flights")
     )
 
@@ -251,7 +250,7 @@ def arrivals_by_airline_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def citizenship_residence_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per residence code: arrivals, those whose citizenship code differs from it, and the most
     frequent such citizenship code (ties to the smaller code) with its arrivals."""
-    cleaned = cleaned_arrivals(spark, data_dir).where(F.col("i94res").isNotNull())
+    cleaned = cleaned_arrivals(spark, data_dir, "i94res", "i94cit").where(F.col("i94res").isNotNull())
     pairs = cleaned.groupBy("i94res", "i94cit").agg(_count())
     other = F.col("i94cit").isNotNull() & (F.col("i94cit") != F.col("i94res"))
     top = F.min(F.when(other, F.struct((-F.col("arrivals")).alias("neg"), F.col("i94cit").alias("cit"))))
@@ -273,7 +272,7 @@ def stay_length_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per admission port (as stored, NULL a group): number of stays, mean, exact median and 90th
     percentile of the stay in days. The busiest port holds a tenth of all stays; the exact
     percentiles never gather it into one task."""
-    s = stays(cleaned_arrivals(spark, data_dir))
+    s = stays(cleaned_arrivals(spark, data_dir, "i94port", "arrdate", "depdate"))
     basic = s.groupBy("i94port").agg(
         F.count(F.lit(1)).alias("stays"), F.avg("stay_days").alias("mean_days")
     )

@@ -118,30 +118,16 @@ def climate_correlation_table(
     between the code's temperature and its arrivals: one row overall, or per destination state."""
     temps = code_temperatures(residence_codes, clean_readings)
     keys = ["i94addr"] if by_state else []
-    arrivals = cleaned.where(F.col("i94res").isNotNull())
-    if by_state:
-        arrivals = arrivals.where(F.col("i94addr").isNotNull())
-    per_code = _with_temperature(_arrivals_per_code(arrivals, *keys), temps).where(
-        F.col("temperature").isNotNull()
-    )
+    per_code = _with_temperature(_arrivals_per_code(cleaned, *keys), temps)
+    # Codes without a temperature count nowhere, but their states still get a row.
+    known = F.col("i94res").isNotNull() & F.col("temperature").isNotNull()
     stats = [
-        F.count(F.lit(1)).alias("countries"),
-        pearson("temperature", F.col("arrivals").cast("double")).alias("correlation"),
+        F.count_if(known).alias("countries"),
+        pearson(F.when(known, F.col("temperature")), F.when(known, F.col("arrivals").cast("double"))).alias("correlation"),
     ]
     if not by_state:
         return per_code.agg(*stats)
-    # Every destination state gets a row, also one whose arrivals all come from codes without a
-    # temperature (no countries, no correlation).
-    per_state = per_code.groupBy(F.col("i94addr").alias("__state")).agg(*stats)
-    states = (
-        cleaned.where(F.col("i94addr").isNotNull())
-        .select(F.col("i94addr").alias("state_code"))
-        .distinct()
-    )
-    joined = states.join(per_state, F.col("state_code") == F.col("__state"), "left")
-    return joined.select(
-        "state_code", F.coalesce("countries", F.lit(0)).alias("countries"), "correlation"
-    )
+    return per_code.where(F.col("i94addr").isNotNull()).groupBy(F.col("i94addr").alias("state_code")).agg(*stats)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -151,7 +137,7 @@ def climate_correlation_table(
 def arrivals_by_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do more travellers come from cold, temperate or warm countries?"""
     return climate_bands(
-        cleaned_arrivals(spark, data_dir),
+        cleaned_arrivals(spark, data_dir, "i94res"),
         read_raw(spark, data_dir, "residence_codes"),
         cleaned_readings(spark, data_dir),
     )
@@ -161,7 +147,7 @@ def arrivals_by_climate_normalized(spark: SparkSession, data_dir: str) -> DataFr
     """The climate bands with country names matched after trimming and upper-casing, so names
     spelled differently in the code list and in the readings still meet."""
     return climate_bands(
-        cleaned_arrivals(spark, data_dir),
+        cleaned_arrivals(spark, data_dir, "i94res"),
         read_raw(spark, data_dir, "residence_codes"),
         cleaned_readings(spark, data_dir),
         normalize=True,
@@ -171,7 +157,7 @@ def arrivals_by_climate_normalized(spark: SparkSession, data_dir: str) -> DataFr
 def climate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation across residence countries between mean temperature and arrivals."""
     return climate_correlation_table(
-        cleaned_arrivals(spark, data_dir),
+        cleaned_arrivals(spark, data_dir, "i94res"),
         read_raw(spark, data_dir, "residence_codes"),
         cleaned_readings(spark, data_dir),
     )
@@ -180,7 +166,7 @@ def climate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def climate_correlation_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same correlation per destination state."""
     return climate_correlation_table(
-        cleaned_arrivals(spark, data_dir),
+        cleaned_arrivals(spark, data_dir, "i94res", "i94addr"),
         read_raw(spark, data_dir, "residence_codes"),
         cleaned_readings(spark, data_dir),
         by_state=True,
@@ -252,5 +238,5 @@ def climate_band_by_visa_category(spark: SparkSession, data_dir: str) -> DataFra
         read_raw(spark, data_dir, "residence_codes"), cleaned_readings(spark, data_dir)
     )
     return spark.sql(
-        CLIMATE_BAND_BY_VISA_CATEGORY, arrivals=cleaned_arrivals(spark, data_dir), temperatures=temps
+        CLIMATE_BAND_BY_VISA_CATEGORY, arrivals=cleaned_arrivals(spark, data_dir, "i94res", "i94visa"), temperatures=temps
     )

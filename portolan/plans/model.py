@@ -110,8 +110,10 @@ def build_visa_type(cleaned_arrivals: DataFrame) -> DataFrame:
 # Inputs shared by the jobs below
 
 
-def cleaned_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.clean_arrivals(read_raw(spark, data_dir, "arrivals"))
+def cleaned_arrivals(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Cleaned arrivals; with ``columns`` only those, and only those are read."""
+    raw = read_raw(spark, data_dir, "arrivals")
+    return ops.clean_arrival_columns(raw, columns) if columns else ops.clean_arrivals(raw)
 
 
 def cleaned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +121,7 @@ def cleaned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_dimension(spark: SparkSession, data_dir: str, normalize: bool = False) -> DataFrame:
-    seen = cleaned_arrivals(spark, data_dir).select(F.col("i94res").alias("country_code"))
+    seen = cleaned_arrivals(spark, data_dir, "i94res").select(F.col("i94res").alias("country_code"))
     codes = read_raw(spark, data_dir, "residence_codes")
     return build_country(seen, codes, cleaned_readings(spark, data_dir), normalize)
 
@@ -136,7 +138,7 @@ def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arrival calendar dimension."""
-    return build_calendar(fact_table(spark, data_dir))
+    return build_calendar(cleaned_arrivals(spark, data_dir, "arrdate").select(sas_date("arrdate").alias("arrdate")))
 
 
 def demographics_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +163,7 @@ def dim_country_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_visa_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visa-type dimension with arrivals per class."""
-    return build_visa_type(cleaned_arrivals(spark, data_dir))
+    return build_visa_type(cleaned_arrivals(spark, data_dir, "visatype"))
 
 
 def arrival_dates_decoded(spark: SparkSession, data_dir: str) -> DataFrame:

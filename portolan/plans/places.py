@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.operators import cleaning as ops
+from portolan.operators.stats import pearson
 from portolan.plans.model import cleaned_arrivals
 from portolan.sources.tables import read_raw
 
@@ -57,7 +58,7 @@ def state_population(demographics: DataFrame) -> DataFrame:
 def arrivals_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals per destination state beside the population and foreign-born population of the
     state's listed cities (NULL when none is listed)."""
-    arrivals = cleaned_arrivals(spark, data_dir).groupBy(F.col("i94addr").alias("state_code")).agg(
+    arrivals = cleaned_arrivals(spark, data_dir, "i94addr").groupBy(F.col("i94addr").alias("state_code")).agg(
         F.count(F.lit(1)).alias("arrivals")
     )
     dem = ops.drop_missing(read_raw(spark, data_dir, "city_demographics"), ops.DEMOGRAPHICS_REQUIRED)
@@ -71,7 +72,7 @@ def arrivals_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Destination states of arrivals that no demographics row lists, with their arrivals."""
     arrivals = (
-        cleaned_arrivals(spark, data_dir)
+        cleaned_arrivals(spark, data_dir, "i94addr")
         .where(F.col("i94addr").isNotNull())
         .groupBy(F.col("i94addr").alias("state_code"))
         .agg(F.count(F.lit(1)).alias("arrivals"))
@@ -90,6 +91,19 @@ def state_demographics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_population(dem)
 
 
+def state_demographics_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do arrivals go to populous, foreign-born or young states? Pearson correlation across states
+    between their arrivals and each demographic measure."""
+    arrivals = cleaned_arrivals(spark, data_dir, "i94addr").groupBy("i94addr").agg(F.count(F.lit(1)).cast("double").alias("arrivals"))
+    states = state_demographics_summary(spark, data_dir).join(arrivals, F.col("state_code") == F.col("i94addr"))
+    rows = []
+    for measure in ("population", "foreign_share", "median_age"):
+        x = F.col(measure).cast("double")
+        correlation = pearson(x, F.when(x.isNotNull(), F.col("arrivals")))
+        rows.append(F.struct(F.lit(measure).alias("measure"), F.count(x).alias("states"), correlation.alias("correlation")))
+    return states.agg(F.array(*rows).alias("rows")).select(F.explode("rows").alias("row")).select("row.*")
+
+
 def state_race_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """People per race and state, with each race's share of the state's total."""
     dem = ops.clean_demographics(read_raw(spark, data_dir, "city_demographics"))

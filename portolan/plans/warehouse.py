@@ -165,16 +165,16 @@ def reload_month(
     fact (built from one month they would lose the other months' rows).
 
     ``arrivals`` are raw records holding the batch; only rows of (``year``, ``month``) are written.
-    Raises if the reloaded month is empty afterwards. Returns the stored fact.
+    Raises before anything is written if there are none. Returns the stored fact.
     """
     batch = model.build_fact(ops.clean_arrivals(arrivals)).where(
         (F.col("i94yr") == year) & (F.col("i94mon") == month)
     )
+    if batch.isEmpty():
+        raise ValueError(f"no arrivals for {year}-{month:02d}: the stored month is left as it is")
     partitions = schemas.FACT_PARTITIONS
     replace_partitions(with_int_partitions(batch, partitions), fact_path, partitions)
     stored = read_parquet(spark, fact_path, PARTITIONED_FACT)
-    reloaded = stored.where((F.col("i94yr") == year) & (F.col("i94mon") == month))
-    require_passed(check_non_empty({f"immigration_fact {year}-{month:02d}": reloaded}))
     write_dimensions_from_fact(spark, stored, readings, residence_codes, dims_dir)
     return stored
 
@@ -189,7 +189,7 @@ def register_star_views(spark: SparkSession, output_dir: str) -> list[str]:
 
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a CSV folder with a header and return the export read back under the same
-    schema (NULLs, blanks and the text ``NA`` survive the round trip)."""
+    schema."""
     write_csv(df, path)
     return read_csv(df.sparkSession, path, df.schema)
 

@@ -8,11 +8,19 @@ quoted numbers no longer matter and no inference pass is needed.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
-from portolan.sources.schemas import AIRPORT_CODES, CITY_DEMOGRAPHICS, CITY_TEMPERATURES
+from portolan.sources.schemas import AIRPORT_CODES, ARRIVALS, CITY_DEMOGRAPHICS, CITY_TEMPERATURES, RESIDENCE_CODES
+
+
+# What the CSV parser puts in place of an empty field: a noncharacter, which no text holds.
+NO_VALUE = "\uffff"
+# Rows per written CSV file, since each file is read back by one task.
+ROWS_PER_FILE = 1_000_000
 
 
 def read_csv(
@@ -21,15 +29,13 @@ def read_csv(
     schema: StructType,
     sep: str = ",",
     validate_header: bool = True,
-    multi_line: bool = False,
 ) -> DataFrame:
     """Read delimited text with a header line under ``schema``.
 
-    Empty fields become NULL, and so does quoted empty text (Spark's CSV reader cannot tell the
-    two apart while empty fields mean NULL); the text ``NA`` stays text.
-    ``validate_header`` makes every file's header name the schema's columns, in order.
-    ``multi_line`` allows quoted values spanning lines, at the cost of one task per file. Quotes
-    inside quoted values are doubled, as in RFC 4180.
+    Empty fields become NULL, quoted empty text and the text ``NA`` stay text, and quoted values may
+    hold line breaks. Because of those a file is read by one task, so large inputs should come as
+    many files. ``validate_header`` makes every file's header name the schema's columns, in order.
+    Quotes inside quoted values are doubled, as in RFC 4180.
     """
     return (
         spark.read.schema(schema)
@@ -39,7 +45,10 @@ def read_csv(
         .option("escape", '"')
         .option("enforceSchema", not validate_header)
         .option("encoding", "UTF-8")
-        .option("multiLine", multi_line)
+        .option("multiLine", True)
+        .option("lineSep", "\n")
+        .option("nullValue", NO_VALUE)
+        .option("emptyValue", "")
         .csv(path)
     )
 
@@ -48,7 +57,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     """Replace ``path`` with a CSV folder, one header line per file.
 
     Leading and trailing blanks are kept (Spark trims them on write by default). NULL is written
-    as an empty field and empty text as ``""``; :func:`read_csv` reads both back as NULL.
+    as an empty field and empty text as ``""``, which :func:`read_csv` tells apart.
     Quotes inside values are doubled, as in RFC 4180.
     """
     (
@@ -59,6 +68,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .option("encoding", "UTF-8")
         .csv(path)
     )
@@ -69,6 +79,16 @@ def read_temperatures_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, CITY_TEMPERATURES, sep=",")
 
 
+def read_arrivals_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Arrival records from comma-separated text with a header."""
+    return read_csv(spark, path, ARRIVALS)
+
+
+def read_residence_codes_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Residence codes and their names from comma-separated text with a header."""
+    return read_csv(spark, path, RESIDENCE_CODES)
+
+
 def demographics_header_name(column: str) -> str:
     """Header of a demographics column in the source files: blanks where the table has ``_``,
     and a hyphen in ``Foreign-born``."""
@@ -88,6 +108,18 @@ def read_demographics_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.toDF(*CITY_DEMOGRAPHICS.names)
 
 
+def read_source_files(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+    """The five raw tables from their source files, given the path of each by table name."""
+    readers = {
+        "arrivals": read_arrivals_csv,
+        "city_temperatures": read_temperatures_csv,
+        "city_demographics": read_demographics_csv,
+        "airport_codes": read_airports_json,
+        "residence_codes": read_residence_codes_csv,
+    }
+    return {name: read(spark, paths[name]) for name, read in readers.items()}
+
+
 _JSON_MAP = MapType(StringType(), StringType())
 
 

@@ -123,7 +123,9 @@ def start_distinct_arrivals(
     map-side reduction, so a record delivered many times would send every copy to one task.
     ``pre_deduplicate`` first drops copies inside each Arrow batch of each task."""
     stream = read_arrival_stream(spark, source, max_files_per_trigger)
-    present = stream.where(any_present(stream.columns))
+    # adding 0.0 turns -0.0 into the equal 0.0, which the comparisons below would tell apart
+    doubles = {f.name: F.col(f.name) + 0.0 for f in ARRIVALS.fields if f.dataType.typeName() == "double"}
+    present = stream.where(any_present(stream.columns)).withColumns(doubles)
     if pre_deduplicate:
         present = present.mapInArrow(_batch_copies_dropper(), present.schema)
     distinct = present.dropDuplicates(stream.columns)
@@ -137,7 +139,9 @@ def start_distinct_arrivals(
 
 
 def run_to_end(query: StreamingQuery, timeout_seconds: int | None = None) -> None:
-    """Wait for an available-now query to finish, re-raising its failure if it had one."""
-    query.awaitTermination(timeout_seconds)
+    """Wait for an available-now query to finish, re-raising its failure if it had one. Raises
+    TimeoutError if it still runs after ``timeout_seconds``."""
+    if query.awaitTermination(timeout_seconds) is False:
+        raise TimeoutError(f"the stream has not finished after {timeout_seconds} seconds")
     if query.exception() is not None:
         raise query.exception()

@@ -27,7 +27,10 @@ from portolan.operators import (
     profile_numeric,
     sparse_columns,
 )
+from helpers import data_dir
+from portolan.operators.cleaning import clean_arrival_columns
 from portolan.sources.schemas import AIRPORT_CODES, ARRIVALS, CITY_DEMOGRAPHICS, CITY_TEMPERATURES
+from portolan.sources.tables import read_raw
 
 NAN = float("nan")
 
@@ -146,23 +149,41 @@ def test_exact_quantiles_match_numpy_with_hot_groups_ties_and_nan(spark):
     probs = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p99": 0.99}
     pdf = pd.DataFrame(rows, columns=["g", "v"]).dropna(subset=["v"])
     pdf["gk"] = pdf["g"].fillna("<null>")
-    # Through the in-memory aggregate, the range-partitioned ranking, and a mix of the two (the
-    # hot and NULL groups exceed 100 distinct values, the others do not).
-    for limit in (10**6, 0, 100):
-        got = exact_quantiles(df, ["g"], "v", probs, num_partitions=6, in_memory_limit=limit)
-        got = {r["g"]: r for r in got.collect()}
-        for gk, part in pdf.groupby("gk"):
-            key = None if gk == "<null>" else gk
-            for name, p in probs.items():
-                want = float(np.percentile(part["v"].to_numpy(), p * 100, method="linear"))
-                assert math.isclose(got[key][name], want, rel_tol=1e-9, abs_tol=1e-9), (gk, name, limit)
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, num_partitions=6).collect()}
+    for gk, part in pdf.groupby("gk"):
+        key = None if gk == "<null>" else gk
+        for name, p in probs.items():
+            want = float(np.percentile(part["v"].to_numpy(), p * 100, method="linear"))
+            assert math.isclose(got[key][name], want, rel_tol=1e-9, abs_tol=1e-9), (gk, name)
 
 
 def test_exact_quantiles_without_groups(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,), (NAN,)], "v double")
-    for limit in (10**6, 0):
-        got = exact_quantiles(df, [], "v", {"q1": 0.25, "q2": 0.5, "q3": 0.75}, in_memory_limit=limit).first()
-        assert (got["q1"], got["q2"], got["q3"]) == (1.75, 2.5, 4.75)
+    got = exact_quantiles(df, [], "v", {"q1": 0.25, "q2": 0.5, "q3": 0.75}).first()
+    assert (got["q1"], got["q2"], got["q3"]) == (1.75, 2.5, 4.75)
+
+
+def test_exact_quantiles_of_many_small_groups_and_infinities(spark):
+    rows = [(i % 300, float(i)) for i in range(900)] + [(1000, 1.0), (1000, math.inf), (1000, math.inf)]
+    got = {r["g"]: (r["m"], r["u"]) for r in exact_quantiles(spark.createDataFrame(rows, "g int, v double"), ["g"], "v", {"m": 0.5, "u": 0.75}).collect()}
+    assert got.pop(1000) == (math.inf, math.inf)
+    assert got == {g: (g + 300.0, g + 450.0) for g in range(300)}
+
+
+def test_pruned_arrivals_equal_cleaned_ones(spark):
+    raw = read_raw(spark, data_dir("odd"), "arrivals")
+    pruned = clean_arrival_columns(raw, ["i94port", "arrdate"])
+    want = clean_arrivals(raw).select("i94port", "arrdate")
+    assert pruned.exceptAll(want).isEmpty() and want.exceptAll(pruned).isEmpty()
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    first_scan = plan[plan.index("ReadSchema") :].split("\n")[0]
+    assert all(c in first_scan for c in ("cicid", "i94port", "arrdate")) and "visatype" not in first_scan
+
+
+def test_minus_zero_is_no_value_of_its_own(spark):
+    df = spark.createDataFrame([(0.0,), (-0.0,), (1.0,)], "v double")
+    row = profile_categorical(df).first()
+    assert (row["distinct"], row["top"], row["freq"]) == (2, "0.0", 2)
 
 
 def test_pearson_is_null_for_constant_or_single_rows(spark):

@@ -29,9 +29,9 @@ def _tmp(name: str) -> str:
 
 
 def test_csv_round_trip_keeps_nulls_blanks_and_text(spark):
-    """Everything survives except empty text, which reads back as NULL like an empty field."""
     rows = [
         (dt.date(1850, 1, 1), -1.25, None, " Ålesund ", 'Say "hi", twice', "NA", ""),
+        (dt.date(2014, 8, 2), 2.0, None, "two\nlines", "a\r\nb; \\", "\r", '"'),
         (dt.date(2014, 8, 1), 1e-12, 0.5, "Zürich", "", "12.3N", None),
         (None, None, None, None, None, None, None),
     ]
@@ -39,8 +39,7 @@ def test_csv_round_trip_keeps_nulls_blanks_and_text(spark):
     path = _tmp("temps")
     write_csv(df, path)
     back = read_temperatures_csv(spark, path)
-    want = [tuple(None if v == "" else v for v in r) for r in rows]
-    assert sorted(map(tuple, back.collect()), key=repr) == sorted(want, key=repr)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
 
 
 def test_csv_header_is_validated(spark):
