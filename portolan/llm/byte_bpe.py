@@ -21,6 +21,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portolan.llm.batches import by_size, in_pieces
+
 #: White space as the tokenizer's pattern means it (Python's \s also takes U+001C to U+001F).
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: The split pattern: contractions, then words, numbers and symbols with the blank before them, then white space.
@@ -185,7 +187,7 @@ class Encoder:
     starts there, whatever stands around it. Equal stretches are encoded once.
     """
 
-    def __init__(self, pairs: PairRanks, remembered: int = 1_000_000) -> None:
+    def __init__(self, pairs: PairRanks, remembered: int = 300_000) -> None:
         self.pairs, self.remembered = pairs, remembered
         self.known: dict[str, bytes] = {}
         self.split = regex.compile(PATTERN)
@@ -200,6 +202,9 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
+        return [ids for some in by_size(texts) for ids in self._encode(some)]
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         cut = [self.stretches(t) for t in texts]
         if len(self.known) > self.remembered:
             self.known = {}
@@ -250,7 +255,7 @@ def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(PairRanks(*shared.value))
-        for batch in batches:
+        for batch in in_pieces(batches):
             ids = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
             offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             values = pa.array(np.concatenate([*ids, np.empty(0, np.int32)]), pa.int32())
@@ -269,7 +274,7 @@ def decode(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.array(shared.value, pa.large_binary())
-        for batch in batches:
+        for batch in in_pieces(batches):
             ids = batch.column(1)
             pieces = table.take(ids.flatten())
             sizes = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)

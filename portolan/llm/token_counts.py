@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from portolan.llm.batches import by_size
+
 #: Documents with more characters than this are encoded in chunks.
 HUGE = 65_536
 CHUNK = 16_384
@@ -96,6 +98,10 @@ class Counter:
         return self.tokenizer.encode(text, add_special_tokens=False).offsets
 
     def count(self, texts: list[str]) -> list[int]:
+        """Tokens of each text."""
+        return [n for some in by_size(texts) for n in self._count(some)]
+
+    def _count(self, texts: list[str]) -> list[int]:
         if len(self.known) > REMEMBERED:
             self.known = {}
         short = [t.split(" ") if len(t) <= HUGE else [] for t in texts]
