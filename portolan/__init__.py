@@ -5,7 +5,7 @@ Layout:
 
 * ``portolan.functions`` -- column expressions: arrival-date decoding, calendar parts, missing-value
   tests and distributed row numbering.
-* ``portolan.sources`` -- declared schemas, readers (Parquet, CSV, JSON, SAS) and writers.
+* ``portolan.sources`` -- declared schemas, readers (Parquet, CSV, JSON) and writers.
 * ``portolan.operators`` -- cleaning, deterministic deduplication, lookups, statistics, profiling
   and quality checks.
 * ``portolan.plans`` -- star-schema table builders, reports and the load pipelines.

@@ -34,13 +34,11 @@ def local_spark() -> SparkSession:
         .appName("portolan-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="portolan-tests-"))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
-    # Tests run on one machine: give jobs a scratch shared folder when none is configured.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="portolan-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     return session
 
