@@ -70,7 +70,7 @@ def dashboard(fact: DataFrame, country: DataFrame, demographics: DataFrame) -> D
         F.col("country_residence_code").alias("country_code"), "state_code", "i94visa",
     ).agg(F.count(F.lit(1)).alias("arrivals"))
     codes = country.groupBy(F.col("country_code").alias("__code")).agg(
-        F.nullif(F.array_join(F.array_sort(F.collect_set("country_name")), " | "), F.lit("")).alias("country_names"),
+        F.when(F.count("country_name") > 0, F.array_join(F.array_sort(F.collect_set("country_name")), " | ")).alias("country_names"),
         F.expr("avg(DISTINCT average_temperature)").alias("average_temperature"),
     )
     source_names = demographics.withColumnsRenamed({new: old for old, new in DEMOGRAPHICS_RENAMES.items()})
