@@ -21,13 +21,15 @@ from portolan.operators.quality import check_non_empty, require_passed, require_
 from portolan.plans import model
 from portolan.sources import schemas
 from portolan.sources.locations import new_location
+from portolan.sources.sas import read_sas
 from portolan.sources.sinks import (
+    empty_partition,
     read_parquet,
     replace_partitions,
     with_int_partitions,
     write_parquet,
 )
-from portolan.sources.tables import read_all_raw, read_raw
+from portolan.sources.tables import read_all_raw, read_raw, table_path
 from portolan.sources.text import read_csv, write_csv
 
 # Folder of each star table under the output location.
@@ -157,23 +159,26 @@ def reload_month(
     residence_codes: DataFrame,
     fact_path: str,
     dims_dir: str,
-    year: int,
     month: int,
 ) -> DataFrame:
     """Replace one monthly batch of a fact kept by (i94yr, i94mon), leaving every other month as
     it is, then rebuild the calendar and country dimensions in ``dims_dir`` from the whole stored
     fact (built from one month they would lose the other months' rows).
 
-    ``arrivals`` are raw records holding the batch; only rows of (``year``, ``month``) are written.
-    Raises before anything is written if there are none. Returns the stored fact.
+    ``arrivals`` are raw records holding the batch; only rows of ``month`` are written. They replace
+    all that is stored for the month, under any year or none. Raises before anything is written if
+    there are none. Returns the stored fact.
     """
-    batch = model.build_fact(ops.clean_arrivals(arrivals)).where(
-        (F.col("i94yr") == year) & (F.col("i94mon") == month)
-    )
+    batch = model.build_fact(ops.clean_arrivals(arrivals)).where(F.col("i94mon") == month)
     if batch.isEmpty():
-        raise ValueError(f"no arrivals for {year}-{month:02d}: the stored month is left as it is")
+        raise ValueError(f"no arrivals for month {month}: the stored month is left as it is")
     partitions = schemas.FACT_PARTITIONS
-    replace_partitions(with_int_partitions(batch, partitions), fact_path, partitions)
+    batch = with_int_partitions(batch, partitions)
+    replace_partitions(batch, fact_path, partitions)
+    stored = read_parquet(spark, fact_path, PARTITIONED_FACT)
+    years = stored.where(F.col("i94mon") == month).select("i94yr").distinct()
+    for row in years.exceptAll(batch.select("i94yr").distinct()).collect():
+        empty_partition(batch, fact_path, {"i94yr": row.i94yr, "i94mon": month})
     stored = read_parquet(spark, fact_path, PARTITIONED_FACT)
     write_dimensions_from_fact(spark, stored, readings, residence_codes, dims_dir)
     return stored
@@ -226,6 +231,11 @@ def airports_load(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return load_airports(spark, read_raw(spark, data_dir, "airport_codes"), output_dir)
 
 
+def arrivals_sas_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all monthly arrival files, decoded from SAS7BDAT."""
+    return read_sas(spark.read.parquet(table_path(data_dir, "arrival_files")), schemas.ARRIVALS)
+
+
 def arrivals_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export cleaned arrival records as CSV with a header and return the export read back."""
     output_dir = output_dir or new_location(spark, "arrivals-csv")

@@ -7,7 +7,8 @@ next ``overwrite`` replaces the table wholesale. Nothing is ever appended by a r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,13 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     )
 
 
+def empty_partition(table: DataFrame, path: str, partition: Mapping[str, int | None]) -> None:
+    """Leave no rows in one stored partition of the table at ``path``, which has the columns of
+    ``table``."""
+    names = [f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in partition.items()]
+    table.drop(*partition).limit(0).write.mode("overwrite").parquet(posixpath.join(path, *names))
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a written table back under its declared schema.
 
@@ -67,5 +75,6 @@ def stage_table(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def with_int_partitions(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cast partition columns to int so folders read ``i94mon=4`` rather than ``i94mon=4.0``."""
-    return df.withColumns({c: F.col(c).cast("int") for c in columns})
+    """Cast partition columns to int so folders read ``i94mon=4`` rather than ``i94mon=4.0``. NaN
+    becomes NULL."""
+    return df.withColumns({c: F.when(~F.isnan(c), F.col(c)).cast("int") for c in columns})

@@ -49,19 +49,30 @@ def test_reload_month_replaces_only_that_month(spark):
     write_parquet(with_int_partitions(start, schemas.FACT_PARTITIONS), fact_path, partition_by=schemas.FACT_PARTITIONS)
     before = {(r[0], r[1]): r[2] for r in start.groupBy("i94yr", "i94mon").count().collect()}
     stored = warehouse.reload_month(
-        spark, raw["arrivals"], raw["city_temperatures"], raw["residence_codes"], fact_path, out, 2016, 4
+        spark, raw["arrivals"], raw["city_temperatures"], raw["residence_codes"], fact_path, out, 4
     )
     after = {(r[0], r[1]): r[2] for r in stored.groupBy("i94yr", "i94mon").count().collect()}
-    april = fact.where((F.col("i94yr") == 2016) & (F.col("i94mon") == 4)).count()
-    assert after[(2016, 4)] == april > before[(2016.0, 4.0)]
-    for (y, m), n in before.items():
-        if (y, m) != (2016.0, 4.0):
-            assert after[(int(y), int(m))] == n
+    april = {(r[0], r[1]): r[2] for r in fact.where("i94mon = 4").groupBy("i94yr", "i94mon").count().collect()}
+    assert april[(2016.0, 4.0)] > before[(2016.0, 4.0)]
+    assert after == {k: n for k, n in before.items() if k[1] != 4} | april
     # The calendar was rebuilt from the whole stored fact, not from April alone.
     cal = warehouse.read_star_table(spark, out, "immigration_calendar")
     assert cal.where(F.col("arrival_month") == 1).count() > 0
 
 
+def test_reload_month_leaves_nothing_stored_under_other_years(spark):
+    raw = read_all_raw(spark, data_dir("sf0.001"))
+    out = _out("reload-years")
+    fact = model.build_fact(clean_arrivals(raw["arrivals"])).where("i94mon = 4 AND i94yr = 2016").limit(20)
+    years = F.explode(F.array(F.lit(2015.0), F.lit(None), F.lit(float("nan")), F.lit(2016.0)))
+    start = fact.where("i94mon = 4").withColumn("i94yr", years)
+    write_parquet(with_int_partitions(start, schemas.FACT_PARTITIONS), out + "/fact", partition_by=schemas.FACT_PARTITIONS)
+    batch = raw["arrivals"].where("i94mon = 4 AND i94yr = 2016")
+    for _ in range(2):
+        stored = warehouse.reload_month(spark, batch, raw["city_temperatures"], raw["residence_codes"], out + "/fact", out, 4)
+        assert [tuple(r) for r in stored.groupBy("i94yr", "i94mon").count().collect()] == [(2016, 4, batch.count())]
+
+
 def test_fact_stream_survives_restart_without_repeats(spark):
     raw = read_raw(spark, data_dir("sf0.001"), "arrivals")
     root = _out("stream")

@@ -59,7 +59,7 @@ def test_an_empty_batch_leaves_the_stored_month(spark, stored):
     month = raw["arrivals"].where("i94yr = 2016 AND i94mon = 4")
 
     def reload(batch):
-        return warehouse.reload_month(spark, batch, raw["city_temperatures"], raw["residence_codes"], f"{out}/fact", out, 2016, 4)
+        return warehouse.reload_month(spark, batch, raw["city_temperatures"], raw["residence_codes"], f"{out}/fact", out, 4)
 
     before = reload(month).count()
     with pytest.raises(ValueError, match="no arrivals"):
