@@ -270,16 +270,6 @@ def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
 def decode(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
     """(doc_id, ids, decoded) for every row of ``encoded`` (doc_id, ids): the bytes that the ids
     stand for. NULL ids count as none; an id outside the rank file is an error."""
-    shared = encoded.sparkSession.sparkContext.broadcast(tokens)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.array(shared.value, pa.large_binary())
-        for batch in in_pieces(batches):
-            ids = batch.column(1)
-            pieces = table.take(ids.flatten())
-            sizes = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            ends = np.frombuffer(pieces.buffers()[1], np.int64)[np.concatenate([[0], np.cumsum(sizes)])]
-            whole = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), pieces.buffers()[2]])
-            yield pa.RecordBatch.from_arrays([*batch.columns, whole.cast(pa.binary())], ["doc_id", "ids", "decoded"])
-
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
+    table = F.split(F.lit(",".join(t.hex() for t in tokens)), ",")
+    ids = F.coalesce("ids", F.array().cast("array<int>"))
+    return encoded.select("doc_id", "ids", F.unhex(F.array_join(F.transform(ids, lambda i: table[i]), "")).alias("decoded"))
