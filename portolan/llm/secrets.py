@@ -3,7 +3,7 @@
 Known shapes are assignments to a name such as ``token``, access keys that start with AKIA, and long
 hexadecimal runs. Beside them, a window slides over every long unbroken string. Its Shannon entropy
 follows from character counts that change by one in and one out per step. Windows above their
-character class's threshold form a span, unless the allow-list covers the string.
+character class's threshold form a span, unless the string looks like words or the allow-list covers it.
 """
 
 from __future__ import annotations
@@ -26,14 +26,15 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
-#: Bits per character that a window must exceed, by the narrowest class that holds the whole string.
-#: Numbers alone are never secrets here; long compound words stay below the letters' threshold.
+#: Bits per character that a window must exceed, by the narrowest class that holds the whole string:
+#: what 99 of 100 windows of random characters reach, with the smallest alphabet in use for the last
+#: class (base32). Numbers alone are never secrets here.
 CLASSES = (
     (re.compile(r"[0-9]+"), float("inf")),
-    (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 3.0),
-    (re.compile(r"[a-z]+|[A-Z]?[a-z]+|[A-Z]+"), 3.95),
-    (re.compile(r"[A-Za-z]+"), 3.9),
-    (re.compile(r".+"), 3.65),
+    (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 2.9),
+    (re.compile(r"[A-Z]?[a-z]+|[A-Z]+"), 3.2),
+    (re.compile(r"[A-Za-z]+"), 3.55),
+    (re.compile(r".+"), 3.3),
 )
 #: Strings that look random but are public: UUIDs, words joined by dashes, underscores or slashes,
 #: rulers, and sub-resource integrity hashes.
@@ -42,6 +43,19 @@ ALLOWED = (
     r"([A-Za-z]*|[0-9]{1,4})([-_/=+]+([A-Za-z]*|[0-9]{1,4}))+",
     r"sha(256|384|512)-.*",
 )
+JOINED = re.compile(r"[A-Za-z]+")
+#: How common each pair of letters is in words of seven European languages: a row for each first
+#: letter, a digit for each second one. 5 is what chance gives, and each step doubles it.
+PAIRS = (
+    "56773465646879463878654355 72206112620621610542601030 70426108705511820536500010 72138223731322720442512121 "
+    "65766564635779463987554644 51125520600411620433400010 63227044602425520653602010 70017003600423600424502010 "
+    "75767662255768754677362435 50024000402001410010400001 62116014502312620344503010 73358333812632730146631142 "
+    "86127110701353660243511010 73677584734335731268542044 45664453425678562876654232 70327224601621650745501020 "
+    "20000000100000000000600000 84568353814465742566643043 73727336714433662368633042 82428225812432730756622143 "
+    "65546441624667350766233333 60007000600101500210200000 60015001500102400220200000 31303000400010240004000100 "
+    "51103010300233440232300000 50005001500000400001301003"
+).split()
+USUAL = {chr(97 + i) + chr(97 + j): int(n) - 5 for i, row in enumerate(PAIRS) for j, n in enumerate(row)}
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
@@ -71,6 +85,15 @@ def random_stretches(text: str, threshold: float, window: int = WINDOW) -> list[
     return spans
 
 
+def looks_like_words(text: str) -> bool:
+    """Whether ``text`` is words or numbers, joined or not: its pairs of letters are likelier in words
+    than by chance."""
+    if not JOINED.fullmatch(text):
+        return False
+    runs = re.findall(r"[a-z]+", text.lower())
+    return not runs or sum(USUAL[a + b] for run in runs for a, b in zip(run, run[1:])) > 0
+
+
 def find_spans(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret of ``text`` in code points, by start and then kind. A random
     stretch inside a known shape is not listed again."""
@@ -79,7 +102,7 @@ def find_spans(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     known = list(found)
     for m in CANDIDATE.finditer(text):
-        if allowed.fullmatch(m[0]):
+        if allowed.fullmatch(m[0]) or looks_like_words(m[0]):
             continue
         threshold = next(limit for shape, limit in CLASSES if shape.fullmatch(m[0]))
         for a, b in random_stretches(m[0], threshold):
@@ -91,8 +114,8 @@ def find_spans(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
 
 def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """(doc_id, spans) for every row of ``docs`` (doc_id, text). A NULL text counts as empty.
-    ``allowed`` holds patterns of whole strings that are no secrets however random they look; known
-    shapes are always reported."""
+    ``allowed`` holds patterns of whole strings that are no secrets however random they look, beside
+    words; known shapes are always reported."""
     pattern = "|".join(f"(?:{a})" for a in allowed) or r"(?!)"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
