@@ -36,14 +36,14 @@ CLASSES = (
     (re.compile(r"[A-Za-z]+"), 3.55),
     (re.compile(r".+"), 3.3),
 )
-#: Strings that look random but are public: UUIDs, words joined by dashes, underscores or slashes,
-#: rulers, and sub-resource integrity hashes.
+#: Strings that look random but are public: UUIDs and sub-resource integrity hashes.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"([A-Za-z]*|[0-9]{1,4})([-_/=+]+([A-Za-z]*|[0-9]{1,4}))+",
     r"sha(256|384|512)-.*",
 )
-JOINED = re.compile(r"[A-Za-z]+")
+#: Words and short numbers joined by dashes, underscores or slashes. Only one way to match, so the time
+#: grows with the length alone.
+JOINED = re.compile(r"[-_/=+]*+(?:(?:[A-Za-z]++[0-9]{0,4}+|[0-9]{1,4}+)(?:[-_/=+]++|\Z))*+")
 #: How common each pair of letters is in words of seven European languages: a row for each first
 #: letter, a digit for each second one. 5 is what chance gives, and each step doubles it.
 PAIRS = (
