@@ -28,7 +28,17 @@ NAME = rf"(?<![\p{{L}}\p{{N}}]){TITLE}\.? \p{{Lu}}[\p{{L}}'’-]+(?: \p{{Lu}}[\p
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 IP = rf"(?<![0-9.]){OCTET}(?:\.{OCTET}){{3}}(?![0-9]|\.[0-9])"
-PHONE = r"(?<![\p{L}0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{4}(?![0-9])|\+[0-9]{9,15}(?![0-9])"
+#: Phone numbers by how they are grouped: (017) 555-7713; 6 12 34 56 78; 612 345 678 and 612 34 56 78
+#: and 91 123 45 67; area codes before 6 to 8 digits, as in 30 123456, 171 123 45 67 or 30 1234-0.
+AREA = r"(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{4}"
+PAIRS = r"[1-9](?:[ .-][0-9]{2}){4}"
+TRIPLES = r"(?:[0-9]{3}(?:[ .-][0-9]{3}){2}|[0-9]{3}(?:[ .-][0-9]{2}){3}|[0-9]{2}[ .-][0-9]{3}(?:[ .-][0-9]{2}){2})"
+LOCAL = r"(?:[0-9]{6,8}(?:-[0-9]{1,4})?|[0-9]{4,5}-[0-9]{1,4}|[0-9]{2}(?:[ -][0-9]{2}){2,3}|[0-9]{3}(?:[ -][0-9]{2}){2}|[0-9]{3,4}[ -][0-9]{3,4})"
+APART = r"(?: ?[/-] ?|[ .])"
+#: With a country code, and within a country. Three groups of three with dots are a large number.
+ABROAD = rf"(?:\+|00)[1-9][0-9]{{0,2}}[ .-]?(?:\(0\) ?)?(?:{PAIRS}|{TRIPLES}|(?:\([1-9][0-9]{{1,4}}\) ?|[1-9][0-9]{{1,4}}{APART}){LOCAL}|[0-9]{{7,12}})"
+AT_HOME = rf"0{PAIRS}|(?=[6-9])(?![0-9]{{3}}\.[0-9]{{3}}\.){TRIPLES}|(?:\(0[1-9][0-9]{{1,4}}\) ?|0[1-9][0-9]{{1,4}}{APART}){LOCAL}|0[1-9][0-9]{{8,10}}"
+PHONE = rf"(?<![\p{{L}}0-9+])(?:(?:\+[0-9]{{1,3}}[ .-]?)?{AREA}|{ABROAD}|{AT_HOME})(?![0-9])|\+[0-9]{{9,15}}(?![0-9])"
 CARD = r"(?<![\p{L}0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![\p{L}0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 PRIVATE = "|".join(f"(?:{p})" for p in (EMAIL, IP, CARD, SOCIAL, PHONE, NAME))
@@ -57,16 +67,17 @@ def _digits(text: Column) -> Column:
 
 
 def _kind(found: Column) -> Column:
-    digits = F.length(_digits(found))
     return (
         F.when(found.contains("@"), "email").when(found.rlike(rf"^{IP}$"), "ip").when(found.rlike(rf"^{TITLE}\b"), "name")
-        .when(found.rlike(rf"^{SOCIAL}$"), "social").when(~found.rlike(r"[+(.]") & (digits >= 13), "card").otherwise("phone")
+        .when(found.rlike(rf"^{SOCIAL}$"), "social").when(found.rlike(rf"^{CARD}$"), "card").otherwise("phone")
     )
 
 
 def _country(phone: Column) -> Column:
-    """The digits of a phone number that stay: those of a country code set apart, else the first one."""
-    return F.coalesce(F.nullif(F.regexp_extract(phone, r"^\+([0-9]{1,3})[ .(-]", 1), F.lit("")), F.substring(_digits(phone), 1, 1))
+    """The digits of a phone number that stay: those of a country code set apart, with the (0) after it,
+    else the first one."""
+    code = _digits(F.regexp_extract(phone, r"^(?:\+|00)[0-9]{1,3}(?:[ .-]?\(0\)|(?=[ .(-]))", 0))
+    return F.coalesce(F.nullif(code, F.lit("")), F.substring(_digits(phone), 1, 1))
 
 
 def _value(found: Column, kind: Column) -> Column:

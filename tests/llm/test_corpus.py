@@ -35,6 +35,24 @@ def test_private_values_get_consistent_stand_ins_of_the_same_form(make_docs):
     assert surrogates.replace_private(make_docs([]), "secret").count() == 0
 
 
+def test_phone_numbers_in_the_forms_of_each_language(make_docs):
+    # made-up numbers
+    numbers = [
+        "06 12 34 56 78", "06.12.34.56.78", "0612345678", "+33 6 12 34 56 78", "+33 (0)6 12 34 56 78", "0033 6 12 34 56 78",
+        "612 345 678", "612 34 56 78", "91 123 45 67", "+34 612 345 678", "+34 612345678", "030 123456", "030/123456", "(030) 123456",
+        "0171 123 45 67", "030 1234-56", "+49 30 123456", "+49 (0)30 123456", "+49 171 1234567", "07700 900123", "+1 (017) 555-7713",
+    ]
+    plain = ["01.02.2024 10:30", "2024-05-06", "612.345.678 km", "12 345 678", "1914-1918", "3.14159265"]
+    docs = make_docs([*((i, f"Tel. {n}, bitte") for i, n in enumerate(numbers)), *((100 + i, n) for i, n in enumerate(plain))])
+    got = {r.doc_id: r.text for r in surrogates.replace_private(docs, "secret").collect()}
+    for i, n in enumerate(numbers):
+        new = got[i].removeprefix("Tel. ").removesuffix(", bitte")
+        kept = re.match(r"(?:\+|00)\d+(?=[ (])|\D*\d", n)[0]
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", n) and new.startswith(kept), (n, new)
+        assert sum(a != b for a, b in zip(new, n)) >= 4, (n, new)
+    assert [got[100 + i] for i in range(len(plain))] == plain
+
+
 def _luhn(card: str) -> bool:
     digits = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(card))]
     return sum(d // 10 + d % 10 for d in digits) % 10 == 0
