@@ -2,8 +2,9 @@
 
 E-mail addresses, phone numbers, IP addresses, card numbers, social security numbers and names after
 a title get a stand-in of the same form: separators, letter case, script, country code, card-number
-checksum and the title's gender stay. A stand-in depends only on the key and on what it replaces, so
-a person keeps one across all documents. Stand-ins are checked over the whole corpus: no two
+checksum and the title's gender stay. Names found after a title are also replaced where the same
+document mentions them without one. Equal values have equal stand-ins, so a person keeps one across all
+documents. Stand-ins are checked over the whole corpus: no two
 different values share one, and none equals a value that really occurs.
 
 Everything is built from SQL functions.
@@ -23,7 +24,10 @@ FEMALE = "Mrs|Ms|Miss|Mme|Madame|Mlle|Frau|Señora|Sra|Signora|г-жа|Госп
 MALE = "Mr|Monsieur|Herr|Herrn|Señor|Sr|Signor|г-н|Господин|господин|Κύριος|κύριος"
 ANY = "Dr|Prof|Professor"
 TITLE = f"(?:{FEMALE}|{MALE}|{ANY})"
-NAME = rf"(?<![\p{{L}}\p{{N}}]){TITLE}\.? \p{{Lu}}[\p{{L}}'’-]+(?: \p{{Lu}}[\p{{L}}'’-]+){{0,2}}"
+TITLES = rf"(?:{TITLE}\.? )++"
+#: A capitalised word without the English genitive's ending.
+WORD = r"\p{Lu}(?:[\p{L}-]|['’](?!s(?!\p{L})))+"
+NAME = rf"(?<![\p{{L}}\p{{N}}]){TITLES}{WORD}(?: {WORD}){{0,2}}"
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
@@ -68,7 +72,7 @@ def _digits(text: Column) -> Column:
 
 def _kind(found: Column) -> Column:
     return (
-        F.when(found.contains("@"), "email").when(found.rlike(rf"^{IP}$"), "ip").when(found.rlike(rf"^{TITLE}\b"), "name")
+        F.when(found.contains("@"), "email").when(found.rlike(rf"^{IP}$"), "ip").when(found.rlike(r"^\p{L}"), "name")
         .when(found.rlike(rf"^{SOCIAL}$"), "social").when(found.rlike(rf"^{CARD}$"), "card").otherwise("phone")
     )
 
@@ -89,17 +93,25 @@ def _value(found: Column, kind: Column) -> Column:
     return F.when(kind.isin("email", "ip"), F.lower(found)).otherwise(F.concat(kept, F.lit(":"), rest))
 
 
+def _titles(name: Column) -> Column:
+    return F.regexp_extract(name, f"^{TITLES}", 0)
+
+
 def _words(name: Column) -> Column:
-    """The parts of a titled name: kind, lower-case value and the word as written."""
-    words = F.slice(F.split(name, " "), 2, 9)
+    """The words of a name as written, without its titles."""
+    return F.split(F.substring(name, F.length(_titles(name)) + 1, F.length(name)), " ")
+
+
+def _name_atoms(name: Column) -> Column:
+    """The words of a titled name: kind, lower-case value and the word as written."""
     gender = F.when(name.rlike(rf"^(?:{FEMALE})\b"), "female").when(name.rlike(rf"^(?:{MALE})\b"), "male").otherwise("open")
 
-    def part(word: Column, i: Column) -> Column:
+    def part(word: Column, i: Column, words: Column) -> Column:
         script = F.when(word.rlike(r"\p{IsCyrillic}"), "cyrillic").when(word.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
         role = F.when(i == F.size(words) - 1, "surname").otherwise(gender)
         return F.struct(F.concat_ws("-", script, role).alias("kind"), F.lower(word).alias("value"), word.alias("word"))
 
-    return F.transform(words, part)
+    return _let(_words(name), lambda words: F.transform(words, lambda word, i: part(word, i, words)))
 
 
 def has_private(text: Column) -> Column:
@@ -107,11 +119,11 @@ def has_private(text: Column) -> Column:
 
 
 def atoms(text: Column) -> Column:
-    """The private values in a text, each name word by itself."""
+    """The private values in a text, each name word by itself and as written."""
 
     def of(found: Column, kind: Column) -> Column:
-        words = F.transform(_words(found), lambda w: F.struct(w.kind.alias("kind"), w.value.alias("value")))
-        return F.when(kind == "name", words).otherwise(F.array(F.struct(kind.alias("kind"), _value(found, kind).alias("value"))))
+        other = F.struct(kind.alias("kind"), _value(found, kind).alias("value"), F.lit(None).cast("string").alias("word"))
+        return F.when(kind == "name", _name_atoms(found)).otherwise(F.array(other))
 
     found = F.regexp_extract_all(text, F.lit(PRIVATE), F.lit(0))
     return F.array_distinct(F.flatten(F.transform(found, lambda e: _let(_kind(e), lambda kind: of(e, kind)))))
@@ -199,21 +211,30 @@ def _dress(written: Column, digits: Column) -> Column:
     return F.aggregate(F.split(written, ""), start, put, lambda done: done.text)
 
 
-def _replacement(found: Column, moved: Column, key: str) -> Column:
-    """What to write instead of a found string. ``moved`` has the attempt of values not at their
-    first one."""
+def _private_or_named(known: Column) -> Column:
+    """The pattern of private values, and of the names that ``known`` has for a document."""
+    names = F.transform(F.filter(F.map_keys(known), lambda k: k.startswith("name|")), lambda k: F.substring(k, 6, 1 << 30))
+    longest_first = F.array_join(F.reverse(F.array_sort(names)), "|")
+    bare = F.concat(F.lit(rf"{PRIVATE}|(?<![\p{{L}}\p{{N}}])(?:"), longest_first, F.lit(r")(?![\p{L}\p{N}])"))
+    return F.when(F.size(names) > 0, bare).otherwise(PRIVATE)
 
-    def stand_in(kind: Column, value: Column) -> Column:
-        attempt = F.coalesce(F.try_element_at(moved, F.concat_ws("|", kind, value)), F.lit(0))
-        return surrogate(kind, value, attempt, key)
+
+def _replacement(found: Column, known: Column, key: str) -> Column:
+    """What to write instead of a found string. ``known`` has the kind and attempt of the document's
+    names, and of other values not at their first attempt."""
 
     def word(w: Column) -> Column:
-        capitals = (F.upper(w.word) == w.word) & (F.length(w.word) > 1)
-        return _let(stand_in(w.kind, w.value), lambda new: F.when(capitals, F.upper(new)).otherwise(F.initcap(new)))
+        capitals = (F.upper(w) == w) & (F.length(w) > 1)
+        new = _let(F.try_element_at(known, F.concat(F.lit("name|"), w)), lambda n: surrogate(n.kind, F.lower(w), n.attempt, key))
+        return _let(new, lambda new: F.when(capitals, F.upper(new)).otherwise(F.initcap(new)))
+
+    def other(kind: Column, value: Column) -> Column:
+        attempt = F.coalesce(F.try_element_at(known, F.concat_ws("|", kind, value)).attempt, F.lit(0))
+        return surrogate(kind, value, attempt, key)
 
     def of(kind: Column) -> Column:
-        new = _let(_value(found, kind), lambda value: stand_in(kind, value))
-        name = F.concat_ws(" ", F.substring_index(found, " ", 1), F.array_join(F.transform(_words(found), word), " "))
+        new = _let(_value(found, kind), lambda value: other(kind, value))
+        name = F.concat(_titles(found), F.array_join(F.transform(_words(found), word), " "))
         written = F.when(kind.isin("email", "ip"), new).otherwise(_dress(found, F.regexp_replace(new, ":", "")))
         return F.when(kind == "name", name).otherwise(written)
 
@@ -254,16 +275,23 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
     text = F.col("text").cast("string")
     found = docs.where(has_private(text)).select(F.xxhash64(text).alias("text_key"), F.explode(atoms(text)).alias("atom")).select("text_key", "atom.*")
     found = stage_table(found, "private-values")
-    moved = settle(found.select("kind", "value").distinct(), key)
-    pair = F.struct(F.concat_ws("|", "kind", "value").alias("key"), "attempt")
-    changes = stage_table(
-        found.join(moved, ["kind", "value"]).groupBy("text_key").agg(F.map_from_entries(F.collect_set(pair)).alias("moved")),
-        "moved-stand-ins",
+    # a word has one kind, however it is titled: the alphabet puts genders first, then open and surname
+    names = found.where("word IS NOT NULL").groupBy("value").agg(F.min("kind").alias("kind")).select("kind", "value")
+    others = found.where("word IS NULL").select("text_key", "kind", "value")
+    moved = settle(others.select("kind", "value").distinct().unionByName(names), key)
+    settled = names.join(moved, ["kind", "value"], "left").select("value", "kind", F.coalesce("attempt", F.lit(0)).alias("attempt"))
+    written = F.explode(F.array_distinct(F.array("word", F.initcap("word"))))  # SMITH may be Smith later on
+    named = found.where("word IS NOT NULL").select("text_key", "value", written.alias("word")).join(settled, "value")
+    entries = named.select("text_key", F.concat(F.lit("name|"), "word").alias("key"), "kind", "attempt").unionByName(
+        others.join(moved, ["kind", "value"]).select("text_key", F.concat_ws("|", "kind", "value").alias("key"), "kind", "attempt")
     )
+    pair = F.struct("key", F.struct("kind", "attempt"))
+    changes = stage_table(entries.groupBy("text_key").agg(F.map_from_entries(F.collect_set(pair)).alias("known")), "known-values")
     whole = docs.select(F.struct(*docs.columns).alias("doc")).withColumn("text_key", F.xxhash64(F.col("doc.text").cast("string")))
     text = F.col("doc.text").cast("string")
-    instead = F.transform(F.regexp_extract_all(text, F.lit(PRIVATE), F.lit(0)), lambda e: _replacement(e, F.col("moved"), key))
-    gaps = F.split(text, PRIVATE, -1)
+    pattern = _private_or_named(F.col("known"))
+    instead = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda e: _replacement(e, F.col("known"), key))
+    gaps = F.split(text, pattern, -1)
     joined = F.array_join(F.zip_with(gaps, instead, lambda g, s: F.concat(g, F.coalesce(s, F.lit("")))), "")
     new = F.when(has_private(text), joined).otherwise(text)
     columns = [new.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]

@@ -35,6 +35,24 @@ def test_private_values_get_consistent_stand_ins_of_the_same_form(make_docs):
     assert surrogates.replace_private(make_docs([]), "secret").count() == 0
 
 
+def test_later_mentions_of_a_name_get_the_same_stand_in(make_docs):
+    # made-up people
+    rows = [
+        (1, "Mrs Anna Smith called. Later Smith left; Anna's car and Mrs Smith's dog stayed. Smithson too."),
+        (2, "Dr Anna Smith-Jones met Smith-Jones."), (3, "Smith without a title"), (4, "Herr Dr. Müller kam. Müller ging. Dr. Weiß"),
+        (5, "Mr DUPONT, then Dupont and DUPONT"),
+    ]
+    got = {r.doc_id: r.text for r in surrogates.replace_private(make_docs(rows), "secret").collect()}
+    one = re.fullmatch(r"Mrs (\w+a) (\w+) called\. Later \2 left; \1's car and Mrs \2's dog stayed\. Smithson too\.", got[1])
+    assert one and "Anna" not in one.groups() and "Smith" not in one.groups()
+    two = re.fullmatch(r"Dr (\w+) (\w+) met \2\.", got[2])
+    assert two and two[1] == one[1] and got[3] == rows[2][1]
+    four = re.fullmatch(r"Herr Dr\. (\w+) kam\. \1 ging\. Dr\. (\w+)", got[4])
+    assert four and not {"Müller", "Weiß"} & set(four.groups())
+    five = re.fullmatch(r"Mr (\w+), then (\w+) and (\w+)", got[5])
+    assert five and five[1] == five[3] == five[2].upper() != "DUPONT"
+
+
 def test_phone_numbers_in_the_forms_of_each_language(make_docs):
     # made-up numbers
     numbers = [
