@@ -4,7 +4,9 @@ The token budget runs down a tree of domains, their languages and their sources.
 its budget among its children by weight. A child that can't use its share, even repeated for the
 allowed number of epochs, leaves the rest to its siblings; only what they all can't use counts
 against their parent, whose own siblings then take it. Each source fills its budget from seeded
-epochs: whole passes over its documents, then the first documents of one more.
+epochs: whole passes over its documents, then the first documents of one more. The document that only
+partly fits stays with a chance equal to the part that fits, so sources of few documents keep their
+weight on average.
 
 Everything is built from SQL functions.
 """
@@ -128,8 +130,14 @@ def mix(
     ends = sums.withColumn("so_far", so_far).where(F.col("so_far") > F.col("rest"))
     ends = ends.groupBy(*LEVELS).agg(F.min(F.struct("range", (F.col("rest") - F.col("so_far") + F.col("tokens")).alias("rest"))).alias("end"))
     inside = placed.alias("s").join(ends.alias("e"), [*on("s", "e"), F.col("s.range") == F.col("e.end.range")]).select("s.*", F.col("e.end.rest").alias("room"))
-    running = F.sum("tokens").over(W.partitionBy(*LEVELS).orderBy("place").rangeBetween(LEAST, 0))
-    cuts = inside.withColumn("running", running).where(F.col("running") > F.col("room")).groupBy(*LEVELS).agg(F.min("place").alias("cut"))
+    by_place = W.partitionBy(*LEVELS).orderBy("place")
+    running = F.sum("tokens").over(by_place.rangeBetween(LEAST, 0))
+    before = F.coalesce(F.sum("tokens").over(by_place.rangeBetween(LEAST, -1)), F.lit(0))
+    crossing = inside.withColumn("running", running).withColumn("before", before).where(F.col("running") > F.col("room"))
+    crossing = crossing.groupBy(*LEVELS).agg(F.min(F.struct("place", "before", "running", "room")).alias("at"))
+    fits = (F.col("at.room") - F.col("at.before")) / (F.col("at.running") - F.col("at.before"))
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("crossing"), *LEVELS, "at.place"), 11) / F.lit(float(1 << 53))
+    cuts = crossing.select(*LEVELS, (F.col("at.place") + (chance < fits).cast("int")).alias("cut"))
     final = stage_table(
         plan.alias("l").join(cuts.alias("c"), on("l", "c"), "left").select("l.*", F.coalesce("cut", F.when(F.col("rest") > 0, F.lit(1 << 40)).otherwise(0)).alias("cut")),
         "mix-plan",

@@ -111,6 +111,15 @@ def test_mix_fills_budgets_with_whole_epochs_and_a_prefix(make_docs):
     assert mixing.mix(make_docs([]), F.lit("all"), {}).count() == 0
 
 
+def test_sources_of_one_document_fill_their_budgets_on_average(make_docs):
+    docs = make_docs([(i, "w " * (5 + i % 40), "en", f"site{i}") for i in range(600)])
+    total = sum(5 + i % 40 for i in range(600))
+    for budget in (0.5, 0.9):
+        mixed = mixing.mix(docs, F.lit("all"), {}, budget=budget, epochs=1.0, seed=3).collect()
+        assert len({r.doc_id for r in mixed}) == len(mixed)
+        assert abs(sum(len(r.text.split()) for r in mixed) / total - budget) < 0.06
+
+
 def test_neighbours_against_all_products(spark):
     draw = np.random.default_rng(1)
     x = (draw.normal(size=(1500, 16)) * draw.uniform(0.5, 2, (1500, 1))).astype(np.float32)
