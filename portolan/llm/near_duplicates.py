@@ -14,7 +14,7 @@ from itertools import accumulate, combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portolan.llm.components import connected_components
@@ -45,18 +45,24 @@ def simhash(text: bytes | None, shingle_words: int, seed: int = 42) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
-def add_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, fingerprint) of every row of ``docs`` (doc_id, text). The fingerprint is a signed
-    long with the same 64 bits. A NULL text counts as empty."""
+def add_fingerprints(docs: DataFrame, shingle_words: int, text_keys: bool = False) -> DataFrame:
+    """(doc_id, fingerprint) of every row of ``docs`` (doc_id, text), and with ``text_keys`` a hash of the
+    text. The fingerprint is a signed long with the same 64 bits. A NULL text counts as empty."""
+    names = ["doc_id", "fingerprint", *(["text_key"] if text_keys else [])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [simhash(t.as_py(), shingle_words) for t in batch.column(1)]
             values = np.array(prints, np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values)], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values), *batch.columns[2:]], names)
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, fingerprint long")
+    keys = [text_key().alias("text_key")] if text_keys else []
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"), *keys)
+    return rows.mapInArrow(run, ", ".join(f"{n} long" for n in names))
+
+
+def text_key() -> Column:
+    return F.xxhash64(F.col("text").cast("string"))
 
 
 def block_masks(blocks: int, shared: int) -> list[int]:
@@ -121,6 +127,13 @@ def spanning_links(prints: np.ndarray, max_distance: int) -> np.ndarray:
     return np.concatenate([*out, np.empty((0, 2), np.int64)])
 
 
+def join_groups(prints: DataFrame, max_distance: int, blocks: int) -> DataFrame:
+    """``prints`` (distinct fingerprints) with the ``component`` of each."""
+    joined = connected_components(close_links(prints, max_distance, blocks))
+    component = F.coalesce("component", "fingerprint").alias("component")
+    return prints.join(joined, F.col("fingerprint") == F.col("node"), "left").select(*prints.columns, component)
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, blocks: int = 6
 ) -> DataFrame:
@@ -134,10 +147,7 @@ def near_duplicate_groups(
     """
     per_doc = stage_table(add_fingerprints(docs, shingle_words), "fingerprints")
     prints = stage_table(per_doc.groupBy("fingerprint").agg(F.min("doc_id").alias("low")), "distinct-fingerprints")
-    joined = connected_components(close_links(prints, max_distance, blocks))
-    grouped = prints.join(joined, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "low", F.coalesce("component", "fingerprint").alias("component")
-    )
+    grouped = join_groups(prints, max_distance, blocks)
     names = grouped.groupBy("component").agg(F.min("low").alias("component_id"))
     named = grouped.join(names, "component").select("fingerprint", "component_id")
     return per_doc.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -146,9 +156,13 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, blocks: int = 6
 ) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest doc_id. Columns are
-    those of ``docs``. Rows with a NULL doc_id can't be told apart and are dropped; of rows that
-    repeat a doc_id one stays."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance, blocks)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    """One document of each near-duplicate group: the one with the smallest doc_id, or without any the
+    one whose text has the smallest hash. Columns are those of ``docs``. Of rows that repeat both doc_id
+    and text one stays."""
+    per_doc = add_fingerprints(docs, shingle_words, text_keys=True)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    prints = stage_table(per_doc.groupBy("fingerprint").agg(F.min(order).alias("first")), "distinct-fingerprints")
+    kept = join_groups(prints, max_distance, blocks).groupBy("component").agg(F.min("first").alias("first")).select("first.*")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"))
+    same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("d.text_key") == F.col("k.text_key"))
+    return rows.alias("d").join(kept.alias("k"), same, "left_semi").dropDuplicates(["doc_id", "text_key"]).select("doc.*")

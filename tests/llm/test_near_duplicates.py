@@ -71,6 +71,14 @@ def test_one_document_of_each_group_stays(make_docs):
     assert near_duplicates.drop_near_duplicates(make_docs([])).count() == 0
 
 
+def test_no_group_is_lost_for_missing_or_repeated_ids(make_docs):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(40)) for w in ("river", "stone", "cloud"))
+    docs = make_docs([(None, one), (None, one), (None, two), (5, three), (5, "something else"), (None, three)])
+    kept = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted((r.text, r.doc_id) for r in kept if r.doc_id) == sorted([(three, 5), ("something else", 5)])
+    assert sorted(r.text for r in kept if r.doc_id is None) == [one, two]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 400), (None, 3), (9, 9)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
