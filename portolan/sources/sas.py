@@ -21,8 +21,10 @@ from pyspark.sql.types import StringType, StructType
 # Python workers need not have this package: what runs in tasks travels by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Page types, as stored: rows only; rows after column descriptions.
-ROWS, MIXED = b"\x00\x01", b"\x00\x02"
+#: Page types by their high byte, as the low one only has flags: rows only; rows after column
+#: descriptions; pages without rows.
+ROWS, MIXED = b"\x01", b"\x02"
+ROWLESS = (b"\x00", b"\x04", b"\x40", b"\x90")
 #: Signatures of the descriptions that matter here.
 ROW_SIZE, TEXTS, NAMES, PLACES = b"\xf7\xf7\xf7\xf7", b"\xfd\xff\xff\xff", b"\xff\xff\xff\xff", b"\xfc\xff\xff\xff"
 LAYOUT = "struct<length: int, starts: array<int>, widths: array<int>>"
@@ -109,10 +111,14 @@ def read_sas(files: DataFrame, schema: StructType) -> DataFrame:
                 yield decode_page(page.as_py(), layout.as_py(), schema)
 
     def kind(page: Column) -> Column:
-        return F.substring(page, 17, 2)
+        return F.substring(page, 18, 1)
+
+    def has_rows(page: Column) -> Column:
+        unknown = F.raise_error(F.concat(F.lit("unknown page type in a SAS7BDAT file: "), F.hex(kind(page)))).cast("boolean")
+        return F.when(kind(page).isin(ROWS, MIXED), True).when(kind(page).isin(*ROWLESS), False).otherwise(unknown)
 
     layout = F.arrow_udf(layouts, LAYOUT).asNondeterministic()
     split = files.where(F.when(content.isNull(), False).when(readable, True).otherwise(refused)).select(pages.alias("pages"))
     split = split.withColumn("layout", layout(F.filter("pages", lambda p: kind(p) != F.lit(ROWS))))
-    data = split.select(F.explode(F.filter("pages", lambda p: kind(p).isin(ROWS, MIXED))).alias("page"), "layout")
+    data = split.select(F.explode(F.filter("pages", has_rows)).alias("page"), "layout")
     return data.hint("rebalance").mapInArrow(run, schema)

@@ -65,6 +65,18 @@ def test_rows_on_the_page_of_the_column_descriptions(spark):
     assert len(got) == 2 and _sorted(got) == _sorted(_plain(content))
 
 
+def test_flagged_pages_are_read_and_unknown_ones_refused(spark):
+    files = spark.read.parquet(table_path(data_dir("sf0.001"), "arrival_files"))
+    content = bytearray(files.orderBy("file_name").first().content)
+    start, size = struct.unpack_from("<II", content, 196)
+    struct.pack_into("<H", content, start + size + 16, 0x0180)
+    got = read_sas(spark.createDataFrame([(bytes(content),)], "content binary"), ARRIVALS).collect()
+    assert got and _sorted(got) == _sorted(_plain(bytes(content)))
+    struct.pack_into("<H", content, start + size + 16, 0x0700)
+    with pytest.raises(Exception, match="unknown page type"):
+        read_sas(spark.createDataFrame([(bytes(content),)], "content binary"), ARRIVALS).collect()
+
+
 def test_other_bytes_are_refused(spark):
     with pytest.raises(Exception, match="SAS7BDAT"):
         read_sas(spark.createDataFrame([(b"no such file",)], "content binary"), ARRIVALS).collect()
