@@ -9,7 +9,10 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.llm import byte_bpe, mixing, near_duplicates, neighbours, passage_quality, quality_rules, secrets, surrogates, token_counts, toxicity
+from portolan.llm import (
+    byte_bpe, conversation_repair, exact_duplicates, mixing, near_duplicates, neighbours, passage_quality, quality_rules, secrets, surrogates, token_alignment,
+    token_counts, toxicity,
+)
 from portolan.llm.labelled import fold_of
 from portolan.sources.tables import table_path
 
@@ -115,3 +118,22 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = token_counts.read_tokenizer(spark, tokenizer_file("word_bpe_49k.json"))
     counted = token_counts.count_tokens(_read(spark, data_dir, "documents"), tokenizer)
     return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def conversation_repairs(conversations: DataFrame) -> DataFrame:
+    """Per conversation: its faults, and what the cheapest repair of its structure costs and leaves."""
+    return conversation_repair.summarise_repairs(conversation_repair.repair_conversations(conversations))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: which copy of its text stays, and how many there are."""
+    return exact_duplicates.find_duplicates(_read(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: tokens of two tokenizers, the groups in which they cover the same bytes, and how
+    usual the links between them are."""
+    vocabularies = (token_alignment.read_file(spark, tokenizer_file(name)) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    scored = token_alignment.score_links(token_alignment.align_tokens(_read(spark, data_dir, "documents"), *vocabularies))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return scored.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
