@@ -10,6 +10,7 @@ from portolan.sources.sinks import (
     write_parquet,
 )
 from portolan.sources.tables import read_all_raw, read_raw, table_path
+from portolan.sources.shared_csv import read_shared_csv
 from portolan.sources.text import (
     parse_json_records,
     read_airports_json,
@@ -28,6 +29,7 @@ __all__ = [
     "read_demographics_csv",
     "read_parquet",
     "read_raw",
+    "read_shared_csv",
     "read_temperatures_csv",
     "replace_partitions",
     "schemas",

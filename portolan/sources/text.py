@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from portolan.sources.schemas import AIRPORT_CODES, ARRIVALS, CITY_DEMOGRAPHICS, CITY_TEMPERATURES, RESIDENCE_CODES
+from portolan.sources.shared_csv import read_shared_csv
 
 
 # What the CSV parser puts in place of an empty field: a noncharacter, which no text holds.
@@ -33,32 +34,33 @@ def read_csv(
     """Read delimited text with a header line under ``schema``.
 
     Empty fields become NULL, quoted empty text and the text ``NA`` stay text, and quoted values may
-    hold line breaks. Because of those a file is read by one task, so large inputs should come as
-    many files. ``validate_header`` makes every file's header name the schema's columns, in order.
+    hold line breaks. Because of those a file is read by one task; :func:`read_shared_csv` deals a large
+    file out over many. ``validate_header`` makes every file's header name the schema's columns, in order.
     Quotes inside quoted values are doubled, as in RFC 4180.
     """
     return (
         spark.read.schema(schema)
+        .options(**csv_options(sep))
         .option("header", True)
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
         .option("enforceSchema", not validate_header)
         .option("encoding", "UTF-8")
         .option("multiLine", True)
         .option("lineSep", "\n")
-        .option("nullValue", NO_VALUE)
-        .option("emptyValue", "")
         .csv(path)
     )
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
+def csv_options(sep: str) -> dict[str, str]:
+    """How fields are quoted, and what an empty one means."""
+    return {"sep": sep, "quote": '"', "escape": '"', "nullValue": NO_VALUE, "emptyValue": ""}
+
+
+def write_csv(df: DataFrame, path: str, sep: str = ",", rows_per_file: int = ROWS_PER_FILE) -> None:
     """Replace ``path`` with a CSV folder, one header line per file.
 
     Leading and trailing blanks are kept (Spark trims them on write by default). NULL is written
     as an empty field and empty text as ``""``, which :func:`read_csv` tells apart.
-    Quotes inside values are doubled, as in RFC 4180.
+    Quotes inside values are doubled, as in RFC 4180. With 0 ``rows_per_file``, each task writes one file.
     """
     (
         df.write.mode("overwrite")
@@ -68,7 +70,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("maxRecordsPerFile", ROWS_PER_FILE)
+        .option("maxRecordsPerFile", rows_per_file)
         .option("encoding", "UTF-8")
         .csv(path)
     )
@@ -80,8 +82,8 @@ def read_temperatures_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_arrivals_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Arrival records from comma-separated text with a header."""
-    return read_csv(spark, path, ARRIVALS)
+    """Arrival records from comma-separated text with a header, each file shared by many tasks."""
+    return read_shared_csv(spark, path, ARRIVALS)
 
 
 def read_residence_codes_csv(spark: SparkSession, path: str) -> DataFrame:
