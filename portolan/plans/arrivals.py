@@ -44,10 +44,45 @@ def stays(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(ok).withColumn("stay_days", dep - arr)
 
 
+def present_by_day(cleaned: DataFrame) -> DataFrame:
+    """Visitors in the country on each day, from the first to the last date of any stay.
+
+    A stay adds a visitor on its arrival date and takes one away after its departure date, so running sums
+    over the calendar give the totals, however many stays overlap. A departure before the arrival makes no
+    stay; one without a departure date is open and counted apart, from its arrival on.
+    """
+    begins, ends = sas_date("arrdate"), sas_date("depdate")
+
+    def change(day, present, opened, date):
+        return F.struct(day.alias("day"), F.lit(present).alias("present"), F.lit(opened).alias("opened"), date.alias("date"))
+
+    stay = F.array(change(begins, 1, 0, begins), change(F.date_add(ends, 1), -1, 0, ends))
+    changes = F.when(ends >= begins, stay).when(begins.isNotNull() & ends.isNull(), F.array(change(begins, 0, 1, begins)))
+    by_day = cleaned.select(F.inline(changes)).groupBy("day").agg(
+        F.sum("present").alias("present"), F.sum("opened").alias("opened"), F.min("date").alias("first"), F.max("date").alias("last")
+    )
+    days = by_day.agg(F.min("first").alias("first"), F.max("last").alias("last")).select(F.explode(F.sequence("first", "last")).alias("day"))
+    calendar = days.join(by_day, "day", "left").withColumn("year", F.year("day"))
+    # running sums within each year, on top of the years before it
+    upto, before = (Window.unboundedPreceding, 0), (Window.unboundedPreceding, -1)
+    counts = ("present", "opened")
+    years = calendar.groupBy(F.col("year").alias("__year")).agg(*[F.sum(c).alias(c) for c in counts])
+    earlier = years.select("__year", *[F.sum(c).over(Window.orderBy("__year").rowsBetween(*before)).alias(f"{c}_before") for c in counts])
+    so_far = {c: F.sum(c).over(Window.partitionBy("year").orderBy("day").rowsBetween(*upto)) for c in counts}
+    joined = calendar.withColumns(so_far).join(earlier, F.col("year") == F.col("__year"))
+    total = [F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"{c}_before"), F.lit(0)) for c in counts]
+    return joined.select("day", total[0].alias("present"), total[1].alias("open_stays"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs
 
 
+def visitors_present_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visitors are in the country on each day, not just how many arrive."""
+    return present_by_day(cleaned_arrivals(spark, data_dir, "arrdate", "depdate"))
+
+
 def arrivals_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals per calendar year and month of the decoded arrival date (NULL date one group)."""
     d = sas_date("arrdate")

@@ -12,7 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portolan.operators.nearest import nearest_places
 from portolan.operators.stats import pearson
+from portolan.operators.two_way import adjusted_means
 from portolan.plans.model import cleaned_arrivals, cleaned_readings, country_means
 from portolan.sources.tables import read_raw
 
@@ -130,10 +132,59 @@ def climate_correlation_table(
     return per_code.where(F.col("i94addr").isNotNull()).groupBy(F.col("i94addr").alias("state_code")).agg(*stats)
 
 
+# A pair of decimal numbers, such as "-73.5, 40.25", and a number with a direction, such as "57.05N".
+NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
+LONGITUDE_LATITUDE = rf"^\s*({NUMBER})\s*,\s*({NUMBER})\s*$"
+
+
+def _degrees(value: Column, most: int) -> Column:
+    """Degrees written as text, or NULL if they are none or beyond ``most``."""
+    number = value.try_cast("double")
+    return F.when(F.abs(number) <= most, number)
+
+
+def _directed(text: str, positive: str, negative: str, most: int) -> Column:
+    """Degrees with a direction: ``10.33W`` is -10.33."""
+    pattern = rf"^\s*({NUMBER})\s*([{positive}{negative}])\s*$"
+    sign = F.when(F.regexp_extract(text, pattern, 2) == negative, -1.0).otherwise(1.0)
+    return _degrees(F.regexp_extract(text, pattern, 1), most) * sign
+
+
+def climate_at_airports(airports: DataFrame, clean_readings: DataFrame) -> DataFrame:
+    """Each airport with the nearest city that has readings, however far: its name and country, the
+    great-circle distance and the mean of its readings. They are NULL for an airport whose coordinates
+    can't be read. Cities with unreadable positions are left out."""
+    place = ["City", "Country", "Latitude", "Longitude"]
+    cities = clean_readings.groupBy(*place).agg(F.avg("AverageTemperature").alias("average_temperature")).select(
+        F.col("City").alias("city"), F.col("Country").alias("country"), F.col("Latitude").alias("lat"), F.col("Longitude").alias("lon"),
+        _directed("Latitude", "N", "S", 90).alias("latitude"), _directed("Longitude", "E", "W", 180).alias("longitude"), "average_temperature",
+    )
+    lon, lat = (_degrees(F.regexp_extract("coordinates", LONGITUDE_LATITUDE, i), most) for i, most in ((1, 180), (2, 90)))
+    known = lon.isNotNull() & lat.isNotNull()
+    located = airports.select("ident", F.when(known, lat).alias("latitude"), F.when(known, lon).alias("longitude"))
+    nearest = nearest_places(located, cities, ["city", "country", "lat", "lon"])
+    return located.join(nearest, ["latitude", "longitude"], "left").select("ident", "city", "country", "distance_km", "average_temperature")
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs
 
 
+def airport_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Climate at each airport: its nearest city with temperature readings, how far away that is, and the
+    city's mean temperature."""
+    return climate_at_airports(read_raw(spark, data_dir, "airport_codes"), cleaned_readings(spark, data_dir))
+
+
+def country_temperature_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean temperature per country that doesn't shift because warm or cold cities joined the readings
+    late, beside the plain mean. NULL where the cities share too few months to compare them."""
+    means = adjusted_means(cleaned_readings(spark, data_dir), "Country", "City", "dt", "AverageTemperature")
+    return means.select(
+        "Country", F.col("series").alias("cities"), "months", F.col("plain").alias("average_temperature"), F.col("adjusted").alias("adjusted_temperature")
+    )
+
+
 def arrivals_by_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do more travellers come from cold, temperate or warm countries?"""
     return climate_bands(
