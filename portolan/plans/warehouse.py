@@ -14,21 +14,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from portolan.operators import cleaning as ops
 from portolan.operators.quality import check_non_empty, require_passed, require_unique
 from portolan.plans import model
-from portolan.sources import schemas
+from portolan.plans.corrections import by_month
+from portolan.sources import schemas, versions
 from portolan.sources.locations import new_location
 from portolan.sources.sas import read_sas
-from portolan.sources.sinks import (
-    empty_partition,
-    read_parquet,
-    replace_partitions,
-    with_int_partitions,
-    write_parquet,
-)
+from portolan.sources.sinks import read_parquet, write_parquet
 from portolan.sources.tables import read_all_raw, read_raw, table_path
 from portolan.sources.text import read_csv, write_csv
 
@@ -41,14 +35,6 @@ TABLE_FOLDERS = {
     "air_traffic": "air_traffic",
 }
 
-# The fact laid out by monthly batch: the two batch columns become integer partition columns.
-PARTITIONED_FACT = StructType(
-    [
-        StructField(f.name, IntegerType(), True) if f.name in schemas.FACT_PARTITIONS else f
-        for f in schemas.IMMIGRATION_FACT.fields
-    ]
-)
-
 
 def table_location(output_dir: str, table: str) -> str:
     return posixpath.join(output_dir.rstrip("/"), TABLE_FOLDERS[table])
@@ -161,9 +147,9 @@ def reload_month(
     dims_dir: str,
     month: int,
 ) -> DataFrame:
-    """Replace one monthly batch of a fact kept by (i94yr, i94mon), leaving every other month as
-    it is, then rebuild the calendar and country dimensions in ``dims_dir`` from the whole stored
-    fact (built from one month they would lose the other months' rows).
+    """Replace one monthly batch of the versioned fact at ``fact_path`` in a single step, leaving every
+    other month as it is, then rebuild the calendar and country dimensions in ``dims_dir`` from the whole
+    stored fact (built from one month they would lose the other months' rows).
 
     ``arrivals`` are raw records holding the batch; only rows of ``month`` are written. They replace
     all that is stored for the month, under any year or none. Raises before anything is written if
@@ -172,14 +158,10 @@ def reload_month(
     batch = model.build_fact(ops.clean_arrivals(arrivals)).where(F.col("i94mon") == month)
     if batch.isEmpty():
         raise ValueError(f"no arrivals for month {month}: the stored month is left as it is")
-    partitions = schemas.FACT_PARTITIONS
-    batch = with_int_partitions(batch, partitions)
-    replace_partitions(batch, fact_path, partitions)
-    stored = read_parquet(spark, fact_path, PARTITIONED_FACT)
-    years = stored.where(F.col("i94mon") == month).select("i94yr").distinct()
-    for row in years.exceptAll(batch.select("i94yr").distinct()).collect():
-        empty_partition(batch, fact_path, {"i94yr": row.i94yr, "i94mon": month})
-    stored = read_parquet(spark, fact_path, PARTITIONED_FACT)
+    number, parts = versions.current_parts(spark, fact_path)
+    others = {name: folder for name, folder in parts.items() if name.split("/")[1] != str(month)}
+    versions.switch(spark, fact_path, others | versions.write_parts(batch, fact_path, by_month()), number)
+    stored = versions.read_table(spark, fact_path, schemas.IMMIGRATION_FACT)
     write_dimensions_from_fact(spark, stored, readings, residence_codes, dims_dir)
     return stored
 

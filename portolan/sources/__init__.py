@@ -4,9 +4,7 @@ from portolan.sources import schemas
 from portolan.sources.locations import new_location, shared_root
 from portolan.sources.sinks import (
     read_parquet,
-    replace_partitions,
     stage_table,
-    with_int_partitions,
     write_parquet,
 )
 from portolan.sources.tables import read_all_raw, read_raw, table_path
@@ -31,12 +29,10 @@ __all__ = [
     "read_raw",
     "read_shared_csv",
     "read_temperatures_csv",
-    "replace_partitions",
     "schemas",
     "shared_root",
     "stage_table",
     "table_path",
-    "with_int_partitions",
     "write_csv",
     "write_parquet",
 ]

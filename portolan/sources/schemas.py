@@ -116,6 +116,7 @@ DEMOGRAPHICS = StructType(
 AIR_TRAFFIC = StructType(
     [f for f in _renamed(AIRPORT_CODES, AIRPORT_RENAMES).fields if f.name != "iata_code"]
 )
+DAILY_PORT_COUNTS = _schema("arrdate date, i94port string, arrivals bigint")
 VISA_TYPE = _schema("visatype string, id bigint, arrivals bigint")
 
 STAR_TABLES = {
@@ -128,7 +129,7 @@ STAR_TABLES = {
 
 # The calendar is laid out by these columns on disk.
 CALENDAR_PARTITIONS = ("arrival_year", "arrival_month", "arrival_week")
-# The fact, when kept by monthly batch, is laid out by these integer columns.
+# The fact, when kept by monthly batch, is laid out by these columns.
 FACT_PARTITIONS = ("i94yr", "i94mon")
 
 CHECK_REPORT = _schema("table_name string, row_count bigint, passed boolean")

@@ -1,4 +1,4 @@
-"""Parquet sinks: whole-table replacement, partitioned layouts and single-partition reloads.
+"""Parquet sinks: whole-table replacement and partitioned layouts.
 
 Writes go through Spark's file commit protocol: task output stays in a hidden ``_temporary``
 folder until the job commits, so a run that dies midway leaves nothing a reader picks up, and the
@@ -7,11 +7,9 @@ next ``overwrite`` replaces the table wholesale. Nothing is ever appended by a r
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -35,24 +33,6 @@ def write_parquet(
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Overwrite only the partitions of ``path`` that ``df`` holds rows for; every other
-    partition is left as it is (dynamic partition overwrite)."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
-def empty_partition(table: DataFrame, path: str, partition: Mapping[str, int | None]) -> None:
-    """Leave no rows in one stored partition of the table at ``path``, which has the columns of
-    ``table``."""
-    names = [f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in partition.items()]
-    table.drop(*partition).limit(0).write.mode("overwrite").parquet(posixpath.join(path, *names))
-
-
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a written table back under its declared schema.
 
@@ -72,9 +52,3 @@ def stage_table(df: DataFrame, purpose: str) -> DataFrame:
     path = new_location(df.sparkSession, purpose)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def with_int_partitions(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cast partition columns to int so folders read ``i94mon=4`` rather than ``i94mon=4.0``. NaN
-    becomes NULL."""
-    return df.withColumns({c: F.when(~F.isnan(c), F.col(c)).cast("int") for c in columns})

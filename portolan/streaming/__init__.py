@@ -3,6 +3,7 @@
 from portolan.streaming.arrivals import (
     read_arrival_stream,
     run_to_end,
+    read_daily_port_counts,
     start_daily_port_counts,
     start_distinct_arrivals,
     start_fact_stream,
@@ -11,6 +12,7 @@ from portolan.streaming.arrivals import (
 __all__ = [
     "read_arrival_stream",
     "run_to_end",
+    "read_daily_port_counts",
     "start_daily_port_counts",
     "start_distinct_arrivals",
     "start_fact_stream",

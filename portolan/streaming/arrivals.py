@@ -26,7 +26,8 @@ from portolan.functions.dates import sas_date
 from portolan.functions.missing import any_present
 from portolan.operators.cleaning import clean_arrivals
 from portolan.plans.model import build_fact
-from portolan.sources.schemas import ARRIVALS
+from portolan.sources import versions
+from portolan.sources.schemas import ARRIVALS, DAILY_PORT_COUNTS
 
 
 def read_arrival_stream(
@@ -71,17 +72,22 @@ def start_daily_port_counts(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep a Parquet table of cleaned arrivals per (decoded arrival date, port), rewritten after
-    every micro-batch (NULL date and NULL port are groups of their own)."""
+    """Keep a versioned table of cleaned arrivals per (decoded arrival date, port), replaced in one step
+    after every micro-batch (NULL date and NULL port are groups of their own). Read it with
+    :func:`read_daily_port_counts`."""
     cleaned = clean_arrivals(read_arrival_stream(spark, source, max_files_per_trigger))
     counts = cleaned.groupBy(sas_date("arrdate").alias("arrdate"), "i94port").agg(
         F.count(F.lit(1)).alias("arrivals")
     )
 
+    made: list[list[str]] = []
+
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        # Rewriting the whole (small) result per batch is idempotent, so a batch replayed after a
-        # restart yields the same table.
-        batch.write.mode("overwrite").parquet(result_path)
+        # Replacing the whole (small) result per batch is idempotent, so a batch replayed after a
+        # restart yields the same table. The result before stays for those who still read it.
+        made.append(versions.replace_table(batch, result_path))
+        if len(made) > 2:
+            versions.discard(batch.sparkSession, made.pop(0))
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -91,6 +97,11 @@ def start_daily_port_counts(
     return _trigger(writer, available_now).start()
 
 
+def read_daily_port_counts(spark: SparkSession, result_path: str) -> DataFrame:
+    """The counts after the last finished micro-batch."""
+    return versions.read_table(spark, result_path, DAILY_PORT_COUNTS)
+
+
 def _batch_copies_dropper():
     """A function keeping the distinct rows of each Arrow record batch (an Arrow group-by on every
     column, so NULL and NaN stay apart and nothing goes through per-row Python). Built as a

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from helpers import data_dir
 from portolan.operators.cleaning import clean_arrivals
 from portolan.plans import arrivals, climate, model, places, profiles, warehouse
-from portolan.sources import read_all_raw, read_raw, schemas
-from portolan.sources.sinks import with_int_partitions, write_parquet
+from portolan.plans.corrections import by_month
+from portolan.sources import read_all_raw, read_raw, schemas, versions
 from portolan.streaming import run_to_end, start_fact_stream
 
 
@@ -40,13 +40,26 @@ def test_full_load_writes_five_tables_and_rerun_replaces_them(spark):
     assert cal.where(F.col("arrdate").isNull()).count() == 1
 
 
+def test_a_load_stopped_midway_and_run_again_leaves_the_tables_of_a_clean_one(spark):
+    raw, clean, again = read_all_raw(spark, data_dir("odd")), _out("clean"), _out("again")
+    warehouse.load_warehouse(spark, raw, clean)
+    early = raw | {"arrivals": raw["arrivals"].where("i94mon < 4")}
+    with pytest.raises(KeyError):  # stops after three tables, with fewer rows than they should have
+        warehouse.load_warehouse(spark, {k: v for k, v in early.items() if k != "city_demographics"}, again)
+    warehouse.load_warehouse(spark, raw, again)
+    for table in warehouse.TABLE_FOLDERS:
+        tables = [warehouse.read_star_table(spark, out, table) for out in (clean, again)]
+        assert tables[0].count() == tables[1].count() > 0
+        assert tables[0].exceptAll(tables[1]).isEmpty() and tables[1].exceptAll(tables[0]).isEmpty(), table
+
+
 def test_reload_month_replaces_only_that_month(spark):
     raw = read_all_raw(spark, data_dir("sf0.001"))
     out = _out("reload")
     fact_path = os.path.join(out, "fact")
     fact = model.build_fact(clean_arrivals(raw["arrivals"]))
     start = fact.where((F.col("i94mon") <= 3) | ((F.col("i94mon") == 4) & (F.col("immigrant_id") % 2 == 0)))
-    write_parquet(with_int_partitions(start, schemas.FACT_PARTITIONS), fact_path, partition_by=schemas.FACT_PARTITIONS)
+    versions.replace_table(start, fact_path, by_month())
     before = {(r[0], r[1]): r[2] for r in start.groupBy("i94yr", "i94mon").count().collect()}
     stored = warehouse.reload_month(
         spark, raw["arrivals"], raw["city_temperatures"], raw["residence_codes"], fact_path, out, 4
@@ -66,7 +79,7 @@ def test_reload_month_leaves_nothing_stored_under_other_years(spark):
     fact = model.build_fact(clean_arrivals(raw["arrivals"])).where("i94mon = 4 AND i94yr = 2016").limit(20)
     years = F.explode(F.array(F.lit(2015.0), F.lit(None), F.lit(float("nan")), F.lit(2016.0)))
     start = fact.where("i94mon = 4").withColumn("i94yr", years)
-    write_parquet(with_int_partitions(start, schemas.FACT_PARTITIONS), out + "/fact", partition_by=schemas.FACT_PARTITIONS)
+    versions.replace_table(start, out + "/fact", by_month())
     batch = raw["arrivals"].where("i94mon = 4 AND i94yr = 2016")
     for _ in range(2):
         stored = warehouse.reload_month(spark, batch, raw["city_temperatures"], raw["residence_codes"], out + "/fact", out, 4)

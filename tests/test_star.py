@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from helpers import data_dir
 from portolan.plans import climate, model, star, warehouse
+from portolan.sources import schemas, versions
 from portolan.sources.tables import read_all_raw
 
 
@@ -64,4 +65,4 @@ def test_an_empty_batch_leaves_the_stored_month(spark, stored):
     before = reload(month).count()
     with pytest.raises(ValueError, match="no arrivals"):
         reload(month.limit(0))
-    assert spark.read.parquet(f"{out}/fact").count() == before > 0
+    assert versions.read_table(spark, f"{out}/fact", schemas.IMMIGRATION_FACT).count() == before > 0

@@ -11,7 +11,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from portolan.sources.schemas import ARRIVALS
-from portolan.streaming import run_to_end, start_daily_port_counts, start_distinct_arrivals
+from portolan.streaming import read_daily_port_counts, run_to_end, start_daily_port_counts, start_distinct_arrivals
 
 EPOCH = dt.date(1960, 1, 1)
 
@@ -63,7 +63,7 @@ def _run_twice(spark, start):
 
 def test_daily_port_counts_include_late_records(spark):
     out = _run_twice(spark, start_daily_port_counts)
-    got = {(r["arrdate"], r["i94port"]): r["arrivals"] for r in spark.read.parquet(out).collect()}
+    got = {(r["arrdate"], r["i94port"]): r["arrivals"] for r in read_daily_port_counts(spark, out).collect()}
     assert got == {
         (dt.date(2016, 1, 5), "QNX"): 6,
         (None, "NYC"): 1,
