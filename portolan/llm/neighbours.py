@@ -2,8 +2,8 @@
 
 Equal vectors are indexed once, with their smallest ids. The vectors are dealt over shards of about
 equal size, and each shard becomes one row: a hierarchical navigable small-world graph whose levels
-are flat neighbour arrays. Queries then stream past the graph of every shard, many at a time, and
-the shards' results are merged.
+are flat neighbour arrays. Queries then stream past the graph of every shard, some thousands in a task,
+and the shards' results are merged.
 """
 
 from __future__ import annotations
@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 
 from portolan.sources.sinks import stage_table
 
-SHARD_ROWS = 8192
+#: Vectors of one shard, which every query visits, and queries of one task. Shards are as large as comparing
+#: all vectors of a shard allows.
+SHARD_ROWS = 32_768
+ASKED_AT_ONCE = 2048
 #: Links per node, on every level; how many candidates they are chosen from; nodes handled at once.
 LINKS = 32
 CHOICES = 48
 AT_ONCE = 256
 #: Vectors that a search keeps in view, and how many it follows per step.
-BEAM = 160
+BEAM = 128
 STEP = 4
 INDEX = "shard int, ids array<array<bigint>>, vectors array<double>, levels array<int>, links array<int>"
 
@@ -86,12 +89,17 @@ def _link(x: np.ndarray, n: int, above: int) -> np.ndarray:
     return links
 
 
+def _single(vectors: np.ndarray, most: np.ndarray) -> np.ndarray:
+    return (vectors / most).astype(np.float32)
+
+
 def build_graph(vectors: np.ndarray, seed: int = 7) -> tuple[np.ndarray, Graph]:
     """The order in which the graph holds the rows of ``vectors``, and the graph.
 
     A further coordinate gives all vectors the same length, so that the largest inner product is also
-    the smallest distance."""
+    the smallest distance. Links and searches work in single precision, on vectors scaled to fit."""
     n = len(vectors)
+    vectors = _single(vectors, np.abs(vectors).max())
     level = (-np.log(1 - np.random.default_rng(seed).random(n)) / np.log(LINKS)).astype(int)
     order = np.argsort(-level, kind="stable")
     squares = (vectors**2).sum(1)
@@ -172,7 +180,7 @@ def build_index(vectors: DataFrame, k: int, shard_rows: int = SHARD_ROWS) -> Dat
             {
                 "shard": table["shard"][:1],
                 "ids": [table["ids"].take(pa.array(order)).to_pylist()],
-                "vectors": [graph.vectors.ravel()],
+                "vectors": [x[order].ravel()],
                 "levels": pa.array([graph.levels], pa.list_(pa.int32())),
                 "links": [np.concatenate([l.ravel() for l in graph.links])],
             }
@@ -197,17 +205,19 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, shard_rows: int =
     index = build_index(rows.select("vec_id", "vector"), k, shard_rows)
     sizes = index.select("shard", (F.size("vectors") / F.size("ids")).cast("int").alias("length"))
     asked = rows.where("asks").select("vec_id", "vector").distinct()
-    asked = asked.join(sizes, F.size("vector") == F.col("length"))
+    parts = max(1, ceil(asked.count() / ASKED_AT_ONCE))
+    asked = asked.join(sizes, F.size("vector") == F.col("length")).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
     empty = {name: F.lit(None).cast(kind) for name, kind in (("levels", "array<int>"), ("links", "array<int>"))}
-    stream = index.select("shard", F.lit(None).cast("long").alias("query_id"), "ids", "vectors", "levels", "links").unionByName(
+    copies = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
+    stream = index.select("shard", F.lit(None).cast("long").alias("query_id"), "ids", "vectors", "levels", "links", copies).unionByName(
         asked.select(
-            "shard", F.col("vec_id").alias("query_id"), F.lit(None).cast("array<array<bigint>>").alias("ids"),
+            "shard", "part", F.col("vec_id").alias("query_id"), F.lit(None).cast("array<array<bigint>>").alias("ids"),
             F.col("vector").alias("vectors"), *[c.alias(n) for n, c in empty.items()],
         )
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        graph, ids = None, []
+        graph, ids, vectors = None, [], None
         for batch in batches:
             asks = batch.column(1).is_valid().to_numpy(zero_copy_only=False)
             heads = np.flatnonzero(~asks)
@@ -217,16 +227,17 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, shard_rows: int =
                     ids, levels, links = ids.as_py(), levels.as_py(), links.values.to_numpy()
                     cuts = np.cumsum(levels) * LINKS
                     parts = [p.reshape(-1, LINKS) for p in np.split(links, cuts[:-1])]
-                    graph = Graph(x.values.to_numpy().reshape(len(ids), -1), levels, parts)
+                    vectors = x.values.to_numpy().reshape(len(ids), -1)
+                    graph = Graph(_single(vectors, np.abs(vectors).max()), levels, parts)
                     start += 1
                 for a in range(start, stop, 1024):
                     some = batch.slice(a, min(1024, stop - a))
                     queries = some.column(3).flatten().to_numpy().reshape(some.num_rows, -1)
-                    yield _answers(some.column(1), queries, graph, ids, k)
+                    yield _answers(some.column(1), queries, graph, vectors, ids, k)
 
     pairs = "array<struct<lower: double, vec_id: bigint>>"
     found = (
-        stream.repartition(F.col("shard")).sortWithinPartitions("shard", F.col("query_id").asc_nulls_first())
+        stream.repartition("shard", "part").sortWithinPartitions("shard", "part", F.col("query_id").asc_nulls_first())
         .mapInArrow(run, f"query_id long, found {pairs}")
     )
     merged = found.groupBy("query_id").agg(F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k).alias("found"))
@@ -235,9 +246,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, shard_rows: int =
     )
 
 
-def _answers(asking: pa.Array, queries: np.ndarray, graph: Graph, ids: list[list[int]], k: int) -> pa.RecordBatch:
-    """The k best ids of one shard for each query, with negated scores so that they sort upwards."""
-    rows, scores = search(graph, queries)
+def _answers(
+    asking: pa.Array, queries: np.ndarray, graph: Graph, vectors: np.ndarray, ids: list[list[int]], k: int
+) -> pa.RecordBatch:
+    """The k best ids of one shard for each query, with negated scores so that they sort upwards. The scores
+    of what the search has found are computed anew from the given ``vectors``, in double precision."""
+    rows, _ = search(graph, _single(queries, np.abs(queries).max(1, keepdims=True)))
+    scores = np.where(rows < 0, -np.inf, (vectors[rows] @ queries[:, :, None])[:, :, 0])
     out = []
     for own, row, score in zip(asking.to_pylist(), rows, scores):
         order = np.argsort(-score, kind="stable")
