@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +25,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from portolan.llm.batches import by_size
 from portolan.sources.sinks import stage_table
 
 #: Characters of a byte range, how many ranges one join takes, and stretches that a task remembers.
 RANGE = 32_768
 JOINED = 16
-REMEMBERED = 200_000
-#: Characters encoded in one call.
+REMEMBERED = 150_000
+#: Characters encoded in one call, and of texts handled together.
 AT_ONCE = 1 << 16
+TOGETHER = 1 << 20
 #: A stretch begins at a blank or line feed after a character that isn't white space. Both tokenizers
 #: always cut there, so equal stretches have equal tokens.
 STRETCH = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
@@ -102,6 +105,7 @@ class Aligner:
     """Encodes text with both tokenizers. Stretches of text are encoded once and remembered."""
 
     def __init__(self, file_a: bytes, file_b: bytes) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark deals out the cores
         self.a = Tokenizer.from_str(file_a.decode())
         self.a.encode_special_tokens = True
         self.a.no_truncation()
@@ -118,13 +122,21 @@ class Aligner:
         self.size_a, self.size_b = (np.array([len(t) for t in bs], np.int64) for bs in (self.bytes_a, self.bytes_b))
         self.known: dict[str, tuple] = {}
 
-    def fragment(self, text: str) -> Fragment:
-        """The fragment of a range that begins and ends where stretches do."""
-        stretches = STRETCH.findall(text)
+    def fragments(self, texts: list[str]) -> list[Fragment]:
+        """The fragments of ranges that begin and end where stretches do."""
+        return [f for some in by_size(texts, TOGETHER) for f in self._fragments(some)]
+
+    def _fragments(self, texts: list[str]) -> list[Fragment]:
+        cut = [STRETCH.findall(t) for t in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        self.learn(list(set(stretches) - self.known.keys()))
-        n_a, n_b, sound, links, groups = zip(*map(self.known.__getitem__, stretches))
+        known = self.known
+        self.learn([s for s in set(chain.from_iterable(cut)) if s not in known])
+        return [self._fragment([*map(self.known.__getitem__, c)]) if c else Fragment() for c in cut]
+
+    @staticmethod
+    def _fragment(stretches: list[tuple]) -> Fragment:
+        n_a, n_b, sound, links, groups = zip(*stretches)
         if not all(sound):
             return Fragment(sound=False)
         head, _, closed = ";".join(groups).partition(";")
@@ -146,7 +158,7 @@ class Aligner:
         """Encode stretches in one go, after a first one that takes the model's own blank. If that doesn't
         give back their bytes, halves are tried until the unsound ones stand alone."""
         text = " a" + "".join(new)
-        ids_a = np.array(self.a.encode(text, add_special_tokens=False).ids, np.int64)
+        ids_a = np.array(self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
         ids_b = np.array(self.b.encode(text[1:]), np.int64)
         raw = text.encode()
         if not all(b"".join(map(table.__getitem__, ids.tolist())) == raw for table, ids in ((self.bytes_a, ids_a), (self.bytes_b, ids_b))):
@@ -158,7 +170,10 @@ class Aligner:
             return
         ends_a, ends_b = np.cumsum(self.size_a[ids_a]), np.cumsum(self.size_b[ids_b])
         cuts_a, cuts_b, links, a, b = _common(ids_a, ends_a, ids_b, ends_b)
-        groups = [f"{','.join(a[i:j])}|{','.join(b[k:m])}" for i, j, k, m in zip([0, *cuts_a], cuts_a, [0, *cuts_b], cuts_b)]
+        groups = [
+            f"{a[i]}|{b[k]}" if j - i == m - k == 1 else f"{','.join(a[i:j])}|{','.join(b[k:m])}"
+            for i, j, k, m in zip([0, *cuts_a], cuts_a, [0, *cuts_b], cuts_b)
+        ]
         edges = 2 + np.cumsum([0, *(len(s.encode()) for s in new)])
         at = (np.searchsorted(ends_a[np.array(cuts_a) - 1], edges) + 1).tolist()
         for s, i, j in zip(new, at, at[1:]):
@@ -215,14 +230,16 @@ def align_tokens(docs: DataFrame, file_a: bytes, file_b: bytes, size: int = RANG
         aligner, key = Aligner(*shared.value), TaskContext.get().partitionId() << 40
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
+                ids, texts = (c.to_pylist() for c in batch.slice(start, 1000).columns)
+                cut = [ranges(" " + t, size) if t else [""] for t in texts]
+                whole = iter(aligner.fragments([c[0] for c in cut if len(c) == 1]))
                 rows = []
-                for doc_id, text in zip(*[c.to_pylist() for c in batch.slice(start, 1000).columns]):
-                    cut = ranges(" " + text, size) if text else []
-                    if len(cut) > 1:
+                for doc_id, c in zip(ids, cut):
+                    if len(c) > 1:
                         key += 1
-                        rows += [(key, i, r, doc_id, *[None] * 5) for i, r in enumerate(cut)]
+                        rows += [(key, i, r, doc_id, *[None] * 5) for i, r in enumerate(c)]
                     else:
-                        rows.append((None, None, None, *_finished(doc_id, aligner.fragment(cut[0]) if cut else Fragment())))
+                        rows.append((None, None, None, *_finished(doc_id, next(whole))))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), first)], schema=first)
 
     def row_of(key: int, place: int, doc_id: int | None, f: Fragment) -> pa.RecordBatch:
@@ -233,20 +250,22 @@ def align_tokens(docs: DataFrame, file_a: bytes, file_b: bytes, size: int = RANG
         aligner = Aligner(*shared.value)
         for batch in batches:
             for key, place, doc_id, text in zip(*batch.columns):
-                yield row_of(key.as_py(), place.as_py(), doc_id.as_py(), aligner.fragment(text.as_py()))
+                yield row_of(key.as_py(), place.as_py(), doc_id.as_py(), *aligner.fragments([text.as_py()]))
 
-    def join(table: pa.Table) -> pa.Table:
-        """Neighbouring fragments of a document become one."""
+    def joined(table: pa.Table) -> Fragment:
         whole = Fragment()
         for row in table.sort_by("part").to_pylist():
             whole += Fragment(row["n_a"], row["n_b"], row["sound"], np.array(row["links"], np.int64).tobytes(), *[row[n] for n in piece.names[7:]])
-        return pa.Table.from_batches([row_of(table["key"][0].as_py(), table["part"][0].as_py() // JOINED, table["doc_id"][0].as_py(), whole)])
+        return whole
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                whole = Fragment(row["n_a"], row["n_b"], row["sound"], np.array(row["links"], np.int64).tobytes(), *[row[n] for n in piece.names[7:]])
-                yield pa.RecordBatch.from_arrays([pa.array([v], t.type) for v, t in zip(_finished(row["doc_id"], whole), done)], schema=done)
+    def join(table: pa.Table) -> pa.Table:
+        """Neighbouring fragments of a document become one."""
+        return pa.Table.from_batches([row_of(table["key"][0].as_py(), table["part"][0].as_py() // JOINED, table["doc_id"][0].as_py(), joined(table))])
+
+    def finish(table: pa.Table) -> pa.Table:
+        """The last fragments of a document become its groups."""
+        row = _finished(table["doc_id"][0].as_py(), joined(table))
+        return pa.table([pa.array([v], t.type) for v, t in zip(row, done)], schema=done)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     begun = stage_table(texts.mapInArrow(short_texts, f"key long, part long, range string, {ALIGNED}"), "aligned-tokens")
@@ -257,10 +276,10 @@ def align_tokens(docs: DataFrame, file_a: bytes, file_b: bytes, size: int = RANG
         return short
     kind = f"key long, part long, doc_id long, {FRAGMENT}"
     pieces = cut.repartition("key", "part").mapInArrow(encode_ranges, kind)
-    while last:
+    while last >= JOINED:
         pieces = pieces.groupBy("key", F.expr(f"part div {JOINED}")).applyInArrow(join, kind)
         last //= JOINED
-    return short.unionByName(stage_table(pieces.mapInArrow(finish, ALIGNED), "aligned-long-texts"))
+    return short.unionByName(stage_table(pieces.groupBy("key").applyInArrow(finish, ALIGNED), "aligned-long-texts"))
 
 
 def score_links(aligned: DataFrame) -> DataFrame:
