@@ -134,6 +134,7 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: tokens of two tokenizers, the groups in which they cover the same bytes, and how
     usual the links between them are."""
     vocabularies = (token_alignment.read_file(spark, tokenizer_file(name)) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
-    scored = token_alignment.score_links(token_alignment.align_tokens(_read(spark, data_dir, "documents"), *vocabularies))
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return scored.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+    aligned = token_alignment.align_tokens(_read(spark, data_dir, "documents"), *vocabularies)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    scored = token_alignment.score_links(aligned.select("doc_id", "n_a", "n_b", "pairs", "times", digest))
+    return scored.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")

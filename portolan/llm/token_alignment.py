@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -31,7 +31,7 @@ from portolan.sources.sinks import stage_table
 #: Characters of a byte range, how many ranges one join takes, and stretches that a task remembers.
 RANGE = 32_768
 JOINED = 16
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 #: Characters encoded in one call, and of texts handled together.
 AT_ONCE = 1 << 16
 TOGETHER = 1 << 20
@@ -283,28 +283,22 @@ def align_tokens(docs: DataFrame, file_a: bytes, file_b: bytes, size: int = RANG
 
 
 def score_links(aligned: DataFrame) -> DataFrame:
-    """``aligned`` (doc_id, pairs, times, ...) with ``n_links``, how many links a document has, ``count_sum``,
-    how often each of them occurs in all documents, added up, and ``n_best``, those of its links that are
-    the most frequent one of their B token, ties included.
+    """``aligned`` (pairs, times and others) without these two, but with ``n_links``, how many links a row
+    has, ``count_sum``, how often each of them occurs in all rows, added up, and ``n_best``, those of its
+    links that are the most frequent one of their B token, ties included.
 
     The counts go to every task. They are bounded by the vocabularies: of two tokens that end together,
     one is an ending of the other, so there are at most as many pairs as both vocabularies have bytes.
     """
-    each = aligned.select(F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("link.*")
-    counts = each.groupBy("pairs").agg(F.sum("times").alias("n")).orderBy("pairs").toArrow()
-    pairs, n = (counts[c].to_numpy() for c in ("pairs", "n"))
-    of_b = pairs & 0xFFFFFFFF
-    most = np.zeros(int(of_b.max(initial=0)) + 1, np.int64)
-    np.maximum.at(most, of_b, n)
-    shared = aligned.sparkSession.sparkContext.broadcast((pairs, n, n == most[of_b]))
-
-    @F.arrow_udf("struct<n_links: bigint, n_best: bigint, count_sum: bigint>")
-    def score(links: pa.Array, times: pa.Array) -> pa.Array:
-        known, counted, best = shared.value
-        where, often = np.searchsorted(known, links.flatten().to_numpy()), times.flatten().to_numpy().astype(np.int64)
-        sizes = links.value_lengths().to_numpy()
-        edges = np.concatenate([[0], np.cumsum(sizes)])
-        sums = [np.concatenate([[0], np.cumsum(v)]) for v in (often, often * best[where], often * counted[where])]
-        return pa.StructArray.from_arrays([pa.array(s[edges[1:]] - s[edges[:-1]]) for s in sums], ["n_links", "n_best", "count_sum"])
-
-    return aligned.withColumn("scores", score("pairs", "times")).select("*", "scores.*").drop("scores")
+    others = [c for c in aligned.columns if c not in ("pairs", "times")]
+    numbered = aligned.withColumn("__row", F.monotonically_increasing_id())
+    each = numbered.select("__row", *others, F.explode_outer(F.arrays_zip("pairs", "times")).alias("link"))
+    counts = each.where("link IS NOT NULL").groupBy(F.col("link.pairs").alias("pair")).agg(F.sum("link.times").alias("count"))
+    most = F.max("count").over(Window.partitionBy(F.col("pair").bitwiseAND(0xFFFFFFFF)))
+    known = F.broadcast(counts.withColumn("best", (F.col("count") == most).cast("int")))
+    times = F.col("link.times")
+    sums = {"n_links": times, "n_best": times * F.col("best"), "count_sum": times * F.col("count")}
+    return (
+        each.join(known, F.col("link.pairs") == F.col("pair"), "left").groupBy("__row", *others)
+        .agg(*[F.coalesce(F.sum(v), F.lit(0)).cast("long").alias(n) for n, v in sums.items()]).drop("__row")
+    )
