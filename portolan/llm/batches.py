@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import gc
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 
@@ -25,3 +27,17 @@ def by_size(texts: list[str], most: int = 1 << 22) -> Iterator[list[str]]:
         size += len(text)
     if some:
         yield some
+
+
+def tidy(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``task``, which at its end returns the memory it has freed to the system: Spark keeps idle Python
+    workers, and what they hold counts against the executor."""
+
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+    return run

@@ -25,13 +25,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from portolan.llm.batches import by_size
+from portolan.llm.batches import by_size, tidy
 from portolan.sources.sinks import stage_table
 
 #: Characters of a byte range, how many ranges one join takes, and stretches that a task remembers.
 RANGE = 32_768
 JOINED = 16
-REMEMBERED = 300_000
+REMEMBERED = 250_000
 #: Characters encoded in one call, and of texts handled together.
 AT_ONCE = 1 << 16
 TOGETHER = 1 << 20
@@ -229,8 +229,8 @@ def align_tokens(docs: DataFrame, file_a: bytes, file_b: bytes, size: int = RANG
         """Align short texts; cut long ones."""
         aligner, key = Aligner(*shared.value), TaskContext.get().partitionId() << 40
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                ids, texts = (c.to_pylist() for c in batch.slice(start, 1000).columns)
+            for start in range(0, batch.num_rows, 250):
+                ids, texts = (c.to_pylist() for c in batch.slice(start, 250).columns)
                 cut = [ranges(" " + t, size) if t else [""] for t in texts]
                 whole = iter(aligner.fragments([c[0] for c in cut if len(c) == 1]))
                 rows = []
@@ -268,14 +268,14 @@ def align_tokens(docs: DataFrame, file_a: bytes, file_b: bytes, size: int = RANG
         return pa.table([pa.array([v], t.type) for v, t in zip(row, done)], schema=done)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    begun = stage_table(texts.mapInArrow(short_texts, f"key long, part long, range string, {ALIGNED}"), "aligned-tokens")
+    begun = stage_table(texts.mapInArrow(tidy(short_texts), f"key long, part long, range string, {ALIGNED}"), "aligned-tokens")
     cut = begun.where(F.col("key").isNotNull()).select("key", "part", "doc_id", "range")
     short = begun.where(F.col("key").isNull()).select(*done.names)
     last = cut.agg(F.max("part")).first()[0]
     if last is None:
         return short
     kind = f"key long, part long, doc_id long, {FRAGMENT}"
-    pieces = cut.repartition("key", "part").mapInArrow(encode_ranges, kind)
+    pieces = cut.repartition("key", "part").mapInArrow(tidy(encode_ranges), kind)
     while last >= JOINED:
         pieces = pieces.groupBy("key", F.expr(f"part div {JOINED}")).applyInArrow(join, kind)
         last //= JOINED
