@@ -1,10 +1,12 @@
 """Command line: run the full load or any job on a folder of raw tables.
 
     spark-submit --py-files portolan.zip -m portolan load RAW_DIR OUT_DIR
+    python -m portolan publish RAW_DIR PUBLISHED_DIR
     python -m portolan run climate.arrivals_by_climate RAW_DIR [--write OUT] [--show 20]
 
 ``RAW_DIR`` holds one ``<table>.parquet`` per raw table. ``load`` writes the five star tables under
-``OUT_DIR`` and prints the non-empty check; ``run`` shows a job's result or writes it as Parquet.
+``OUT_DIR`` and prints the non-empty check; ``publish`` shows a load to readers of ``PUBLISHED_DIR`` only if its
+tables and their links pass all checks; ``run`` shows a job's result or writes it as Parquet.
 The Spark session comes from the environment (spark-submit options or spark-defaults).
 """
 
@@ -16,7 +18,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-_MODULES = ("arrivals", "cleaning", "climate", "model", "places", "profiles", "warehouse")
+_MODULES = ("arrivals", "cleaning", "climate", "model", "places", "profiles", "warehouse", "star", "dictionary")
 
 
 def _job(spec: str):
@@ -35,6 +37,9 @@ def main(argv: list[str] | None = None) -> int:
     load = sub.add_parser("load", help="clean the raw tables and write the star schema")
     load.add_argument("raw_dir")
     load.add_argument("out_dir")
+    publish = sub.add_parser("publish", help="load, check tables and links, and switch readers to the result if all pass")
+    publish.add_argument("raw_dir")
+    publish.add_argument("published_dir")
     run = sub.add_parser("run", help="run one job, e.g. climate.arrivals_by_climate")
     run.add_argument("job")
     run.add_argument("raw_dir")
@@ -49,6 +54,17 @@ def main(argv: list[str] | None = None) -> int:
         report = warehouse_full_load(spark, args.raw_dir, args.out_dir)
         report.show(truncate=False)
         return 0 if all(r["passed"] for r in report.collect()) else 1
+    if args.command == "publish":
+        from portolan.plans.publishing import RefusedLoad, publish_warehouse
+        from portolan.sources.tables import read_all_raw
+
+        try:
+            publish_warehouse(spark, read_all_raw(spark, args.raw_dir), args.published_dir).show(truncate=False)
+        except RefusedLoad as refused:
+            refused.report.show(truncate=False)
+            print(refused, file=sys.stderr)
+            return 1
+        return 0
     result = _job(args.job)(spark, args.raw_dir)
     if args.write:
         result.write.mode("overwrite").parquet(args.write)

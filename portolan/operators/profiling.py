@@ -21,13 +21,13 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
 
 
-def _present(df: DataFrame, name: str) -> Column:
+def present(df: DataFrame, name: str) -> Column:
     """The column with NaN turned into NULL, so aggregates skip it like a NULL."""
     c = F.col(name)
     return F.when(~F.isnan(c), c) if is_floating(df, name) else c
 
 
-def _long(
+def to_long(
     wide: DataFrame, ids: Sequence[str], stats: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Unpivot ``<stat>__<column>`` fields of a wide aggregate into one row per column."""
@@ -44,7 +44,7 @@ def profile_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     columns = list(columns or numeric_columns(df))
     aggs = []
     for c in columns:
-        v = _present(df, c)
+        v = present(df, c)
         aggs += [
             F.count(v).alias(f"n__{c}"),
             F.avg(v).cast("double").alias(f"mean__{c}"),
@@ -52,10 +52,10 @@ def profile_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Data
             F.min(v).cast("double").alias(f"min__{c}"),
             F.max(v).cast("double").alias(f"max__{c}"),
         ]
-    base = _long(df.agg(*aggs), [], ["n", "mean", "stddev", "min", "max"], columns)
+    base = to_long(df.agg(*aggs), [], ["n", "mean", "stddev", "min", "max"], columns)
 
-    values = _long(
-        df.select(*[_present(df, c).cast("double").alias(f"v__{c}") for c in columns]),
+    values = to_long(
+        df.select(*[present(df, c).cast("double").alias(f"v__{c}") for c in columns]),
         [],
         ["v"],
         columns,
@@ -74,7 +74,7 @@ def profile_numeric_approx(
     columns = list(columns or numeric_columns(df))
     aggs = []
     for c in columns:
-        v = _present(df, c).cast("double")
+        v = present(df, c).cast("double")
         q = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
         aggs += [
             F.count(v).alias(f"n__{c}"),
@@ -82,7 +82,7 @@ def profile_numeric_approx(
             F.max(v).alias(f"max__{c}"),
             q.alias(f"q__{c}"),
         ]
-    long = _long(df.agg(*aggs), [], ["n", "min", "q", "max"], columns)
+    long = to_long(df.agg(*aggs), [], ["n", "min", "q", "max"], columns)
     return long.select(
         "column",
         "n",
@@ -98,11 +98,11 @@ def profile_categorical(df: DataFrame, columns: Sequence[str] | None = None) ->
     """Per column: non-missing count n, distinct values, the most frequent value as text (ties to
     the smallest text) and its frequency. Numbers are compared by value and shown as text."""
     columns = list(columns or df.columns)
-    counts = _long(
-        df.agg(*[F.count(_present(df, c)).alias(f"n__{c}") for c in columns]), [], ["n"], columns
+    counts = to_long(
+        df.agg(*[F.count(present(df, c)).alias(f"n__{c}") for c in columns]), [], ["n"], columns
     )
-    values = _long(
-        df.select(*[_present(df, c).alias(f"v__{c}") for c in columns]).select(
+    values = to_long(
+        df.select(*[present(df, c).alias(f"v__{c}") for c in columns]).select(
             # adding 0.0 turns -0.0 into the equal 0.0
             *[(F.col(f"v__{c}") + 0.0 if df.schema[c].dataType.typeName() in ("double", "float") else F.col(f"v__{c}")).cast("string").alias(f"v__{c}") for c in columns]
         ),
@@ -135,7 +135,7 @@ def profile_nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in tables.items():
         wide = df.agg(F.count(F.lit(1)).alias("rows"), *_missing_wide(df, df.columns))
-        long = _long(wide, ["rows"], ["missing"], df.columns)
+        long = to_long(wide, ["rows"], ["missing"], df.columns)
         parts.append(
             long.select(
                 F.lit(name).alias("table_name"),
@@ -155,7 +155,7 @@ def missingness_by_bucket(df: DataFrame, bucket: str | Column, bucket_name: str)
     wide = df.groupBy(b.alias(bucket_name)).agg(
         F.count(F.lit(1)).alias("rows"), *_missing_wide(df, df.columns)
     )
-    long = _long(wide, [bucket_name, "rows"], ["missing"], df.columns)
+    long = to_long(wide, [bucket_name, "rows"], ["missing"], df.columns)
     return long.select(
         bucket_name,
         "column",
@@ -164,10 +164,40 @@ def missingness_by_bucket(df: DataFrame, bucket: str | Column, bucket_name: str)
     )
 
 
+def missing_together(df: DataFrame, sizes: Sequence[int] = (2, 3)) -> DataFrame:
+    """Per set of so many columns: ``columns`` (their names in table order), the rows in which all of them
+    are missing, and that count's share of all rows (NULL for an empty table). Sets that are never missing
+    together are listed too.
+
+    Rows are first counted by which columns they lack, so only distinct patterns are taken apart.
+    """
+    names = df.columns
+    words = [range(i, min(i + 62, len(names))) for i in range(0, len(names), 62)]
+    bits = [reduce(Column.bitwiseOR, [F.when(is_missing(df, names[i]), 1 << (i - w[0])).otherwise(0).cast("long") for i in w]) for w in words]
+    patterns = df.groupBy(*[b.alias(f"__w{k}") for k, b in enumerate(bits)]).agg(F.count(F.lit(1)).alias("__n"))
+    lacking = [F.when(F.col(f"__w{k}").bitwiseAND(F.lit(1 << (i - w[0])).cast("long")) != 0, i) for k, w in enumerate(words) for i in w]
+    everything = df.sparkSession.range(1).select(F.array(*[F.lit(i) for i in range(len(names))]).alias("__lacking"), F.lit(0).cast("long").alias("__n"))
+    counted = patterns.select(F.array_compact(F.array(*lacking)).alias("__lacking"), "__n").unionAll(everything)
+
+    def longer(sets: Column) -> Column:
+        later = lambda s: F.filter("__lacking", lambda i: i > F.element_at(s, -1))
+        return F.flatten(F.transform(sets, lambda s: F.transform(later(s), lambda i: F.concat(s, F.array(i)))))
+
+    by_size = [F.transform("__lacking", lambda i: F.array(i))]
+    while len(by_size) < max(sizes):
+        by_size.append(longer(by_size[-1]))
+    sets = counted.select(F.explode(F.concat(*[by_size[n - 1] for n in sizes])).alias("__set"), "__n")
+    rows = patterns.agg(F.sum("__n").alias("rows")).scalar()
+    listed = F.array(*[F.lit(n) for n in names])
+    return sets.groupBy("__set").agg(F.sum("__n").alias("missing_together")).select(
+        F.transform("__set", lambda i: F.get(listed, i)).alias("columns"), "missing_together", F.try_divide("missing_together", rows).alias("share")
+    )
+
+
 def sparse_columns(df: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Columns whose missing share is at least ``threshold``, with that share."""
     wide = df.agg(F.count(F.lit(1)).alias("rows"), *_missing_wide(df, df.columns))
-    long = _long(wide, ["rows"], ["missing"], df.columns)
+    long = to_long(wide, ["rows"], ["missing"], df.columns)
     share = F.try_divide(F.col("missing"), F.col("rows"))
     return long.select("column", share.alias("missing_share")).where(
         F.col("missing_share") >= threshold

@@ -12,10 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portolan.operators.names import match_forms, name_form
 from portolan.operators.nearest import nearest_places
 from portolan.operators.stats import pearson
 from portolan.operators.two_way import adjusted_means
 from portolan.plans.model import cleaned_arrivals, cleaned_readings, country_means
+from portolan.sources.sinks import stage_table
 from portolan.sources.tables import read_raw
 
 # Climate bands by mean temperature in degrees Celsius: cold below 10, temperate below 20, warm
@@ -248,6 +250,18 @@ def country_monthly_temperature(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def matched_country_temperatures(residence_codes: DataFrame, clean_readings: DataFrame) -> DataFrame:
+    """Per distinct code and name of ``residence_codes``: the country of the readings that it matches
+    despite accents, case and small misspellings, the edit distance and that country's mean temperature; all
+    three NULL without a match. Two spellings of a name never share a country."""
+    codes = residence_codes.select("code", "Name").distinct().withColumn("__form", name_form("Name"))
+    means = clean_readings.groupBy(name_form("Country").alias("form")).agg(F.avg("AverageTemperature").alias("average_temperature"))
+    means = stage_table(means, "country-means")
+    matches = match_forms(codes.select(F.col("__form").alias("form")), means).join(means, F.col("right") == F.col("form"))
+    matches = matches.select(F.col("left").alias("__form"), F.col("right").alias("matched"), "distance", "average_temperature")
+    return codes.join(matches, "__form", "left").drop("__form")
+
+
 def city_temperature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city: first and last month, months present, months without a usable reading, and
     months read more than once."""

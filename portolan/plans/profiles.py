@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.operators import cleaning as ops
-from portolan.operators import profiling, quality
+from portolan.operators import profiling, quality, running_profile
+from portolan.operators.key_search import minimal_keys
+from portolan.functions.dates import calendar_parts, sas_date
 from portolan.functions.ids import ordered_id
 from portolan.plans import model
+from portolan.sources.locations import new_location
+from portolan.sources.schemas import DEMOGRAPHICS_RENAMES
 from portolan.sources.sinks import stage_table
 from portolan.sources.tables import read_all_raw, read_raw
 
@@ -68,6 +72,42 @@ def missingness_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.missingness_by_bucket(read_raw(spark, data_dir, "arrivals"), "i94mon", "i94mon")
 
 
+def columns_missing_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows in which two or three arrivals columns are missing together, for every pair and triple."""
+    found = profiling.missing_together(read_raw(spark, data_dir, "arrivals"))
+    return found.select(*[F.get("columns", F.lit(i)).alias(f"column_{i + 1}") for i in range(3)], "missing_together", "share")
+
+
+def arrivals_profile_to_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Profile of the numeric arrivals columns after each monthly batch, over it and all before it. Records
+    without a month come first. Each batch reads its own records and the profile stored before."""
+    table = output_dir or new_location(spark, "arrivals-profile")
+    arrivals = read_raw(spark, data_dir, "arrivals")
+    month = F.when(~F.isnan("i94mon"), F.col("i94mon"))
+    months = [r[0] for r in arrivals.select(month.alias("month")).distinct().orderBy(F.col("month").asc_nulls_first()).collect()]
+    for m in months:
+        batch = arrivals.where(F.col("i94mon") == m if m is not None else F.col("i94mon").isNull() | F.isnan("i94mon"))
+        running_profile.add_batch(batch, table, str(m), ARRIVAL_NUMERIC)
+    if not months:  # no batch, no profile
+        return arrivals.selectExpr("i94mon", "'' AS column", "1L AS n", *[f"i94mon AS {c}" for c in ("min", "p25", "p50", "p75", "max")])
+    profiles = running_profile.read_profiles(spark, table)
+    return profiles.select(F.expr("try_cast(batch AS double)").alias("i94mon"), *profiles.columns[1:])
+
+
+def dimension_minimal_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every smallest set of columns that identifies a row of a dimension, without its generated id."""
+    dates = model.cleaned_arrivals(spark, data_dir, "arrdate").select(sas_date("arrdate").alias("arrdate")).distinct()
+    cities = ops.clean_demographics(read_raw(spark, data_dir, "city_demographics"))
+    tables = {
+        "immigration_calendar": dates.withColumns(calendar_parts("arrdate")),
+        "country": model.country_dimension(spark, data_dir),
+        "demographics": model.rename_columns(cities, DEMOGRAPHICS_RENAMES),
+        "air_traffic": model.airport_table(spark, data_dir),
+    }
+    rows = [(name, ", ".join(key), len(key)) for name, table in tables.items() for key in minimal_keys(stage_table(table, "keys"))]
+    return spark.createDataFrame(rows, "table_name string, key_columns string, size int")
+
+
 def sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals columns at least 80% missing: the ones arrivals cleaning drops."""
     return profiling.sparse_columns(read_raw(spark, data_dir, "arrivals"), 0.8)

@@ -16,7 +16,7 @@ from portolan.plans import climate, model, places, warehouse
 from portolan.sources.locations import new_location
 from portolan.sources.schemas import DEMOGRAPHICS_RENAMES
 from portolan.sources.sinks import write_parquet
-from portolan.sources.tables import read_all_raw
+from portolan.sources.tables import read_all_raw, read_raw
 
 #: Columns of the fact that link it to a dimension: dimension, its table, its key, the fact's column.
 LINKS = (
@@ -24,6 +24,8 @@ LINKS = (
     ("country", "country", "country_code", "country_residence_code"),
     ("demographics", "demographics", "state_code", "state_code"),
 )
+#: Dimensions of the subtotals and their columns.
+SUBTOTALS = {"month": ("arrival_year", "arrival_month"), "country": ("country_residence_code",), "state": ("state_code",), "visa": ("i94visa",)}
 DASHBOARD_PARTITIONS = ("arrival_year", "arrival_month")
 
 
@@ -79,6 +81,27 @@ def dashboard(fact: DataFrame, country: DataFrame, demographics: DataFrame) -> D
     return joined.drop("__code", "__state")
 
 
+def subtotals(fact: DataFrame) -> DataFrame:
+    """Arrivals and distinct travellers for every combination of the ``SUBTOTALS`` dimensions, from none
+    (``total``) to all. ``level`` names the dimensions that a row is for; the columns of the others are NULL.
+
+    All records of a traveller meet in one task, which finds the rows that the traveller counts in. Only
+    counts are shuffled after that, instead of every record once per level.
+    """
+    columns = [c for part in SUBTOTALS.values() for c in part]
+    traveller = F.when(~F.isnan("admnum"), F.col("admnum")).alias("__traveller")
+    fact = fact.withColumns({"arrival_year": F.year("arrdate"), "arrival_month": F.month("arrdate")})
+    # records without a traveller, and those of a very frequent one, are counted before they can meet in one task
+    stays = fact.groupBy(*columns, traveller).agg(F.count(F.lit(1)).alias("__n")).repartition("__traveller")
+    levels = stays.withColumn("__level", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(SUBTOTALS) - 1))))
+    used = {name: F.col("__level").bitwiseAND(F.lit(1 << i)) != 0 for i, name in enumerate(SUBTOTALS)}
+    levels = levels.withColumns({c: F.when(used[name], F.col(c)) for name, part in SUBTOTALS.items() for c in part})
+    once = levels.groupBy("__traveller", "__level", *columns).agg(F.sum("__n").alias("__n"))
+    counts = once.groupBy("__level", *columns).agg(F.sum("__n").alias("arrivals"), F.count("__traveller").alias("travellers"))
+    level = F.concat_ws(", ", *[F.when(is_used, name) for name, is_used in used.items()])
+    return counts.select(F.coalesce(F.nullif(level, F.lit("")), F.lit("total")).alias("level"), *columns, "arrivals", "travellers")
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs: they first write the star tables they read
 
@@ -106,3 +129,11 @@ def arrivals_dashboard_load(spark: SparkSession, data_dir: str, output_dir: str
     table, path = dashboard(*star), f"{output_dir.rstrip('/')}/arrivals_dashboard"
     write_parquet(table, path, partition_by=DASHBOARD_PARTITIONS)
     return spark.read.schema(table.schema).parquet(path).select(*table.columns)
+
+
+def arrivals_subtotals_from_star(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every subtotal of arrivals and travellers by month, country, state and visa category, answered
+    from the written fact."""
+    output_dir = output_dir or new_location(spark, "subtotals-star")
+    warehouse.write_fact(read_raw(spark, data_dir, "arrivals"), warehouse.table_location(output_dir, "immigration_fact"))
+    return subtotals(warehouse.read_star_table(spark, output_dir, "immigration_fact"))

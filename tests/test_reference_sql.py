@@ -13,7 +13,7 @@ from compare import assert_same_rows
 from helpers import data_dir, duck
 
 PLANS = os.path.join(os.path.dirname(__file__), "..", "portolan", "plans")
-MODULES = ["model", "climate", "arrivals", "places", "cleaning", "profiles", "warehouse"]
+MODULES = ["model", "climate", "arrivals", "places", "cleaning", "profiles", "warehouse", "star", "dictionary"]
 
 
 def _job(name: str):
