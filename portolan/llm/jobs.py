@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import posixpath
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,9 @@ def tokenizer_file(name: str) -> str:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    return spark.conf.get(SURROGATE_KEY, "portolan")
+    """The key in the session's settings. Without one, a random key that nobody knows: stand-ins then agree
+    within the run only."""
+    return spark.conf.get(SURROGATE_KEY, None) or token_hex(32)
 
 
 def domain_of() -> Column:
@@ -92,12 +95,13 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return round_trip(_read(spark, data_dir, "documents"))
 
 
-def round_trip(docs: DataFrame) -> DataFrame:
+def round_trip(docs: DataFrame, *more: str) -> DataFrame:
+    """Per document: its number of tokens and both digests, and ``more`` columns of the encoded text, such as ``ids``."""
     tokens = byte_bpe.read_ranks(docs.sparkSession, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     decoded = byte_bpe.decode(byte_bpe.encode(docs, tokens), tokens)
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), *more,
     )
 
 

@@ -44,6 +44,8 @@ ALLOWED = (
 #: Words and short numbers joined by dashes, underscores or slashes. Only one way to match, so the time
 #: grows with the length alone.
 JOINED = re.compile(r"[-_/=+]*+(?:(?:[A-Za-z]++[0-9]{0,4}+|[0-9]{1,4}+)(?:[-_/=+]++|\Z))*+")
+#: Words as programs join them: getUser2HTMLPage is get, User, HTML and Page.
+WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 #: How common each pair of letters is in words of seven European languages: a row for each first
 #: letter, a digit for each second one. 5 is what chance gives, and each step doubles it.
 PAIRS = (
@@ -85,13 +87,35 @@ def random_stretches(text: str, threshold: float, window: int = WINDOW) -> list[
     return spans
 
 
+def _likeness(run: str) -> int:
+    """How much likelier the letter pairs of a lower-case run are in words, or in the alphabet's own order,
+    than by chance; in doublings."""
+    return sum(max(USUAL[a + b], int(ord(b) == ord(a) + 1)) for a, b in zip(run, run[1:]) if a + b in USUAL)
+
+
 def looks_like_words(text: str) -> bool:
-    """Whether ``text`` is words or numbers, joined or not: its pairs of letters are likelier in words
-    than by chance."""
-    if not JOINED.fullmatch(text):
+    """Whether ``text`` is words and numbers, joined or not: its pairs of letters are likelier in words
+    than by chance. With digits among the letters, as in names of programs, the words between digits, signs
+    and changes of letter case must also make up most of it."""
+    if JOINED.fullmatch(text):
+        runs = re.findall(r"[a-z]+", text.lower())
+        if not runs or sum(USUAL[a + b] for run in runs for a, b in zip(run, run[1:])) > 0:
+            return True
+    words = [w.lower() for w in WORDS.findall(text) if len(w) > 2]
+    if sum(map(len, words)) < 0.6 * sum(c.isalnum() for c in text):
         return False
-    runs = re.findall(r"[a-z]+", text.lower())
-    return not runs or sum(USUAL[a + b] for run in runs for a, b in zip(run, run[1:])) > 0
+    return sum(map(_likeness, words)) > 0.3 * sum(len(w) - 1 for w in words)
+
+
+def without_allowed(text: str, allowed: re.Pattern) -> list[tuple[int, int]]:
+    """(start, end) of what is left of a string without its allowed parts: those that are the whole string or
+    lie between slashes or equals signs."""
+    left, start = [], 0
+    for m in allowed.finditer(text):
+        if text[m.start() - 1 : m.start()] in ("", "/", "=") and text[m.end() : m.end() + 1] in ("", "/", "="):
+            left.append((start, m.start()))
+            start = m.end()
+    return [(a, b) for a, b in [*left, (start, len(text))] if b - a >= WINDOW]
 
 
 def find_spans(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
@@ -102,20 +126,22 @@ def find_spans(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     known = list(found)
     for m in CANDIDATE.finditer(text):
-        if allowed.fullmatch(m[0]) or looks_like_words(m[0]):
-            continue
-        threshold = next(limit for shape, limit in CLASSES if shape.fullmatch(m[0]))
-        for a, b in random_stretches(m[0], threshold):
-            a, b = a + m.start(), b + m.start()
-            if not any(x <= a and b <= y for _, x, y in known):
-                found.append(("entropy", a, b))
+        for start, end in without_allowed(m[0], allowed):
+            part = m[0][start:end]
+            if looks_like_words(part):
+                continue
+            threshold = next(limit for shape, limit in CLASSES if shape.fullmatch(part))
+            for a, b in random_stretches(part, threshold):
+                a, b = a + m.start() + start, b + m.start() + start
+                if not any(x <= a and b <= y for _, x, y in known):
+                    found.append(("entropy", a, b))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
 def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """(doc_id, spans) for every row of ``docs`` (doc_id, text). A NULL text counts as empty.
-    ``allowed`` holds patterns of whole strings that are no secrets however random they look, beside
-    words; known shapes are always reported."""
+    ``allowed`` holds patterns of strings, or of parts between slashes, that are no secrets however random
+    they look, beside words; known shapes are always reported."""
     pattern = "|".join(f"(?:{a})" for a in allowed) or r"(?!)"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,8 @@
 E-mail addresses, phone numbers, IP addresses, card numbers, social security numbers and names after
 a title get a stand-in of the same form: separators, letter case, script, country code, card-number
 checksum and the title's gender stay. Names found after a title are also replaced where the same
-document mentions them without one. Equal values have equal stand-ins, so a person keeps one across all
+document mentions them without one. Groups of digits count as a phone number only if their form or a word before them
+says so. Names that never follow a title are not looked for. Equal values have equal stand-ins, so a person keeps one across all
 documents. Stand-ins are checked over the whole corpus: no two
 different values share one, and none equals a value that really occurs.
 
@@ -26,7 +27,13 @@ ANY = "Dr|Prof|Professor"
 TITLE = f"(?:{FEMALE}|{MALE}|{ANY})"
 TITLES = rf"(?:{TITLE}\.? )++"
 #: A capitalised word without the English genitive's ending.
-WORD = r"\p{Lu}(?:[\p{L}-]|['’](?!s(?!\p{L})))+"
+#: Offices that a title may announce instead of a name, in their forms for women too.
+OFFICES = (
+    "President|Vice-President|Chairman|Chairwoman|Chair|Speaker|Minister|Commissioner|Rapporteur|Secretary|Ambassador|Justice|Judge|"
+    "Präsident|Vizepräsident|Vorsitzende[rn]?|Kommissar|Bundeskanzler|Kanzler|Berichterstatter|Kollege|Kollegin|Abgeordnete[rn]?|Doktor|"
+    "Président|Présidente|Commissaire|Ministre|Presidente|Presidenta|Comisari[oa]|Ministr[oa]|Ponente"
+)
+WORD = rf"(?!(?:{OFFICES})(?:in|en)?(?!\p{{L}}))" r"\p{Lu}(?:[\p{L}-]|['’](?!s(?!\p{L})))+"
 NAME = rf"(?<![\p{{L}}\p{{N}}]){TITLES}{WORD}(?: {WORD}){{0,2}}"
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
@@ -34,15 +41,20 @@ OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 IP = rf"(?<![0-9.]){OCTET}(?:\.{OCTET}){{3}}(?![0-9]|\.[0-9])"
 #: Phone numbers by how they are grouped: (017) 555-7713; 6 12 34 56 78; 612 345 678 and 612 34 56 78
 #: and 91 123 45 67; area codes before 6 to 8 digits, as in 30 123456, 171 123 45 67 or 30 1234-0.
-AREA = r"(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{4}"
+NORTH = r"[2-9][0-9]{2}(?:-[0-9]{3}-|\.[0-9]{3}\.)[0-9]{4}"
+AREA = r"[0-9]{2,4}[ .-][0-9]{3,4}[ .-]?[0-9]{4}"
 PAIRS = r"[1-9](?:[ .-][0-9]{2}){4}"
 TRIPLES = r"(?:[0-9]{3}(?:[ .-][0-9]{3}){2}|[0-9]{3}(?:[ .-][0-9]{2}){3}|[0-9]{2}[ .-][0-9]{3}(?:[ .-][0-9]{2}){2})"
 LOCAL = r"(?:[0-9]{6,8}(?:-[0-9]{1,4})?|[0-9]{4,5}-[0-9]{1,4}|[0-9]{2}(?:[ -][0-9]{2}){2,3}|[0-9]{3}(?:[ -][0-9]{2}){2}|[0-9]{3,4}[ -][0-9]{3,4})"
 APART = r"(?: ?[/-] ?|[ .])"
-#: With a country code, and within a country. Three groups of three with dots are a large number.
+#: With a country code, and within a country: after a leading 0, with the area in brackets, or with dashes.
 ABROAD = rf"(?:\+|00)[1-9][0-9]{{0,2}}[ .-]?(?:\(0\) ?)?(?:{PAIRS}|{TRIPLES}|(?:\([1-9][0-9]{{1,4}}\) ?|[1-9][0-9]{{1,4}}{APART}){LOCAL}|[0-9]{{7,12}})"
-AT_HOME = rf"0{PAIRS}|(?=[6-9])(?![0-9]{{3}}\.[0-9]{{3}}\.){TRIPLES}|(?:\(0[1-9][0-9]{{1,4}}\) ?|0[1-9][0-9]{{1,4}}{APART}){LOCAL}|0[1-9][0-9]{{8,10}}"
-PHONE = rf"(?<![\p{{L}}0-9+])(?:(?:\+[0-9]{{1,3}}[ .-]?)?{AREA}|{ABROAD}|{AT_HOME})(?![0-9])|\+[0-9]{{9,15}}(?![0-9])"
+FULL = rf"\+[0-9]{{1,3}}[ .-]?(?:\([0-9]{{2,4}}\)[ .-]?[0-9]{{3,4}}[ .-]?[0-9]{{4}}|{AREA})"
+AT_HOME = rf"0{PAIRS}|\([0-9]{{2,4}}\)[ .-]?[0-9]{{3,4}}[ .-]?[0-9]{{4}}|{NORTH}|(?:\(0[1-9][0-9]{{1,4}}\) ?|0[1-9][0-9]{{1,4}}{APART}){LOCAL}|0[1-9][0-9]{{8,10}}"
+#: Any other groups of digits are a phone number only after a word that says so.
+SAYS_SO = r"(?<=(?:[Tt][eé]l|TEL|[Ff]ax|FAX|[Pp]hone|[Tt]elefon|[Tt]el[eé]fono|[Tt][eé]l[eé]phone|[Mm]obile?|[Mm][oó]vil|[Hh]andy|[Cc]all|[Nn]umber|[Tt]ext|[Тт]ел|[Тт]елефон|[Ττ]ηλ)[.:]{0,2} {0,2})"
+ANNOUNCED = rf"(?=[0-9]){SAYS_SO}(?:{TRIPLES}|{AREA})"
+PHONE = rf"(?<![\p{{L}}0-9+])(?:{FULL}|{ABROAD}|{AT_HOME}|{ANNOUNCED})(?![0-9])|\+[0-9]{{9,15}}(?![0-9])"
 CARD = r"(?<![\p{L}0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![\p{L}0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 PRIVATE = "|".join(f"(?:{p})" for p in (EMAIL, IP, CARD, SOCIAL, PHONE, NAME))
@@ -51,6 +63,14 @@ PRIVATE = "|".join(f"(?:{p})" for p in (EMAIL, IP, CARD, SOCIAL, PHONE, NAME))
 INITIALS = "".join(sorted({t[0] for t in f"{FEMALE}|{MALE}|{ANY}".split("|")}))
 HINT = rf"[0-9@]|(?=[{INITIALS}])(?<![\p{{L}}\p{{N}}]){TITLE}\.? \p{{Lu}}"
 
+#: What stands before or after a word that is no person's name there: articles and prepositions of time and
+#: place, and numbers. So 3 May, in May and May 2016 stay when the text also has a Mrs May.
+NO_NAME_AFTER = (
+    r"(?<!(?<!\p{L})(?:[Tt]he|[Ii]n|[Ss]ince|[Uu]ntil|[Dd]uring|[Dd](?:er|ie|as|em|en|es)|[Ee]in|[Ee]ine[mnrs]?|[Ii]m|[Aa]m|[Ss]eit|"
+    r"[Ll]es?|[Ll]a|[Uu]ne?|[Ee]n|[Aa]u|[Dd]u|[Ee]l|[Ll]os|[Ll]as|[Uu]na?|[Dd]el|[Aa]l) )(?<![0-9]\.? )"
+)
+NO_NAME_BEFORE = r"(?! [0-9])"
+
 #: Syllables and endings of invented names, by script: consonants, vowels, female, male and open ending.
 SCRIPTS = {
     "latin": ("bdfgklmnprstvz", "aeiou", "a", "o", "en"),
@@ -215,7 +235,7 @@ def _private_or_named(known: Column) -> Column:
     """The pattern of private values, and of the names that ``known`` has for a document."""
     names = F.transform(F.filter(F.map_keys(known), lambda k: k.startswith("name|")), lambda k: F.substring(k, 6, 1 << 30))
     longest_first = F.array_join(F.reverse(F.array_sort(names)), "|")
-    bare = F.concat(F.lit(rf"{PRIVATE}|(?<![\p{{L}}\p{{N}}])(?:"), longest_first, F.lit(r")(?![\p{L}\p{N}])"))
+    bare = F.concat(F.lit(rf"{PRIVATE}|(?<![\p{{L}}\p{{N}}]){NO_NAME_AFTER}(?:"), longest_first, F.lit(rf")(?![\p{{L}}\p{{N}}]){NO_NAME_BEFORE}"))
     return F.when(F.size(names) > 0, bare).otherwise(PRIVATE)
 
 
@@ -287,12 +307,13 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
     )
     pair = F.struct("key", F.struct("kind", "attempt"))
     changes = stage_table(entries.groupBy("text_key").agg(F.map_from_entries(F.collect_set(pair)).alias("known")), "known-values")
-    whole = docs.select(F.struct(*docs.columns).alias("doc")).withColumn("text_key", F.xxhash64(F.col("doc.text").cast("string")))
-    text = F.col("doc.text").cast("string")
+    # texts without private values, most of a corpus, pass by the join
+    private = has_private(text)
+    whole = docs.where(private).select(F.struct("*").alias("doc")).withColumn("text_key", F.xxhash64(F.col("doc.text").cast("string")))
+    written = F.col("doc.text").cast("string")
     pattern = _private_or_named(F.col("known"))
-    instead = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda e: _replacement(e, F.col("known"), key))
-    gaps = F.split(text, pattern, -1)
-    joined = F.array_join(F.zip_with(gaps, instead, lambda g, s: F.concat(g, F.coalesce(s, F.lit("")))), "")
-    new = F.when(has_private(text), joined).otherwise(text)
-    columns = [new.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]
-    return whole.join(changes, "text_key", "left").select(*columns)
+    instead = F.transform(F.regexp_extract_all(written, pattern, F.lit(0)), lambda e: _replacement(e, F.col("known"), key))
+    new = F.array_join(F.zip_with(F.split(written, pattern, -1), instead, lambda g, s: F.concat(g, F.coalesce(s, F.lit("")))), "")
+    columns = [new.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns]
+    others = docs.where(~private).withColumn("text", text)
+    return whole.join(changes, "text_key", "left").select(*columns).unionAll(others)

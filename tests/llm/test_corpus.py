@@ -71,6 +71,30 @@ def test_phone_numbers_in_the_forms_of_each_language(make_docs):
     assert [got[100 + i] for i in range(len(plain))] == plain
 
 
+def test_text_that_is_not_private_stays(make_docs):
+    # made-up people and sentences
+    same = [
+        "In 2016 2017 2018 and 612 345 678 people", "Herr Präsident, der Präsident der Kommission kam.", "Mr President, Mr Speaker, Frau Präsidentin!",
+        "1990 2000 2010", "pages 120 1300 1400", "12 345 6789 items",
+    ]
+    docs = make_docs([*enumerate(same), (100, "Mrs May spoke on 3 May. In May it rained; May 2016 was dry. Later May left."), (101, "Call 617-555-0100 or phone: 617 555 0100")])
+    got = {r.doc_id: r.text for r in surrogates.replace_private(docs, "secret").collect()}
+    assert [got[i] for i in range(len(same))] == same
+    may = re.fullmatch(r"Mrs (\w+) spoke on 3 May\. In May it rained; May 2016 was dry\. Later \1 left\.", got[100])
+    assert may and may[1] != "May"
+    call = re.fullmatch(r"Call (6\d\d-\d{3}-\d{4}) or phone: (6\d\d \d{3} \d{4})", got[101])
+    assert call and call[1] != "617-555-0100" and call[1].replace("-", " ") == call[2]
+
+
+def test_columns_with_dots_and_keys(make_docs, spark):
+    docs = make_docs([(1, "Mrs Smith"), (2, None), (2, None), (3, "no one")]).withColumn("a.b", F.lit("x")).withColumn("known", F.lit(1))  # made-up name
+    out = surrogates.replace_private(docs, "secret")
+    assert out.columns == docs.columns and out.count() == 4 and {r["a.b"] for r in out.collect()} == {"x"}
+    from portolan.llm.jobs import surrogate_key
+
+    assert surrogate_key(spark) != surrogate_key(spark)
+
+
 def _luhn(card: str) -> bool:
     digits = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(card))]
     return sum(d // 10 + d % 10 for d in digits) % 10 == 0
@@ -147,4 +171,6 @@ def test_pipeline_runs_over_the_small_tables(spark):
 
     for folder in ("sf0.001", "odd"):
         rows = corpus_pipeline.run(spark, data_dir(folder))
-        assert rows.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] and rows.count() > 100
+        assert rows.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"]
+        found = rows.agg(F.count("*").alias("n"), F.sum("n_tokens").alias("tokens"), F.sum(F.size("ids")).alias("stored")).first()
+        assert found.n > 100 and found.tokens == found.stored
