@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token counts and digests of every document of the mix."""
-    return jobs.round_trip(docs)
+    """The token ids of every document of the mix, with their number and digests."""
+    return jobs.round_trip(docs, "ids")
 
 
 STAGES = [
