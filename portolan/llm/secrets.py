@@ -90,7 +90,7 @@ def random_stretches(text: str, threshold: float, window: int = WINDOW) -> list[
 def _likeness(run: str) -> int:
     """How much likelier the letter pairs of a lower-case run are in words, or in the alphabet's own order,
     than by chance; in doublings."""
-    return sum(max(USUAL[a + b], int(ord(b) == ord(a) + 1)) for a, b in zip(run, run[1:]) if a + b in USUAL)
+    return sum(max(USUAL[a + b], 1) if ord(b) == ord(a) + 1 else USUAL[a + b] for a, b in zip(run, run[1:]))
 
 
 def looks_like_words(text: str) -> bool:
