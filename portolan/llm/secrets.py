@@ -113,8 +113,8 @@ def without_allowed(text: str, allowed: re.Pattern) -> list[tuple[int, int]]:
     left, start = [], 0
     for m in allowed.finditer(text):
         if text[m.start() - 1 : m.start()] in ("", "/", "=") and text[m.end() : m.end() + 1] in ("", "/", "="):
-            left.append((start, m.start()))
-            start = m.end()
+            left.append((start, m.start() - 1))
+            start = m.end() + 1
     return [(a, b) for a, b in [*left, (start, len(text))] if b - a >= WINDOW]
 
 
