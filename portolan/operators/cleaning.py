@@ -44,11 +44,12 @@ def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(~missing)
 
 
-def clean_arrivals(arrivals: DataFrame) -> DataFrame:
+def clean_arrivals(arrivals: DataFrame, besides: Sequence[str] = ()) -> DataFrame:
     """Drop the three sparse columns, then rows whose remaining columns are all NULL (NaN counts
-    as a value). Repeated rows and repeated record numbers stay: no deduplication."""
+    as a value). Repeated rows and repeated record numbers stay: no deduplication. The columns
+    ``besides`` aren't part of the record: they stay, but don't make a row count as filled."""
     kept = arrivals.drop(*ARRIVAL_SPARSE_COLUMNS)
-    return kept.where(any_present(kept.columns))
+    return kept.where(any_present([c for c in kept.columns if c not in besides]))
 
 
 def clean_arrival_columns(arrivals: DataFrame, columns: Sequence[str]) -> DataFrame:
