@@ -20,6 +20,8 @@ from portolan.llm.labelled import FITTED_ROWS, labelled_sample
 PASSAGE_WORDS = 64
 #: Bytes encoded at once, which bounds memory for very long texts.
 ENCODED_AT_ONCE = 1 << 24
+#: Most passages of a document that the model is fitted on; all count when it is scored.
+FITTED_PASSAGES = 64
 #: Width of a passage's encoding and of the attention.
 WIDTH, ATTENTION = 16, 8
 GOOD_FROM = 0.7
@@ -30,13 +32,18 @@ for _class, _members in enumerate((b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789",
 FEATURES = 11
 
 
+def word_starts(codes: np.ndarray) -> np.ndarray:
+    """Where the words begin in a text of these byte classes."""
+    solid = codes != 7
+    return np.flatnonzero(solid & ~np.concatenate([[False], solid[:-1]]))
+
+
 def passages(text: bytes) -> np.ndarray:
     """A row of features per passage of a UTF-8 text: shares of the byte classes, word length, and how
     many words differ from all others and from the one before. A text without words is one passage of
     zeros."""
     codes = CLASS[np.frombuffer(text, np.uint8)]
-    solid = codes != 7
-    starts = np.flatnonzero(solid & ~np.concatenate([[False], solid[:-1]]))
+    solid, starts = codes != 7, word_starts(codes)
     if not len(starts):
         return np.zeros((1, FEATURES))
     passage = np.arange(len(starts)) // PASSAGE_WORDS
@@ -60,14 +67,24 @@ def passages(text: bytes) -> np.ndarray:
 
 
 def encode_passages(text: bytes) -> np.ndarray:
-    """``passages`` of a text of any length, in blocks that end at white space."""
-    parts, at = [], 0
-    while len(text) - at > ENCODED_AT_ONCE:
-        cut = max(text.rfind(b" ", at, at + ENCODED_AT_ONCE), text.rfind(b"\n", at, at + ENCODED_AT_ONCE))
-        cut = cut if cut > at else at + ENCODED_AT_ONCE
-        parts.append(passages(text[at:cut]))
-        at = cut
-    return np.concatenate([*parts, passages(text[at:])])
+    """``passages`` of a text of any length, in blocks of whole passages. A block starts with the last passage
+    of the one before, as a passage's first word is compared with the word before it."""
+    parts, at, known, size = [], 0, 0, ENCODED_AT_ONCE
+    while len(text) - at > size:
+        heads = word_starts(CLASS[np.frombuffer(text, np.uint8, size, at)])[::PASSAGE_WORDS]
+        if len(heads) < 2 + known:  # not even one more whole passage
+            size *= 2
+            continue
+        parts.append(passages(text[at : at + heads[-1]])[known:])
+        at, known, size = at + int(heads[-2]), 1, ENCODED_AT_ONCE
+    return np.concatenate([*parts, passages(text[at:])[known:]])
+
+
+def some_passages(rows: np.ndarray, most: int = FITTED_PASSAGES) -> np.ndarray:
+    """Up to ``most`` passages of a document, drawn at random but alike on every run."""
+    if len(rows) <= most:
+        return rows
+    return rows[np.sort(np.random.default_rng(len(rows)).choice(len(rows), most, replace=False))]
 
 
 class Attention:
@@ -126,11 +143,11 @@ class Attention:
 
 
 def encode_documents(docs: DataFrame, *keep: str) -> DataFrame:
-    """The columns ``keep`` of ``docs`` and ``passages``: the features of every passage in one flat
-    array."""
+    """The columns ``keep`` of ``docs`` and ``passages``: the features of up to ``FITTED_PASSAGES`` passages in
+    one flat array."""
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array([encode_passages(t.as_py() or b"").ravel() for t in texts], pa.list_(pa.float64()))
+        return pa.array([some_passages(encode_passages(t.as_py() or b"")).ravel() for t in texts], pa.list_(pa.float64()))
 
     encode = F.arrow_udf(run, "array<double>").asNondeterministic()
     return docs.select(*keep, encode(F.col("text").cast("binary")).alias("passages"))
@@ -138,7 +155,7 @@ def encode_documents(docs: DataFrame, *keep: str) -> DataFrame:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, learn: Column | None = None, rows: int = FITTED_ROWS) -> Attention:
     """The model fitted to ``labels`` (doc_id, quality) of up to ``rows`` documents for which ``learn``
-    holds. Without any it scores every document alike."""
+    holds, and up to ``FITTED_PASSAGES`` passages of each. Without any it scores every document alike."""
     sample = encode_documents(labelled_sample(docs, labels, "quality", learn, rows), "label").toPandas()
     bags = [np.asarray(p, float).reshape(-1, FEATURES) for p in sample["passages"]]
     every = np.concatenate([*bags, np.zeros((1, FEATURES))])

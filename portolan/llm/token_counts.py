@@ -1,6 +1,6 @@
 """Exact token counts of texts of any length, by the tokenizer library.
 
-A huge document is encoded in overlapping chunks. Two neighbouring chunks are spliced where both
+A document longer than one chunk is encoded in overlapping chunks. Two neighbouring chunks are spliced where both
 have a token boundary that can't depend on what lies further away; if their overlap holds none, it
 is widened. Shorter documents are counted stretch by stretch between blanks, where the tokenizer
 never joins anything, so that a word which occurs a thousand times is encoded once.
@@ -20,8 +20,7 @@ from tokenizers import Tokenizer
 
 from portolan.llm.batches import by_size
 
-#: Documents with more characters than this are encoded in chunks.
-HUGE = 65_536
+#: Characters of a chunk; documents with more are encoded in chunks.
 CHUNK = 16_384
 OVERLAP = 512
 #: Stands between stretches that are encoded in one call; a control character that texts hardly hold.
@@ -104,11 +103,11 @@ class Counter:
     def _count(self, texts: list[str]) -> list[int]:
         if len(self.known) > REMEMBERED:
             self.known = {}
-        short = [t.split(" ") if len(t) <= HUGE else [] for t in texts]
+        short = [t.split(" ") if len(t) <= CHUNK else [] for t in texts]
         self.learn(list(set(chain.from_iterable(short)) - self.known.keys()))
         known = self.known.__getitem__
         return [
-            sum(map(known, words)) if len(t) <= HUGE else count_in_chunks(t, self.offsets)
+            sum(map(known, words)) if len(t) <= CHUNK else count_in_chunks(t, self.offsets)
             for t, words in zip(texts, short)
         ]
 

@@ -37,8 +37,7 @@ WORD = re.compile(r"[^\W\d_]+")
 SENTENCE = re.compile(r"[.!?\n]+")
 #: Letters of the word beginnings that count beside whole words.
 BEGINNINGS = (4, 5, 6, 7)
-#: Words and beginnings that the model may weigh, and the fewest fitted documents that must hold each.
-VOCABULARY = 2_000
+#: The fewest fitted documents that must hold a word or beginning which the model weighs.
 LEAST_DOCUMENTS = 5
 #: How many standard deviations a word's toxic documents must differ from what chance would give.
 LEAST_EVIDENCE = 3.0
@@ -99,8 +98,8 @@ def fit_toxicity(
     docs: DataFrame, labels: DataFrame, learn: Column | None = None, rows: int = FITTED_ROWS
 ) -> tuple[float, dict[str, float]]:
     """Bias and weight per word, fitted to ``labels`` (doc_id, toxic) of up to ``rows`` documents for
-    which ``learn`` holds. The model weighs the ``VOCABULARY`` words whose presence goes most with or
-    against the label, and the names of groups."""
+    which ``learn`` holds. The model weighs every word whose presence clearly goes with or against the
+    label, and the names of groups."""
     sample = labelled_sample(docs, labels, "toxic", learn, rows)
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,8 +124,7 @@ def fit_toxicity(
     telling = (
         counts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
         .where((F.col("n") >= LEAST_DOCUMENTS) & (evidence >= LEAST_EVIDENCE))
-        .orderBy(evidence.desc(), "word")
-        .limit(VOCABULARY).select("word").collect()
+        .orderBy("word").select("word").collect()
     )
     names = [w for g in IDENTITIES for w in g]
     number = {w: i for i, w in enumerate(dict.fromkeys([r.word for r in telling] + names))}
