@@ -11,7 +11,6 @@ from portolan.operators import cleaning as ops
 from portolan.operators import profiling, quality, running_profile
 from portolan.operators.key_search import minimal_keys
 from portolan.functions.dates import calendar_parts, sas_date
-from portolan.functions.ids import ordered_id
 from portolan.plans import model
 from portolan.sources.locations import new_location
 from portolan.sources.schemas import DEMOGRAPHICS_RENAMES
@@ -36,13 +35,15 @@ ARRIVAL_NUMERIC = (
 )
 
 
-def star_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The five star tables built (not written) from the raw inputs, under their table names."""
+def _dimensions_without_ids(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The four dimensions built (not written) from the raw inputs, without the generated ids, which take a
+    sort and a staged table each."""
+    dates = model.cleaned_arrivals(spark, data_dir, "arrdate").select(sas_date("arrdate").alias("arrdate")).distinct()
+    cities = ops.clean_demographics(read_raw(spark, data_dir, "city_demographics"))
     return {
-        "immigration_fact": model.fact_table(spark, data_dir),
-        "immigration_calendar": model.calendar_table(spark, data_dir),
+        "immigration_calendar": dates.withColumns(calendar_parts("arrdate")),
         "country": model.country_dimension(spark, data_dir),
-        "demographics": model.demographics_table(spark, data_dir),
+        "demographics": model.rename_columns(cities, DEMOGRAPHICS_RENAMES),
         "air_traffic": model.airport_table(spark, data_dir),
     }
 
@@ -96,14 +97,7 @@ def arrivals_profile_to_date(spark: SparkSession, data_dir: str, output_dir: str
 
 def dimension_minimal_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every smallest set of columns that identifies a row of a dimension, without its generated id."""
-    dates = model.cleaned_arrivals(spark, data_dir, "arrdate").select(sas_date("arrdate").alias("arrdate")).distinct()
-    cities = ops.clean_demographics(read_raw(spark, data_dir, "city_demographics"))
-    tables = {
-        "immigration_calendar": dates.withColumns(calendar_parts("arrdate")),
-        "country": model.country_dimension(spark, data_dir),
-        "demographics": model.rename_columns(cities, DEMOGRAPHICS_RENAMES),
-        "air_traffic": model.airport_table(spark, data_dir),
-    }
+    tables = _dimensions_without_ids(spark, data_dir)
     rows = [(name, ", ".join(key), len(key)) for name, table in tables.items() for key in minimal_keys(stage_table(table, "keys"))]
     return spark.createDataFrame(rows, "table_name string, key_columns string, size int")
 
@@ -140,15 +134,15 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-empty check of each star table built from the inputs."""
-    return quality.check_non_empty(star_tables(spark, data_dir))
+    return quality.check_non_empty({"immigration_fact": model.fact_table(spark, data_dir)} | _dimensions_without_ids(spark, data_dir))
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL keys, repeated keys and unmatched fact rows between the fact and four dimensions.
 
     The fact is scanned once: a grouping-sets aggregate gives the rows per value of each link,
-    and the calendar, country and visa-type dimensions are built from those distinct values
-    (the same keys their builders would find in the fact).
+    and the keys of the calendar, country and visa-type dimensions are those distinct values, as
+    their builders would find them in the fact. No ids are built.
     """
     fact = model.fact_table(spark, data_dir)
     link_cols = ["arrdate", "country_residence_code", "visatype", "state_code"]
@@ -157,20 +151,18 @@ def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     def values(link: str) -> DataFrame:
         return quality.link_values(counts, link_cols, link)
 
-    calendar = model.build_calendar(values("arrdate").withColumnRenamed("__link", "arrdate"))
     seen = values("country_residence_code").withColumnRenamed("__link", "country_code")
     country = model.build_country(
         seen, read_raw(spark, data_dir, "residence_codes"), model.cleaned_readings(spark, data_dir)
     )
-    visa = values("visatype").select(F.col("__link").alias("visatype"), F.col("__n").alias("arrivals"))
-    visa = ordered_id(visa, [F.col("visatype").asc_nulls_last()])
+    cities = ops.clean_demographics(read_raw(spark, data_dir, "city_demographics"))
     return quality.check_keys(
         fact,
         [
-            ("calendar", calendar, "arrdate", "arrdate"),
+            ("calendar", values("arrdate"), "__link", "arrdate"),
             ("country", country, "country_code", "country_residence_code"),
-            ("visa_type", visa, "visatype", "visatype"),
-            ("demographics", model.demographics_table(spark, data_dir), "state_code", "state_code"),
+            ("visa_type", values("visatype"), "__link", "visatype"),
+            ("demographics", model.rename_columns(cities, DEMOGRAPHICS_RENAMES), "state_code", "state_code"),
         ],
         link_counts=counts,
     )

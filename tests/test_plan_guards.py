@@ -11,7 +11,7 @@ import pytest
 from helpers import data_dir
 
 MODULES = ["model", "climate", "arrivals", "places", "cleaning", "profiles"]
-HELPERS = {"cleaned_arrivals", "cleaned_readings", "country_dimension", "star_tables"}
+HELPERS = {"cleaned_arrivals", "cleaned_readings", "country_dimension"}
 
 
 def _jobs():
