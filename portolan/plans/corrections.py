@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from portolan.operators.dedup import keep_first
 from portolan.sources import versions
 from portolan.sources.schemas import FACT_PARTITIONS, IMMIGRATION_FACT
+from portolan.sources.sinks import stage_table
 
 
 def by_month() -> dict[str, Column]:
@@ -40,7 +41,8 @@ def merge_corrections(spark: SparkSession, fact: str, corrections: DataFrame) ->
     they say nothing about what they correct. Merging the same corrections again changes nothing.
     """
     number, parts = versions.current_parts(spark, fact)
-    sent = corrections.where(has_number()).select(*IMMIGRATION_FACT.names)
+    # stored, as it is used several times, and so that Spark knows how few they are and leaves the fact unshuffled
+    sent = stage_table(corrections.where(has_number()).select(*IMMIGRATION_FACT.names), "corrections")
     corrected = sent.select("immigrant_id").distinct()
     stored = versions.read_parts(spark, list(parts.values()), IMMIGRATION_FACT)
     months = stored.join(corrected, "immigrant_id", "left_semi").unionByName(sent).select(*[v.alias(c) for c, v in by_month().items()]).distinct()

@@ -75,3 +75,15 @@ def test_nothing_to_correct(spark, fact, tmp_path):
     assert rows(corrections.merge_corrections(spark, fact, none)) == sorted(map(repr, STORED))
     assert corrections.merge_corrections(spark, str(tmp_path / "new"), none).count() == 0
     assert corrections.merge_corrections(spark, str(tmp_path / "new"), spark.createDataFrame(SENT, IMMIGRATION_FACT)).count() == 4
+
+
+def test_corrections_are_computed_once(spark, fact):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    corrections.merge_corrections(spark, fact, spark.createDataFrame(SENT, IMMIGRATION_FACT).mapInArrow(count, IMMIGRATION_FACT)).count()
+    assert seen.value == len(SENT)
