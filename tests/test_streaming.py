@@ -91,3 +91,14 @@ def test_many_copies_of_one_record_are_dropped_before_the_shuffle(spark):
     got = spark.read.schema(ARRIVALS).parquet(out)
     assert got.count() == 5
     assert got.where(F.isnan("depdate")).count() == 1 and got.where(F.col("cicid") == 9.0).count() == 2
+
+
+def test_seen_records_are_kept_on_disk(spark, tmp_path):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting, None)
+    source, out, cp = (str(tmp_path / p) for p in ("in", "out", "cp"))
+    _publish(spark, source, "m01", JAN)
+    run_to_end(start_distinct_arrivals(spark, os.path.join(source, "*"), out, cp))
+    kept = [name for _, _, names in os.walk(os.path.join(cp, "state")) for name in names]
+    assert any(name.endswith(".zip") for name in kept) and not any(name.endswith(".delta") for name in kept)
+    assert spark.conf.get(setting, None) == before
