@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.operators import cleaning as ops
+from portolan.operators.dedup import split_repeated
 from portolan.plans import climate, model, places, warehouse
 from portolan.sources.locations import new_location
 from portolan.sources.schemas import DEMOGRAPHICS_RENAMES
@@ -85,19 +86,27 @@ def subtotals(fact: DataFrame) -> DataFrame:
     """Arrivals and distinct travellers for every combination of the ``SUBTOTALS`` dimensions, from none
     (``total``) to all. ``level`` names the dimensions that a row is for; the columns of the others are NULL.
 
-    All records of a traveller meet in one task, which finds the rows that the traveller counts in. Only
-    counts are shuffled after that, instead of every record once per level.
+    Travellers with a single record, who are nearly all, count once wherever their record does, so their
+    records are added up by the dimensions' values first. All records of any other traveller meet in one
+    task, which finds the rows that the traveller counts in.
     """
     columns = [c for part in SUBTOTALS.values() for c in part]
     traveller = F.when(~F.isnan("admnum"), F.col("admnum")).alias("__traveller")
-    fact = fact.withColumns({"arrival_year": F.year("arrdate"), "arrival_month": F.month("arrdate")})
-    # records without a traveller, and those of a very frequent one, are counted before they can meet in one task
-    stays = fact.groupBy(*columns, traveller).agg(F.count(F.lit(1)).alias("__n")).repartition("__traveller")
-    levels = stays.withColumn("__level", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(SUBTOTALS) - 1))))
+    dated = fact.withColumns({"arrival_year": F.year("arrdate"), "arrival_month": F.month("arrdate")})
+    once, several = split_repeated(dated.select(*columns, traveller), ["__traveller"])
     used = {name: F.col("__level").bitwiseAND(F.lit(1 << i)) != 0 for i, name in enumerate(SUBTOTALS)}
-    levels = levels.withColumns({c: F.when(used[name], F.col(c)) for name, part in SUBTOTALS.items() for c in part})
-    once = levels.groupBy("__traveller", "__level", *columns).agg(F.sum("__n").alias("__n"))
-    counts = once.groupBy("__level", *columns).agg(F.sum("__n").alias("arrivals"), F.count("__traveller").alias("travellers"))
+
+    def by_level(rows: DataFrame) -> DataFrame:
+        levels = rows.withColumn("__level", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(SUBTOTALS) - 1))))
+        return levels.withColumns({c: F.when(used[name], F.col(c)) for name, part in SUBTOTALS.items() for c in part})
+
+    single = by_level(once.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n"), F.count("__traveller").alias("__travellers")))
+    # records without a traveller, and those of a very frequent one, are counted before they can meet in one task
+    stays = several.groupBy(*columns, "__traveller").agg(F.count(F.lit(1)).alias("__n")).repartition("__traveller")
+    met = by_level(stays).groupBy("__traveller", "__level", *columns).agg(F.sum("__n").alias("__n"))
+    parts = [single, met.withColumn("__travellers", F.col("__traveller").isNotNull().cast("long"))]
+    rows = reduce(DataFrame.unionAll, [p.select("__level", *columns, "__n", "__travellers") for p in parts])
+    counts = rows.groupBy("__level", *columns).agg(F.sum("__n").alias("arrivals"), F.sum("__travellers").alias("travellers"))
     level = F.concat_ws(", ", *[F.when(is_used, name) for name, is_used in used.items()])
     return counts.select(F.coalesce(F.nullif(level, F.lit("")), F.lit("total")).alias("level"), *columns, "arrivals", "travellers")
 
