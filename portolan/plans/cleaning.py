@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from portolan.operators import cleaning as ops
-from portolan.operators.dedup import first_rows, keep_first
+from portolan.operators.dedup import distinct_rows, first_rows, keep_first
 from portolan.sources.tables import read_raw
 
 
@@ -38,7 +38,7 @@ def clean_airports_wide_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrivals_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival rows with identical copies removed (NULL equal to NULL, all 28 columns)."""
-    return read_raw(spark, data_dir, "arrivals").distinct()
+    return distinct_rows(read_raw(spark, data_dir, "arrivals"))
 
 
 def arrivals_one_per_record(spark: SparkSession, data_dir: str) -> DataFrame:
