@@ -4,9 +4,10 @@ record number and a quick preview."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from portolan.operators import cleaning as ops
-from portolan.operators.dedup import distinct_rows, first_rows, keep_first
+from portolan.operators.dedup import distinct_rows, first_rows, keep_first, split_repeated
 from portolan.sources.tables import read_raw
 
 
@@ -45,8 +46,10 @@ def arrivals_one_per_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record number: how many rows shared it, and the departure fields of the
     survivor, the row smallest by the other columns in table order (NULLs last)."""
     raw = read_raw(spark, data_dir, "arrivals")
-    best = keep_first(raw, ["cicid"], count_col="rows")
-    return best.select("cicid", "rows", "depdate", "entdepd")
+    once, several = split_repeated(raw, ["cicid"])
+    best = keep_first(several, ["cicid"], count_col="rows").select("cicid", "rows", "depdate", "entdepd")
+    # adding 0.0 turns -0.0 into the equal 0.0, as grouping does
+    return best.unionAll(once.select(F.col("cicid") + 0.0, F.lit(1).cast("long"), "depdate", "entdepd"))
 
 
 def preview_arrivals(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
