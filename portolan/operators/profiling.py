@@ -6,6 +6,7 @@ then unpivoted to one row per column. Only the small result ever leaves the exec
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -16,6 +17,8 @@ from pyspark.sql.types import NumericType
 from portolan.functions.missing import is_floating, is_missing
 from portolan.operators.stats import exact_quantiles
 
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+
 
 def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
@@ -38,9 +41,44 @@ def to_long(
     return wide.select(*ids, F.explode(F.array(*per_column)).alias("__p")).select(*ids, "__p.*")
 
 
+def _near_quartiles(df: DataFrame, columns: Sequence[str]) -> dict[str, list[tuple[float, float]]]:
+    """Per column, ranges of values that hold its exact quartiles: a sketch proposes them, and counting the values
+    below and up to each proves them. Columns without proof, such as very short ones, are left out."""
+    values = {c: present(df, c).cast("double") for c in columns}
+    around = [p + d for p in QUARTILES.values() for d in (-0.001, 0.001)]
+    edges = df.agg(*[F.percentile_approx(v, around, 10000).alias(c) for c, v in values.items()]).first()
+    ranges = {c: list(zip(edges[c][::2], edges[c][1::2])) for c in columns if edges[c]}
+    if not ranges:
+        return {}
+    counts = [F.count(values[c]).alias(f"n__{c}") for c in ranges]
+    for c, found in ranges.items():
+        for i, (low, high) in enumerate(found):
+            counts += [F.count_if(values[c] < low).alias(f"below{i}__{c}"), F.count_if(values[c] <= high).alias(f"upto{i}__{c}")]
+    seen = df.agg(*counts).first()
+
+    def proven(c: str) -> bool:
+        at = [p * (seen[f"n__{c}"] - 1) for p in QUARTILES.values()]
+        return all(seen[f"below{i}__{c}"] <= math.floor(x) and math.ceil(x) < seen[f"upto{i}__{c}"] for i, x in enumerate(at))
+
+    return {c: found for c, found in ranges.items() if proven(c)}
+
+
+def _moved_to(ranges: Sequence[tuple[float, float]], v: Column) -> Column:
+    """``v`` where it is in one of the ascending ranges, else the nearest range's end below it or, below all of
+    them, the first one's beginning. This keeps the order of values, so those inside keep their ranks."""
+    inside = reduce(Column.__or__, [v.between(low, high) for low, high in ranges])
+    moved = F.when(inside, v)
+    for _, high in reversed(ranges):
+        moved = moved.when(v > high, F.lit(high))
+    return moved.when(v < ranges[0][0], F.lit(ranges[0][0]))
+
+
 def profile_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per numeric column: n, mean, sample standard deviation (NULL when n < 2), min, exact 25/50/75
-    percentiles by linear interpolation, and max, over non-missing values."""
+    percentiles by linear interpolation, and max, over non-missing values.
+
+    Only values near a quartile are sorted. All others are moved to the edge of that range, where equal values
+    are counted together."""
     columns = list(columns or numeric_columns(df))
     aggs = []
     for c in columns:
@@ -54,13 +92,11 @@ def profile_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Data
         ]
     base = to_long(df.agg(*aggs), [], ["n", "mean", "stddev", "min", "max"], columns)
 
-    values = to_long(
-        df.select(*[present(df, c).cast("double").alias(f"v__{c}") for c in columns]),
-        [],
-        ["v"],
-        columns,
-    )
-    quartiles = exact_quantiles(values, ["column"], "v", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    near = _near_quartiles(df, columns)
+    needed = {c: present(df, c).cast("double") for c in columns}
+    needed |= {c: _moved_to(ranges, needed[c]) for c, ranges in near.items()}
+    values = to_long(df.select(*[v.alias(f"v__{c}") for c, v in needed.items()]), [], ["v"], columns)
+    quartiles = exact_quantiles(values, ["column"], "v", QUARTILES)
     joined = base.join(quartiles, "column", "left")
     return joined.select("column", "n", "mean", "stddev", "min", "p25", "p50", "p75", "max")
 
