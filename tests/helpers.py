@@ -46,7 +46,8 @@ def local_spark() -> SparkSession:
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per raw table of ``folder``."""
     con = duckdb.connect()
-    for t in RAW_TABLES:
+    for t in (*RAW_TABLES, "arrival_files"):
         path = os.path.join(folder, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+        if t in RAW_TABLES or os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
